@@ -100,8 +100,9 @@ def file_position(file_name: Column, line_no: Column) -> Column:
     return F.when(file_name.startswith("rvb/"), -line_no).otherwise(line_no)
 
 
-# Sort value standing in for a missing date so undated rows come last.
-_LAST_DATE = F.lit("9999-12-31").cast("date")
+def _last_date() -> Column:
+    """Sort value standing in for a missing date so undated rows come last."""
+    return F.lit("9999-12-31").cast("date")
 
 
 def account_order(
@@ -113,7 +114,7 @@ def account_order(
     Usable with ``min_by``/``max_by`` and as a window or sort key.
     """
     return F.struct(
-        F.coalesce(F.col(date), _LAST_DATE).alias("d"),
+        F.coalesce(F.col(date), _last_date()).alias("d"),
         F.col(file_name).alias("f"),
         file_position(F.col(file_name), F.col(line_no)).alias("p"),
     )

@@ -12,6 +12,7 @@ from saldo.operators import recurring as RC
 from saldo.operators import reports as R
 from saldo.operators.categories import UNCATEGORIZED, compile_matcher, rule_entries
 from saldo.operators.ledger import LEDGER_COLUMNS, distinct_lines, typed_lines
+from saldo.plans import common as C
 from saldo.plans.common import ledger_plan
 from saldo.session import new_output_dir, read_table
 from saldo.sources import rules as RS
@@ -153,3 +154,49 @@ def dashboard_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         "largest_expense",
         F.coalesce("recurring_series", F.lit(0)).cast("bigint").alias("recurring_series"),
     )
+
+
+# DuckDB statements of the jobs above, over the raw tables (tests).
+BUILD_LEDGER_SQL = C.BUILD_LEDGER_SQL
+
+PARSE_DATES_SQL = f"""
+SELECT raw, {C.sql_date('raw')} AS value FROM (
+  SELECT data_transakcji AS raw FROM statement_lines UNION SELECT data_ksiegowania FROM statement_lines
+) WHERE raw IS NOT NULL"""
+
+PARSE_AMOUNTS_SQL = f"""
+SELECT raw, value, CASE WHEN value > 0 THEN 'income' ELSE 'expense' END AS type FROM (
+  SELECT raw, {C.sql_amount('raw')} AS value FROM (
+    SELECT kwota_transakcji AS raw FROM statement_lines UNION SELECT saldo_po_transakcji FROM statement_lines
+  ) WHERE raw IS NOT NULL)"""
+
+EXTRACT_MERCHANT_SQL = C.LEDGER_SQL + f"""
+SELECT DISTINCT description, {C.sql_merchant('description')} AS merchant FROM ledger"""
+
+NORMALIZE_DESCRIPTION_SQL = C.LEDGER_SQL + f"""
+SELECT DISTINCT description, {C.sql_desc_norm('description')} AS desc_norm FROM ledger"""
+
+RULES_TABLE_SQL = f"WITH {C.RULES_SQL} SELECT rule_set, priority, category, keyword_pos, keyword FROM rules"
+
+OVERRIDES_TABLE_SQL = """
+SELECT line_no AS priority, substring, category FROM manual_overrides
+WHERE substring IS NOT NULL AND category IS NOT NULL"""
+
+CATEGORIZE_SQL = C.LEDGER_SQL + """
+SELECT file_name, line_no, account_id, description, category_rules FROM ledger"""
+
+APPLY_OVERRIDES_SQL = C.LEDGER_SQL + """
+SELECT file_name, line_no, category_rules, category FROM ledger"""
+
+RULE_COVERAGE_SQL = C.LEDGER_SQL + """,
+sets AS (SELECT DISTINCT rule_set FROM rule_documents),
+hits AS (
+  SELECT s.rule_set, t.file_name, t.line_no, bool_or(r.keyword IS NOT NULL) AS hit
+  FROM typed t CROSS JOIN sets s
+  LEFT JOIN rules r ON r.rule_set = s.rule_set AND r.keyword <> ''
+       AND contains(lower(t.description), lower(r.keyword))
+  GROUP BY ALL
+)
+SELECT h.rule_set, t.account_id, count(*) AS lines, count(*) FILTER (WHERE h.hit) AS categorised,
+       count(*) FILTER (WHERE h.hit) / count(*) AS share
+FROM hits h JOIN typed t USING (file_name, line_no) GROUP BY ALL"""

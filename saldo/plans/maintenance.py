@@ -11,6 +11,7 @@ from saldo.operators import recurring as RC
 from saldo.operators import reports as R
 from saldo.operators.categories import apply_overrides
 from saldo.operators.ledger import LEDGER_COLUMNS, build_ledger
+from saldo.plans import common as C
 from saldo.plans.common import STANDARD_RULES, ledger_plan
 from saldo.plans.ledger_jobs import read_ledger, write_ledger
 from saldo.session import cut_lineage, new_output_dir, read_table
@@ -144,3 +145,31 @@ def ledger_merge_new_loads(spark: SparkSession, data_dir: str) -> DataFrame:
         write_ledger(M.merge_ledger(current, incoming), path)
         current = read_ledger(spark, path)
     return current
+
+
+# DuckDB statements of the jobs above, over the raw tables (tests).
+DEDUPE_STATEMENT_LINES_SQL = """
+SELECT file_name, line_no, account_id, loaded_at, data_transakcji, data_ksiegowania, dane_kontrahenta,
+       tytul, szczegoly, kwota_transakcji, saldo_po_transakcji, waluta
+FROM statement_lines
+QUALIFY row_number() OVER (
+  PARTITION BY account_id, line_no, data_transakcji, data_ksiegowania, dane_kontrahenta, tytul, szczegoly,
+               kwota_transakcji, saldo_po_transakcji, waluta
+  ORDER BY loaded_at, file_name) = 1"""
+
+VALIDATE_STATEMENT_LINES_SQL = f"""
+WITH l AS (
+  SELECT * FROM statement_lines QUALIFY row_number() OVER (PARTITION BY file_name, line_no ORDER BY loaded_at) = 1
+), c AS (
+  SELECT file_name, account_id,
+         {C.sql_date('data_transakcji')} IS NULL AS bad_date,
+         {C.sql_amount('kwota_transakcji')} IS NULL AS bad_amount,
+         (saldo_po_transakcji IS NOT NULL AND {C.sql_strip('saldo_po_transakcji')} <> ''
+          AND {C.sql_amount('saldo_po_transakcji')} IS NULL) AS bad_balance
+  FROM l
+)
+SELECT file_name, any_value(account_id) AS account_id, count(*) AS lines,
+       count(*) FILTER (WHERE bad_date) AS bad_date, count(*) FILTER (WHERE bad_amount) AS bad_amount,
+       count(*) FILTER (WHERE bad_balance) AS bad_balance,
+       count(*) FILTER (WHERE bad_date OR bad_amount) AS quarantined
+FROM c GROUP BY file_name"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saldo.operators import recurring as RC
-from saldo.plans.common import ledger_plan
+from saldo.plans.common import LEDGER_SQL, ledger_plan, sql_desc_norm
 
 SERIES_COLUMNS = [
     "desc_norm", "example_description", "category", "n_payments", "avg_amount", "std_amount",
@@ -68,3 +68,67 @@ def ledger_listing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     return RC.approx_distinct_descriptions(RC.payment_intervals(ledger_plan(spark, data_dir)))
+
+
+# DuckDB statements of the jobs above, over the raw tables (tests).
+_INTERVALS_SQL = LEDGER_SQL + f""",
+e AS (SELECT *, {sql_desc_norm('description')} AS desc_norm FROM ledger WHERE amount < 0),
+dated AS (
+  SELECT file_name, line_no,
+         date - lag(date) OVER (PARTITION BY account_id, desc_norm ORDER BY date, file_name, ord_pos) AS gap
+  FROM e WHERE date IS NOT NULL
+),
+intervals AS (
+  SELECT e.*, CAST(d.gap AS INTEGER) AS gap_days FROM e LEFT JOIN dated d USING (file_name, line_no)
+)"""
+
+PAYMENT_INTERVALS_SQL = _INTERVALS_SQL + """
+SELECT file_name, line_no, account_id, desc_norm, date, gap_days FROM intervals"""
+
+_SERIES_SQL = _INTERVALS_SQL + """,
+cat_counts AS (SELECT account_id, desc_norm, category, count(*) AS n FROM intervals GROUP BY ALL),
+cat_mode AS (SELECT account_id, desc_norm, category FROM cat_counts
+             QUALIFY row_number() OVER (PARTITION BY account_id, desc_norm ORDER BY n DESC, category) = 1),
+first_rows AS (SELECT account_id, desc_norm, description AS example_description FROM intervals
+               QUALIFY row_number() OVER (PARTITION BY account_id, desc_norm ORDER BY ord_date, file_name, ord_pos) = 1),
+stats AS (
+  SELECT account_id, desc_norm, count(*) AS n_payments,
+         CAST(avg(amount) AS DOUBLE) AS avg_amount, stddev_pop(CAST(amount AS DOUBLE)) AS std_amount,
+         avg(gap_days) AS mean_interval_days, stddev_pop(CAST(gap_days AS DOUBLE)) AS std_interval_days,
+         count(gap_days) AS n_gaps, min(date) AS first_date, max(date) AS last_date
+  FROM intervals GROUP BY ALL
+),
+series AS (
+  SELECT s.account_id, s.desc_norm, f.example_description, c.category, s.n_payments, s.avg_amount, s.std_amount,
+         s.mean_interval_days, s.std_interval_days, s.first_date, s.last_date
+  FROM stats s JOIN cat_mode c USING (account_id, desc_norm) JOIN first_rows f USING (account_id, desc_norm)
+  WHERE s.n_payments >= 3 AND s.n_gaps >= 1 AND s.mean_interval_days BETWEEN 26 AND 34
+)"""
+
+FIND_RECURRING_SQL = _SERIES_SQL + "\nSELECT * FROM series"
+
+RECURRING_DETAILS_SQL = _SERIES_SQL + """
+SELECT i.account_id, i.desc_norm, i.file_name, i.line_no, i.date, i.description, i.amount, i.category
+FROM intervals i SEMI JOIN series s ON s.account_id = i.account_id AND s.desc_norm = i.desc_norm"""
+
+RECURRING_COMMITMENT_SQL = _SERIES_SQL + """
+SELECT account_id, count(*) AS n_series, sum(avg_amount) AS monthly_total, max(last_date) AS last_payment
+FROM series GROUP BY account_id"""
+
+TOP_EXPENSES_SQL = LEDGER_SQL + """
+SELECT account_id, CAST(row_number() OVER (PARTITION BY account_id ORDER BY amount, ord_date, file_name, ord_pos) AS INTEGER) AS rank,
+       file_name, line_no, date, description, amount, category
+FROM ledger WHERE amount < 0
+QUALIFY rank <= 10"""
+
+TOP_EXPENSES_ALL_ACCOUNTS_SQL = LEDGER_SQL + """
+SELECT CAST(row_number() OVER (ORDER BY amount, ord_date, file_name, ord_pos) AS INTEGER) AS rank,
+       account_id, file_name, line_no, date, description, amount, category
+FROM ledger WHERE amount < 0
+QUALIFY rank <= 10"""
+
+LEDGER_LISTING_SQL = LEDGER_SQL + """
+SELECT file_name, line_no, account_id, date,
+       row_number() OVER (PARTITION BY account_id ORDER BY ord_date, file_name, ord_pos) AS asc_pos,
+       row_number() OVER (PARTITION BY account_id ORDER BY date IS NULL, date DESC, file_name DESC, ord_pos DESC) AS desc_pos
+FROM ledger"""

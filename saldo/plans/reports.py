@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from saldo.operators import reports as R
 from saldo.operators.ledger import LEDGER_COLUMNS
-from saldo.plans.common import ledger_plan
+from saldo.plans.common import LEDGER_SQL, ledger_plan, sql_strip
 
 # Year the dashboard views below are fixed to.
 DASHBOARD_YEAR = 2024
@@ -76,3 +76,98 @@ def filter_period(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def calendar_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.calendar_columns(ledger_plan(spark, data_dir))
+
+
+# DuckDB statements of the reports above, over the raw tables (tests).
+
+TOTALS_SQL = LEDGER_SQL + """
+SELECT account_id,
+       CAST(coalesce(sum(amount) FILTER (WHERE type = 'income'), 0) AS DECIMAL(28,2)) AS income,
+       CAST(coalesce(sum(amount) FILTER (WHERE type = 'expense'), 0) AS DECIMAL(28,2)) AS expense,
+       CAST(coalesce(sum(amount), 0) AS DECIMAL(28,2)) AS net
+FROM ledger GROUP BY account_id"""
+
+MONTHLY_INCOME_EXPENSE_SQL = LEDGER_SQL + """
+SELECT account_id, month,
+       CAST(coalesce(sum(amount) FILTER (WHERE type = 'income'), 0) AS DECIMAL(28,2)) AS income,
+       CAST(coalesce(sum(amount) FILTER (WHERE type = 'expense'), 0) AS DECIMAL(28,2)) AS expense,
+       CAST(coalesce(sum(amount), 0) AS DECIMAL(28,2)) AS net
+FROM ledger WHERE month IS NOT NULL GROUP BY account_id, month"""
+
+MONTHLY_CASHFLOW_SQL = LEDGER_SQL + """
+SELECT account_id, month,
+       CAST(coalesce(sum(amount) FILTER (WHERE amount > 0), 0) AS DECIMAL(28,2)) AS income,
+       CAST(coalesce(sum(amount) FILTER (WHERE amount < 0), 0) AS DECIMAL(28,2)) AS expense,
+       CAST(coalesce(sum(amount), 0) AS DECIMAL(28,2)) AS net
+FROM ledger WHERE date IS NOT NULL GROUP BY account_id, month"""
+
+MONTHLY_CASHFLOW_BY_CURRENCY_SQL = LEDGER_SQL + f"""
+SELECT account_id, upper({sql_strip('currency')}) AS currency, month,
+       CAST(coalesce(sum(amount) FILTER (WHERE amount > 0), 0) AS DECIMAL(28,2)) AS income,
+       CAST(coalesce(sum(amount) FILTER (WHERE amount < 0), 0) AS DECIMAL(28,2)) AS expense,
+       CAST(coalesce(sum(amount), 0) AS DECIMAL(28,2)) AS net
+FROM ledger WHERE date IS NOT NULL GROUP BY ALL"""
+
+MONTHLY_CATEGORY_BREAKDOWN_SQL = LEDGER_SQL + """,
+e AS (SELECT * FROM ledger WHERE amount < 0 AND month IS NOT NULL),
+cells AS (SELECT account_id, month, category, sum(amount) AS amount FROM e GROUP BY ALL),
+months AS (SELECT DISTINCT account_id, month FROM e),
+cats AS (SELECT DISTINCT account_id, category FROM e)
+SELECT m.account_id, m.month, c.category, CAST(coalesce(x.amount, 0) AS DECIMAL(28,2)) AS amount
+FROM months m JOIN cats c USING (account_id)
+LEFT JOIN cells x ON x.account_id = m.account_id AND x.month = m.month AND x.category = c.category"""
+
+HEATMAP_WEEKDAY_SQL = LEDGER_SQL + """,
+e AS (SELECT account_id, CAST(isodow(date) - 1 AS INTEGER) AS weekday, strftime(date, '%Y-%m') AS month_str, -amount AS spend
+      FROM ledger WHERE amount < 0 AND date IS NOT NULL),
+cells AS (SELECT account_id, weekday, month_str, sum(spend) AS spend FROM e GROUP BY ALL),
+a AS (SELECT DISTINCT account_id, weekday FROM e),
+b AS (SELECT DISTINCT account_id, month_str FROM e)
+SELECT a.account_id, a.weekday, b.month_str, CAST(coalesce(c.spend, 0) AS DECIMAL(28,2)) AS spend
+FROM a JOIN b USING (account_id)
+LEFT JOIN cells c ON c.account_id = a.account_id AND c.weekday = a.weekday AND c.month_str = b.month_str"""
+
+HEATMAP_DAY_OF_MONTH_SQL = LEDGER_SQL + """,
+e AS (SELECT account_id, CAST(day(date) AS INTEGER) AS dom, strftime(date, '%Y-%m') AS month_str, -amount AS spend
+      FROM ledger WHERE amount < 0 AND date IS NOT NULL),
+cells AS (SELECT account_id, dom, month_str, sum(spend) AS spend FROM e GROUP BY ALL),
+a AS (SELECT DISTINCT account_id, dom FROM e),
+b AS (SELECT DISTINCT account_id, month_str FROM e)
+SELECT a.account_id, a.dom, b.month_str, CAST(coalesce(c.spend, 0) AS DECIMAL(28,2)) AS spend
+FROM a JOIN b USING (account_id)
+LEFT JOIN cells c ON c.account_id = a.account_id AND c.dom = a.dom AND c.month_str = b.month_str"""
+
+UNCATEGORIZED_WORKLIST_SQL = LEDGER_SQL + """
+SELECT account_id, description, count(*) AS n, CAST(coalesce(sum(amount), 0) AS DECIMAL(28,2)) AS total_amount
+FROM ledger WHERE category = 'Uncategorized' GROUP BY ALL"""
+
+MERCHANT_CATEGORY_MODE_SQL = LEDGER_SQL + """,
+c AS (SELECT account_id, merchant, category, count(*) AS n FROM ledger
+      WHERE category IS NOT NULL AND category <> 'Uncategorized' GROUP BY ALL)
+SELECT account_id, merchant, category, n FROM c
+QUALIFY row_number() OVER (PARTITION BY account_id, merchant ORDER BY n DESC, category) = 1"""
+
+DESCRIPTION_MERCHANT_MODE_SQL = LEDGER_SQL + """,
+c AS (SELECT account_id, description, merchant, count(*) AS n FROM ledger GROUP BY ALL)
+SELECT account_id, description, merchant FROM c
+QUALIFY row_number() OVER (PARTITION BY account_id, description ORDER BY n DESC, merchant) = 1"""
+
+CATEGORY_LIST_SQL = LEDGER_SQL + """
+SELECT DISTINCT account_id, category FROM ledger WHERE category IS NOT NULL AND category <> 'Uncategorized'"""
+
+EXPENSES_ONLY_SQL = LEDGER_SQL + """
+SELECT account_id, file_name, line_no, date, posting_date, description, merchant, amount, balance,
+       currency, type, year, month, category, -amount AS spend FROM ledger WHERE amount < 0"""
+
+SPLIT_LABELLED_SQL = LEDGER_SQL + """
+SELECT file_name, line_no, account_id, category,
+       (category IS NOT NULL AND category <> 'Uncategorized') AS labelled FROM ledger"""
+
+FILTER_PERIOD_SQL = LEDGER_SQL + """
+SELECT account_id, file_name, line_no, date, posting_date, description, merchant, amount, balance,
+       currency, type, year, month, category FROM ledger
+WHERE year = 2024 AND strftime(month, '%Y-%m') = '2024-03'"""
+
+CALENDAR_COLUMNS_SQL = LEDGER_SQL + """
+SELECT file_name, line_no, date, year, month, CAST(isodow(date) - 1 AS INTEGER) AS weekday,
+       CAST(day(date) AS INTEGER) AS dom, strftime(date, '%Y-%m') AS month_str FROM ledger"""

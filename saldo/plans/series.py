@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from saldo.operators import series as S
 from saldo.operators import trend as TR
-from saldo.plans.common import ledger_plan
+from saldo.plans.common import LEDGER_SQL, ledger_plan
 
 # Date range of the series view, both ends inclusive.
 RANGE_START = "2024-01-01"
@@ -63,3 +63,23 @@ def poly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trend_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return TR.trend_curve(TR.poly_fits(ranged_series(spark, data_dir)))
+
+
+# DuckDB statements of the jobs above, over the raw tables (tests).
+DAILY_FLOWS_SQL = LEDGER_SQL + """
+SELECT account_id, date,
+       CAST(coalesce(sum(amount), 0) AS DECIMAL(28,2)) AS net,
+       CAST(coalesce(sum(amount) FILTER (WHERE type = 'income'), 0) AS DECIMAL(28,2)) AS income,
+       CAST(coalesce(sum(amount) FILTER (WHERE type = 'expense'), 0) AS DECIMAL(28,2)) AS expense,
+       CAST(-coalesce(sum(amount) FILTER (WHERE type = 'expense'), 0) AS DECIMAL(28,2)) AS expense_abs
+FROM ledger WHERE date IS NOT NULL GROUP BY account_id, date"""
+
+DAILY_BALANCE_SQL = LEDGER_SQL + """
+SELECT account_id, date, balance FROM ledger WHERE balance IS NOT NULL AND date IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY account_id, date ORDER BY file_name DESC, ord_pos DESC) = 1"""
+
+CUMULATIVE_NET_SQL = LEDGER_SQL + """,
+d AS (SELECT account_id, date, CAST(coalesce(sum(amount), 0) AS DECIMAL(28,2)) AS net
+      FROM ledger WHERE date IS NOT NULL GROUP BY ALL)
+SELECT account_id, date, net,
+       CAST(sum(net) OVER (PARTITION BY account_id ORDER BY date) AS DECIMAL(28,2)) AS cum_net FROM d"""
