@@ -20,12 +20,22 @@ DATE_FORMATS = (
     ("d-M-yyyy", r"^[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}$"),
 )
 
+_WS = r"\s"
+
+
 def strip_space(c: Column) -> Column:
     """Remove leading and trailing white space, Unicode spaces and tabs included.
 
     Spark's ``trim`` removes only the ASCII space character.
     """
-    return F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
+    return F.regexp_replace(c, f"(?U)^{_WS}+|{_WS}+$", "")
+
+
+def date_from_stripped(t: Column) -> Column:
+    """:func:`parse_date` of text already stripped of edge white space."""
+    return F.coalesce(
+        *[F.when(t.rlike(rx), F.try_to_date(t, fmt)) for fmt, rx in DATE_FORMATS]
+    )
 
 
 def parse_date(raw: Column) -> Column:
@@ -33,10 +43,7 @@ def parse_date(raw: Column) -> Column:
 
     Impossible calendar dates (``2024-02-30``) and junk (``brak``) give NULL.
     """
-    t = strip_space(raw)
-    return F.coalesce(
-        *[F.when(t.rlike(rx), F.try_to_date(t, fmt)) for fmt, rx in DATE_FORMATS]
-    )
+    return date_from_stripped(strip_space(raw))
 
 
 def clean_number_text(raw: Column) -> Column:
@@ -57,7 +64,11 @@ def parse_amount(raw: Column) -> Column:
     so ``1.234,56`` (two dots) and ``5,00-`` (trailing minus) are NULL, while
     ``(12,00)`` and a U+2212 minus lose their sign and give 12.00.
     """
-    s = clean_number_text(raw)
+    return amount_from_clean(clean_number_text(raw))
+
+
+def amount_from_clean(s: Column) -> Column:
+    """:func:`parse_amount` of text already passed through :func:`clean_number_text`."""
     return F.when(
         s.rlike(_NUMBER),
         F.round(s.try_cast("decimal(38,10)"), 2).try_cast("decimal(18,2)"),

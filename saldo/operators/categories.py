@@ -46,19 +46,21 @@ def compile_matcher(
     entries: Sequence[tuple[int, str, str]],
     default: Column | None = None,
     force: str | None = None,
+    folded: bool = False,
 ) -> Column:
     """Column giving the value of the highest-priority entry whose keyword occurs
     in ``text`` (case-insensitive, literal), else ``default``.
 
     ``entries`` are ``(priority, value, keyword)``; empty keywords never match.
-    ``force`` selects ``"chain"`` or ``"automaton"`` instead of the size rule.
+    ``force`` selects ``"chain"`` or ``"automaton"`` instead of the size rule;
+    ``folded`` says that ``text`` is already lower-cased.
     """
     usable = [(p, v, k) for p, v, k in entries if k is not None and k != ""]
     default = default if default is not None else F.lit(None).cast("string")
     if not usable:
         return default
     mode = force or ("chain" if len(usable) <= CHAIN_LIMIT else "automaton")
-    low = F.lower(text)
+    low = text if folded else F.lower(text)
     if mode == "chain":
         # Group keywords by (priority, value); test the highest priority first.
         groups: dict[tuple[int, str], list[str]] = {}
@@ -132,12 +134,13 @@ def categorize(
     text_col: str = "description",
     out_col: str = "category_rules",
     force: str | None = None,
+    folded: bool = False,
 ) -> DataFrame:
     """Add ``out_col``: the category of the highest-priority matching keyword,
     ``Uncategorized`` when none matches (empty descriptions included)."""
     entries = rule_entries(rules)
     return ledger.withColumn(
-        out_col, compile_matcher(F.col(text_col), entries, F.lit(UNCATEGORIZED), force)
+        out_col, compile_matcher(F.col(text_col), entries, F.lit(UNCATEGORIZED), force, folded)
     )
 
 
@@ -148,10 +151,11 @@ def apply_overrides(
     base_col: str = "category_rules",
     out_col: str = "category",
     force: str | None = None,
+    folded: bool = False,
 ) -> DataFrame:
     """Add ``out_col``: the category of the highest-priority matching override,
     else ``base_col``.  With no usable override it equals ``base_col``."""
     entries = override_entries(overrides)
     return ledger.withColumn(
-        out_col, compile_matcher(F.col(text_col), entries, F.col(base_col), force)
+        out_col, compile_matcher(F.col(text_col), entries, F.col(base_col), force, folded)
     )

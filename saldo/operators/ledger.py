@@ -16,8 +16,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from saldo.functions.calendar import month_start
-from saldo.functions.parsing import flow_type, parse_amount, parse_date
-from saldo.functions.text import build_description, extract_merchant
+from saldo.functions.parsing import (
+    amount_from_clean,
+    clean_number_text,
+    date_from_stripped,
+    flow_type,
+    strip_space,
+)
+from saldo.functions.text import build_description, with_merchant
 from saldo.operators.categories import apply_overrides, categorize
 
 LINE_KEY = ("file_name", "line_no")
@@ -48,26 +54,34 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
 def typed_lines(lines: DataFrame) -> DataFrame:
     """Parse raw statement lines into typed ledger columns (before categories).
 
-    Unparseable dates and amounts become NULL; such rows stay.
+    Unparseable dates and amounts become NULL; such rows stay.  Cleaned texts
+    are staged in a projection of their own so that every regular expression
+    runs once per value.
     """
-    date = parse_date(F.col("data_transakcji"))
-    amount = parse_amount(F.col("kwota_transakcji"))
-    description = build_description(
-        F.col("dane_kontrahenta"), F.col("tytul"), F.col("szczegoly")
+    staged = lines.select(
+        F.col("account_id").cast("bigint").alias("account_id"),
+        "file_name",
+        F.col("line_no").cast("int").alias("line_no"),
+        strip_space(F.col("data_transakcji")).alias("_date_text"),
+        strip_space(F.col("data_ksiegowania")).alias("_posting_text"),
+        build_description(F.col("dane_kontrahenta"), F.col("tytul"), F.col("szczegoly")).alias("description"),
+        clean_number_text(F.col("kwota_transakcji")).alias("_amount_text"),
+        clean_number_text(F.col("saldo_po_transakcji")).alias("_balance_text"),
+        F.col("waluta").alias("currency"),
+    )
+    typed = staged.select(
+        "account_id",
+        "file_name",
+        "line_no",
+        date_from_stripped(F.col("_date_text")).alias("date"),
+        date_from_stripped(F.col("_posting_text")).alias("posting_date"),
+        "description",
+        amount_from_clean(F.col("_amount_text")).alias("amount"),
+        amount_from_clean(F.col("_balance_text")).alias("balance"),
+        "currency",
     )
     return (
-        lines.select(
-            F.col("account_id").cast("bigint").alias("account_id"),
-            "file_name",
-            F.col("line_no").cast("int").alias("line_no"),
-            date.alias("date"),
-            parse_date(F.col("data_ksiegowania")).alias("posting_date"),
-            description.alias("description"),
-            amount.alias("amount"),
-            parse_amount(F.col("saldo_po_transakcji")).alias("balance"),
-            F.col("waluta").alias("currency"),
-        )
-        .withColumn("merchant", extract_merchant(F.col("description")))
+        with_merchant(typed)
         .withColumn("type", flow_type(F.col("amount")))
         .withColumn("year", F.year("date"))
         .withColumn("month", month_start(F.col("date")))
@@ -85,8 +99,9 @@ def build_ledger(
     ``rules`` is a rules_table of one rule set, ``overrides`` an overrides_table.
     With ``keep_rule_category`` the rule-only category stays as ``category_rules``.
     """
-    typed = typed_lines(distinct_lines(lines))
-    labelled = apply_overrides(categorize(typed, rules), overrides)
+    typed = typed_lines(distinct_lines(lines)).withColumn("_folded", F.lower(F.col("description")))
+    ruled = categorize(typed, rules, text_col="_folded", folded=True)
+    labelled = apply_overrides(ruled, overrides, text_col="_folded", folded=True)
     cols = list(LEDGER_COLUMNS) + (["category_rules"] if keep_rule_category else [])
     return labelled.select(*cols)
 
