@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import codecs
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from saldo.functions.parsing import parse_amount, parse_date, strip_space
@@ -115,7 +115,12 @@ def split_fields(line: Column, delim: Column) -> Column:
 def file_lines(files: DataFrame) -> DataFrame:
     """Every line of every decodable file: ``(path, encoding, delimiter,
     line_no, fields)``.  The header (line 1) decides the delimiter: ``;`` when
-    it holds one, else ``,``.  Blank lines are dropped; numbering counts them."""
+    it holds one, else ``,``.  Blank lines are dropped; numbering counts them.
+
+    Lines are hash-partitioned by file before fields are split, so the regular
+    expressions run in parallel tasks and each file's lines sit together for
+    :func:`file_layout`.
+    """
     decoded = decode_files(files).where(F.col("encoding").isNotNull())
     decoded = decoded.withColumn("lines", F.split(F.col("text"), "\r?\n"))
     header = F.get(F.col("lines"), 0)
@@ -125,7 +130,7 @@ def file_lines(files: DataFrame) -> DataFrame:
     exploded = decoded.select(
         "path", "encoding", "delimiter", F.posexplode("lines").alias("pos", "line")
     ).where(F.col("line") != "")
-    return exploded.select(
+    return exploded.repartition("path").select(
         "path",
         "encoding",
         "delimiter",
@@ -134,54 +139,59 @@ def file_lines(files: DataFrame) -> DataFrame:
     )
 
 
-def _standard_of(trimmed: Column) -> Column:
-    out = None
-    for std, names in HEADER_ALIASES.items():
-        cond = trimmed.isin(*names)
-        out = F.when(cond, F.lit(std)) if out is None else out.when(cond, F.lit(std))
-    return out
+def _is_standard(name: str, header: Column) -> Column:
+    return strip_space(header).isin(*HEADER_ALIASES[name])
 
 
-def header_map(lines: DataFrame) -> DataFrame:
-    """One row per header position of each file: ``(path, position, header,
-    standard)``.  ``standard`` is the ledger column the position feeds: its
-    trimmed name is a known spelling, the column holds a non-empty value in
-    the file, and no earlier position feeds that column.  In files without a
-    transaction-date column the posting-date column feeds ``posting_date``
-    (and the ledger date falls back to it)."""
-    headers = lines.where(F.col("line_no") == 1).select(
-        "path", F.posexplode("fields").alias("pos", "header")
-    ).select("path", (F.col("pos") + 1).cast("int").alias("position"), "header")
-    filled = (
-        lines.where(F.col("line_no") > 1)
-        .select("path", F.posexplode("fields").alias("pos", "v"))
-        .groupBy("path", (F.col("pos") + 1).cast("int").alias("position"))
-        .agg(F.max(F.col("v") != "").alias("filled"))
-    )
-    cand = headers.join(filled, ["path", "position"], "left").withColumn(
-        "cand",
-        F.when(F.coalesce(F.col("filled"), F.lit(False)), _standard_of(strip_space(F.col("header")))),
-    )
-    first = cand.where(F.col("cand").isNotNull()).groupBy("path", "cand").agg(
-        F.min("position").alias("first_pos")
+def file_layout(lines: DataFrame) -> DataFrame:
+    """Add each file's header, its non-empty positions and, per ledger column,
+    the position feeding it (``pos_<column>``) to every line.
+
+    A position feeds a column when its trimmed header is a known spelling, the
+    column holds a non-empty value in the file, and no earlier position feeds
+    that column.  The layout is aggregated once per file (partial aggregation
+    keeps one row per file and task) and joined back on ``path``, the key the
+    lines are already partitioned by.
+    """
+    nonempty = F.filter(
+        F.sequence(F.lit(1), F.greatest(F.size("fields"), F.lit(1))),
+        lambda p: F.coalesce(F.get(F.col("fields"), p - 1), F.lit("")) != "",
     )
-    return (
-        cand.join(first, ["path", "cand"], "left")
-        .select(
-            "path",
-            "position",
-            "header",
-            F.when(F.col("position") == F.col("first_pos"), F.col("cand")).alias("standard"),
-        )
+    per_file = lines.groupBy("path").agg(
+        F.min_by("fields", "line_no").alias("header"),
+        F.array_distinct(F.flatten(F.collect_list(F.when(F.col("line_no") > 1, nonempty)))).alias("filled"),
+        F.count(F.when(F.col("line_no") > 1, 1)).alias("data_lines"),
     )
+    header_positions = F.sequence(F.lit(1), F.greatest(F.size("header"), F.lit(1)))
+
+    def feeds(name: str):
+        def test(p: Column) -> Column:
+            head = F.coalesce(F.get(F.col("header"), p - 1), F.lit(""))
+            return _is_standard(name, head) & F.array_contains(F.col("filled"), p)
 
+        return test
 
-def column_positions(mapping: DataFrame) -> DataFrame:
-    """One row per file with the position feeding each ledger column (or NULL)."""
-    pairs = mapping.where(F.col("standard").isNotNull())
-    return pairs.groupBy("path").agg(
-        *[F.max(F.when(F.col("standard") == s, F.col("position"))).alias(f"pos_{s}") for s in STANDARD_COLUMNS]
+    per_file = per_file.withColumns(
+        {f"pos_{name}": F.array_min(F.filter(header_positions, feeds(name))) for name in STANDARD_COLUMNS}
     )
+    return lines.join(per_file, "path")
+
+
+def header_map(lines: DataFrame) -> DataFrame:
+    """One row per header position of each file: ``(path, position, header,
+    standard)``; ``standard`` is the ledger column the position feeds (see
+    :func:`file_layout`), NULL for unknown, blank, empty or repeated columns.
+    In files without a transaction-date column the posting-date column feeds
+    ``posting_date`` (and the ledger date falls back to it)."""
+    heads = file_layout(lines).where(F.col("line_no") == 1)
+    exploded = heads.select(
+        "path", *[f"pos_{c}" for c in STANDARD_COLUMNS], F.posexplode("header").alias("pos", "header")
+    ).withColumn("position", (F.col("pos") + 1).cast("int"))
+    standard = None
+    for c in STANDARD_COLUMNS:
+        cond = F.col("position") == F.col(f"pos_{c}")
+        standard = F.when(cond, F.lit(c)) if standard is None else standard.when(cond, F.lit(c))
+    return exploded.select("path", "position", "header", standard.alias("standard"))
 
 
 def _field(name: str) -> Column:
@@ -196,9 +206,7 @@ def export_rows(files: DataFrame) -> DataFrame:
     amount, balance, currency.  Empty fields count as missing; the date falls
     back to the posting date in files without a transaction-date column.
     """
-    lines = file_lines(files)
-    positions = column_positions(header_map(lines))
-    data = lines.where(F.col("line_no") > 1).join(positions, "path")
+    data = file_layout(file_lines(files)).where(F.col("line_no") > 1)
     date_raw = F.when(F.col("pos_date").isNotNull(), _field("date")).otherwise(_field("posting_date"))
     return data.select(
         "path",
@@ -217,29 +225,21 @@ def file_report(files: DataFrame) -> DataFrame:
     """Per file: encoding used (NULL when undecodable), delimiter, data lines,
     the header mapping as ``column -> position`` and an error text."""
     decoded = decode_files(files).select("path", "encoding")
-    lines = file_lines(files)
-    info = lines.groupBy("path").agg(
-        F.first("delimiter").alias("delimiter"),
-        F.count(F.when(F.col("line_no") > 1, 1)).alias("data_lines"),
-    )
-    pos = column_positions(header_map(lines))
+    heads = file_layout(file_lines(files)).where(F.col("line_no") == 1)
     mapping = F.map_from_entries(
         F.filter(
             F.array(*[F.struct(F.lit(s).alias("k"), F.col(f"pos_{s}").alias("v")) for s in STANDARD_COLUMNS]),
             lambda e: e["v"].isNotNull(),
         )
     )
-    return (
-        decoded.join(info, "path", "left")
-        .join(pos.select("path", mapping.alias("mapping")), "path", "left")
-        .select(
-            "path",
-            "encoding",
-            "delimiter",
-            F.coalesce("data_lines", F.lit(0)).alias("data_lines"),
-            "mapping",
-            F.when(F.col("encoding").isNull(), F.lit("undecodable: not UTF-8 and no code page fits")).alias("error"),
-        )
+    info = heads.select("path", "delimiter", "data_lines", mapping.alias("mapping"))
+    return decoded.join(info, "path", "left").select(
+        "path",
+        "encoding",
+        "delimiter",
+        F.coalesce("data_lines", F.lit(0)).alias("data_lines"),
+        "mapping",
+        F.when(F.col("encoding").isNull(), F.lit("undecodable: not UTF-8 and no code page fits")).alias("error"),
     )
 
 
