@@ -41,40 +41,44 @@ def _collect_bounded(df: DataFrame, what: str) -> list:
     return rows
 
 
+def sql_literal(text: str) -> str:
+    """``text`` as a Spark SQL string literal (backslashes and quotes escaped)."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def compile_matcher(
-    text: Column,
+    text_col: str,
     entries: Sequence[tuple[int, str, str]],
-    default: Column | None = None,
+    default_sql: str = "CAST(NULL AS STRING)",
     force: str | None = None,
     folded: bool = False,
 ) -> Column:
     """Column giving the value of the highest-priority entry whose keyword occurs
-    in ``text`` (case-insensitive, literal), else ``default``.
+    in column ``text_col`` (case-insensitive, literal), else ``default_sql``.
 
     ``entries`` are ``(priority, value, keyword)``; empty keywords never match.
     ``force`` selects ``"chain"`` or ``"automaton"`` instead of the size rule;
-    ``folded`` says that ``text`` is already lower-cased.
+    ``folded`` says that the text is already lower-cased.  The CASE form is
+    generated as SQL text and parsed once: one expression, whatever the number
+    of keywords.
     """
     usable = [(p, v, k) for p, v, k in entries if k is not None and k != ""]
-    default = default if default is not None else F.lit(None).cast("string")
     if not usable:
-        return default
+        return F.expr(default_sql)
     mode = force or ("chain" if len(usable) <= CHAIN_LIMIT else "automaton")
-    low = text if folded else F.lower(text)
+    text = f"`{text_col}`" if folded else f"lower(`{text_col}`)"
     if mode == "chain":
         # Group keywords by (priority, value); test the highest priority first.
         groups: dict[tuple[int, str], list[str]] = {}
         for p, v, k in usable:
             groups.setdefault((p, v), []).append(k)
-        expr = None
+        branches = []
         for (p, v), kws in sorted(groups.items(), key=lambda g: -g[0][0]):
-            cond = None
-            for k in dict.fromkeys(kws):
-                c = low.contains(F.lower(F.lit(k)))
-                cond = c if cond is None else (cond | c)
-            expr = F.when(cond, F.lit(v)) if expr is None else expr.when(cond, F.lit(v))
-        return expr.otherwise(default)
-    return F.coalesce(_automaton_udf(usable)(low), default)
+            cond = " OR ".join(f"contains({text}, lower({sql_literal(k)}))" for k in dict.fromkeys(kws))
+            branches.append(f"WHEN {cond} THEN {sql_literal(v)}")
+        return F.expr(f"CASE {' '.join(branches)} ELSE {default_sql} END")
+    low = F.col(text_col) if folded else F.lower(F.col(text_col))
+    return F.coalesce(_automaton_udf(usable)(low), F.expr(default_sql))
 
 
 def _automaton_udf(entries: Sequence[tuple[int, str, str]]):
@@ -111,6 +115,29 @@ def _automaton_udf(entries: Sequence[tuple[int, str, str]]):
     return match
 
 
+def _usable_overrides(overrides: DataFrame) -> DataFrame:
+    return overrides.select(
+        "priority",
+        strip_space(F.col("substring")).alias("substring"),
+        strip_space(F.col("category")).alias("category"),
+    ).where((F.col("substring") != "") & (F.col("category") != ""))
+
+
+def ledger_entries(rules: DataFrame, overrides: DataFrame) -> tuple[list, list]:
+    """Rule and override entries collected in one job (both size-checked)."""
+    both = rules.select(
+        F.lit(True).alias("is_rule"), F.col("priority").cast("bigint"), F.col("category").alias("v"), F.col("keyword").alias("k")
+    ).unionByName(
+        _usable_overrides(overrides).select(
+            F.lit(False).alias("is_rule"), F.col("priority").cast("bigint"), F.col("category").alias("v"), F.col("substring").alias("k")
+        )
+    )
+    rows = _collect_bounded(both, "rule set and override list")
+    rule = [(int(r.priority), r.v, r.k) for r in rows if r.is_rule]
+    over = [(int(r.priority), r.v, r.k) for r in rows if not r.is_rule]
+    return rule, over
+
+
 def rule_entries(rules: DataFrame) -> list[tuple[int, str, str]]:
     """Collect a rules_table (priority, category, keyword) after a size check."""
     rows = _collect_bounded(rules.select("priority", "category", "keyword"), "rule set")
@@ -119,12 +146,7 @@ def rule_entries(rules: DataFrame) -> list[tuple[int, str, str]]:
 
 def override_entries(overrides: DataFrame) -> list[tuple[int, str, str]]:
     """Collect usable overrides: both fields trimmed, blank ones dropped."""
-    trimmed = overrides.select(
-        "priority",
-        strip_space(F.col("substring")).alias("substring"),
-        strip_space(F.col("category")).alias("category"),
-    ).where((F.col("substring") != "") & (F.col("category") != ""))
-    rows = _collect_bounded(trimmed, "override list")
+    rows = _collect_bounded(_usable_overrides(overrides), "override list")
     return [(int(r.priority), r.category, r.substring) for r in rows]
 
 
@@ -135,12 +157,14 @@ def categorize(
     out_col: str = "category_rules",
     force: str | None = None,
     folded: bool = False,
+    entries: list | None = None,
 ) -> DataFrame:
     """Add ``out_col``: the category of the highest-priority matching keyword,
-    ``Uncategorized`` when none matches (empty descriptions included)."""
-    entries = rule_entries(rules)
+    ``Uncategorized`` when none matches (empty descriptions included).
+    ``entries`` may carry the rules already collected."""
+    entries = rule_entries(rules) if entries is None else entries
     return ledger.withColumn(
-        out_col, compile_matcher(F.col(text_col), entries, F.lit(UNCATEGORIZED), force, folded)
+        out_col, compile_matcher(text_col, entries, sql_literal(UNCATEGORIZED), force, folded)
     )
 
 
@@ -152,10 +176,12 @@ def apply_overrides(
     out_col: str = "category",
     force: str | None = None,
     folded: bool = False,
+    entries: list | None = None,
 ) -> DataFrame:
     """Add ``out_col``: the category of the highest-priority matching override,
-    else ``base_col``.  With no usable override it equals ``base_col``."""
-    entries = override_entries(overrides)
+    else ``base_col``.  With no usable override it equals ``base_col``.
+    ``entries`` may carry the overrides already collected."""
+    entries = override_entries(overrides) if entries is None else entries
     return ledger.withColumn(
-        out_col, compile_matcher(F.col(text_col), entries, F.col(base_col), force, folded)
+        out_col, compile_matcher(text_col, entries, f"`{base_col}`", force, folded)
     )

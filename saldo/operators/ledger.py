@@ -24,7 +24,7 @@ from saldo.functions.parsing import (
     strip_space,
 )
 from saldo.functions.text import build_description, with_merchant
-from saldo.operators.categories import apply_overrides, categorize
+from saldo.operators.categories import apply_overrides, categorize, ledger_entries
 
 LINE_KEY = ("file_name", "line_no")
 
@@ -100,8 +100,9 @@ def build_ledger(
     With ``keep_rule_category`` the rule-only category stays as ``category_rules``.
     """
     typed = typed_lines(distinct_lines(lines)).withColumn("_folded", F.lower(F.col("description")))
-    ruled = categorize(typed, rules, text_col="_folded", folded=True)
-    labelled = apply_overrides(ruled, overrides, text_col="_folded", folded=True)
+    rule_list, override_list = ledger_entries(rules, overrides)
+    ruled = categorize(typed, rules, text_col="_folded", folded=True, entries=rule_list)
+    labelled = apply_overrides(ruled, overrides, text_col="_folded", folded=True, entries=override_list)
     cols = list(LEDGER_COLUMNS) + (["category_rules"] if keep_rule_category else [])
     return labelled.select(*cols)
 

@@ -33,24 +33,29 @@ TARGET_INTERVAL_DAYS = 30
 INTERVAL_TOLERANCE = 4
 
 
-def payment_intervals(ledger: DataFrame, keys: Sequence[str] = ACCOUNT) -> DataFrame:
-    """Spending lines with ``desc_norm`` and ``gap_days`` to the previous dated
-    payment of the same (keys, desc_norm) in account order.
+def expense_lines(ledger: DataFrame) -> DataFrame:
+    """Spending lines with their grouping key ``desc_norm`` and account-order key ``ord``."""
+    return (
+        expenses_only(ledger)
+        .withColumn("desc_norm", normalize_description(F.col("description")))
+        .withColumn("ord", account_order())
+    )
 
-    The first dated payment and undated ones get NULL; same-day payments 0.
-    Output keeps the ledger columns plus ``desc_norm``, ``ord`` and ``gap_days``.
+
+def payment_gaps(expenses: DataFrame, keys: Sequence[str] = ACCOUNT) -> DataFrame:
+    """Add ``gap_days`` to :func:`expense_lines` rows.
+
+    The input is used twice (per-day table and the rows it is joined back
+    to); store it first when it comes from an expensive plan.
     """
-    k = as_list(keys)
-    g = [*k, "desc_norm"]
-    e = expenses_only(ledger).withColumn("desc_norm", normalize_description(F.col("description")))
-    e = e.withColumn("ord", account_order())
+    g = [*as_list(keys), "desc_norm"]
     days = (
-        e.where(F.col("date").isNotNull())
+        expenses.where(F.col("date").isNotNull())
         .groupBy(*g, "date")
         .agg(F.min("ord").alias("first_ord"))
     )
     days = days.withColumn("prev_date", F.lag("date").over(Window.partitionBy(*g).orderBy("date")))
-    joined = e.join(days, [*g, "date"], "left")
+    joined = expenses.join(days, [*g, "date"], "left")
     gap = (
         F.when(F.col("date").isNull(), F.lit(None))
         .when(F.col("ord") == F.col("first_ord"), F.datediff("date", "prev_date"))
@@ -59,6 +64,16 @@ def payment_intervals(ledger: DataFrame, keys: Sequence[str] = ACCOUNT) -> DataF
     return joined.withColumn("gap_days", gap.cast("int")).drop("first_ord", "prev_date")
 
 
+def payment_intervals(ledger: DataFrame, keys: Sequence[str] = ACCOUNT) -> DataFrame:
+    """Spending lines with ``desc_norm`` and ``gap_days`` to the previous dated
+    payment of the same (keys, desc_norm) in account order.
+
+    The first dated payment and undated ones get NULL; same-day payments 0.
+    Output keeps the ledger columns plus ``desc_norm``, ``ord`` and ``gap_days``.
+    """
+    return payment_gaps(expense_lines(ledger), keys)
+
+
 def recurring_groups(
     intervals: DataFrame,
     keys: Sequence[str] = ACCOUNT,

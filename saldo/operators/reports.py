@@ -70,44 +70,54 @@ def expenses_only(ledger: DataFrame) -> DataFrame:
     return ledger.where(F.col("amount") < 0).withColumn("spend", -F.col("amount"))
 
 
-def _grid(cells: DataFrame, keys: list[str], row: str, col: str, value: str) -> DataFrame:
-    """Zero-filled long grid: per key, every observed ``row`` times every observed ``col``."""
-    rows = cells.select(*keys, row).distinct()
-    cols = cells.select(*keys, col).distinct()
-    grid = rows.join(cols, keys) if keys else rows.crossJoin(cols)
-    return grid.join(cells, keys + [row, col], "left").select(
-        *keys, row, col, F.coalesce(F.col(value), F.lit(0).cast("decimal(28,2)")).alias(value)
+def zero_filled_grid(cells: DataFrame, keys: Sequence[str], row: str, col: str, value: str) -> DataFrame:
+    """Zero-filled long grid: per key, every observed ``row`` times every observed ``col``.
+
+    ``cells`` are aggregated values (one row per key, row and column).  Their
+    size follows the calendar and the category list, not the data volume;
+    when they come from an expensive plan, store them first so that the three
+    uses below read them instead of recomputing it.
+    """
+    k = as_list(keys)
+    rows = cells.select(*k, row).distinct()
+    cols = cells.select(*k, col).distinct()
+    grid = rows.join(cols, k) if k else rows.crossJoin(cols)
+    return grid.join(cells, k + [row, col], "left").select(
+        *k, row, col, F.coalesce(F.col(value), F.lit(0).cast("decimal(28,2)")).cast("decimal(28,2)").alias(value)
     )
 
 
-def monthly_category_breakdown(ledger: DataFrame, keys: Sequence[str] = ACCOUNT) -> DataFrame:
-    """Spending per month and category, kept negative, as a zero-filled long grid."""
-    k = as_list(keys)
-    cells = (
+def monthly_category_cells(ledger: DataFrame, keys: Sequence[str] = ACCOUNT) -> DataFrame:
+    """Spending (negative) per month and category, observed cells only."""
+    return (
         ledger.where((F.col("amount") < 0) & F.col("month").isNotNull())
-        .groupBy(*k, "month", "category")
+        .groupBy(*as_list(keys), "month", "category")
         .agg(money_sum(F.col("amount")).alias("amount"))
     )
-    return _grid(cells, k, "month", "category", "amount")
 
 
-def _heatmap(ledger: DataFrame, keys: list[str], axis: str, axis_expr) -> DataFrame:
+def monthly_category_breakdown(ledger: DataFrame, keys: Sequence[str] = ACCOUNT) -> DataFrame:
+    """Spending per month and category, kept negative, as a zero-filled long grid."""
+    return zero_filled_grid(monthly_category_cells(ledger, keys), keys, "month", "category", "amount")
+
+
+def heatmap_cells(ledger: DataFrame, axis: str, keys: Sequence[str] = ACCOUNT) -> DataFrame:
+    """Spend per ``axis`` (``weekday`` 0 = Monday, or ``dom``) and ``yyyy-MM``, observed cells."""
+    axis_expr = F.weekday("date") if axis == "weekday" else F.dayofmonth("date")
     e = expenses_only(ledger).where(F.col("date").isNotNull())
-    cells = (
-        e.groupBy(*keys, axis_expr.alias(axis), month_text(F.col("date")).alias("month_str"))
-        .agg(money_sum(F.col("spend")).alias("spend"))
+    return e.groupBy(*as_list(keys), axis_expr.alias(axis), month_text(F.col("date")).alias("month_str")).agg(
+        money_sum(F.col("spend")).alias("spend")
     )
-    return _grid(cells, keys, axis, "month_str", "spend")
 
 
 def heatmap_weekday(ledger: DataFrame, keys: Sequence[str] = ACCOUNT) -> DataFrame:
     """Spend by weekday (0 = Monday) and ``yyyy-MM``, zero-filled over observed values."""
-    return _heatmap(ledger, as_list(keys), "weekday", F.weekday("date"))
+    return zero_filled_grid(heatmap_cells(ledger, "weekday", keys), keys, "weekday", "month_str", "spend")
 
 
 def heatmap_day_of_month(ledger: DataFrame, keys: Sequence[str] = ACCOUNT) -> DataFrame:
     """Spend by day of month and ``yyyy-MM``, zero-filled over observed values."""
-    return _heatmap(ledger, as_list(keys), "dom", F.dayofmonth("date"))
+    return zero_filled_grid(heatmap_cells(ledger, "dom", keys), keys, "dom", "month_str", "spend")
 
 
 def uncategorized_worklist(ledger: DataFrame, keys: Sequence[str] = ACCOUNT) -> DataFrame:

@@ -10,7 +10,7 @@ from saldo.functions.text import extract_merchant as merchant_of
 from saldo.functions.text import normalize_description as desc_norm_of
 from saldo.operators import recurring as RC
 from saldo.operators import reports as R
-from saldo.operators.categories import UNCATEGORIZED, compile_matcher, rule_entries
+from saldo.operators.categories import UNCATEGORIZED, compile_matcher, rule_entries, sql_literal
 from saldo.operators.ledger import LEDGER_COLUMNS, distinct_lines, typed_lines
 from saldo.plans import common as C
 from saldo.plans.common import ledger_plan
@@ -118,10 +118,11 @@ def rule_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     if len(names) > 10_000:
         raise ValueError("too many rule sets to compare in one pass")
     lines = typed_lines(distinct_lines(read_table(spark, data_dir, "statement_lines")))
+    lines = lines.withColumn("_folded", F.lower("description"))
     cols = []
-    for i, name in enumerate(sorted(names)):
+    for name in sorted(names):
         entries = rule_entries(RS.rules_for(docs, name))
-        cat = compile_matcher(F.col("description"), entries, F.lit(UNCATEGORIZED))
+        cat = compile_matcher("_folded", entries, sql_literal(UNCATEGORIZED), folded=True)
         cols.append(F.struct(F.lit(name).alias("rule_set"), (cat != UNCATEGORIZED).alias("hit")))
     stacked = lines.select("account_id", F.explode(F.array(*cols)).alias("r"))
     return (
@@ -143,7 +144,10 @@ def dashboard_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.when(F.col("category") == UNCATEGORIZED, 1)).alias("uncategorized"),
         F.min(F.when(amt < 0, amt)).alias("largest_expense"),
     )
-    series = RC.find_recurring(year_rows).groupBy("account_id").agg(F.count(F.lit(1)).alias("recurring_series"))
+    from saldo.plans.recurring import stored_intervals
+
+    found = RC.recurring_groups(stored_intervals(spark, year_rows))
+    series = found.groupBy("account_id").agg(F.count(F.lit(1)).alias("recurring_series"))
     return summary.join(series, "account_id", "left").select(
         "account_id",
         "income",

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from saldo.operators import recurring as RC
 from saldo.plans.common import LEDGER_SQL, ledger_plan, sql_desc_norm
+from saldo.session import cut_lineage
 
 SERIES_COLUMNS = [
     "desc_norm", "example_description", "category", "n_payments", "avg_amount", "std_amount",
@@ -14,24 +15,36 @@ SERIES_COLUMNS = [
 ]
 
 
+INTERVAL_INPUT = ["account_id", "file_name", "line_no", "date", "description", "amount", "category", "desc_norm", "ord"]
+
+
+def stored_intervals(spark: SparkSession, ledger: DataFrame, keys=("account_id",)) -> DataFrame:
+    """Payment gaps over expense lines stored once below the shared folder
+    (the gap computation reads them twice)."""
+    expenses = cut_lineage(RC.expense_lines(ledger).select(*INTERVAL_INPUT), spark, "expense_lines")
+    return RC.payment_gaps(expenses, keys)
+
+
+def _intervals(spark: SparkSession, data_dir: str, keys=("account_id",)) -> DataFrame:
+    return stored_intervals(spark, ledger_plan(spark, data_dir), keys)
+
+
 def payment_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return RC.payment_intervals(ledger_plan(spark, data_dir)).select(
+    return _intervals(spark, data_dir).select(
         "file_name", "line_no", "account_id", "desc_norm", "date", "gap_days"
     )
 
 
 def find_recurring(spark: SparkSession, data_dir: str) -> DataFrame:
-    return RC.find_recurring(ledger_plan(spark, data_dir))
+    return RC.recurring_groups(_intervals(spark, data_dir))
 
 
 def find_recurring_all_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return RC.recurring_groups(
-        RC.payment_intervals(ledger_plan(spark, data_dir), keys=()), keys=(), count_accounts=True
-    )
+    return RC.recurring_groups(_intervals(spark, data_dir, keys=()), keys=(), count_accounts=True)
 
 
 def recurring_details(spark: SparkSession, data_dir: str) -> DataFrame:
-    intervals = RC.payment_intervals(ledger_plan(spark, data_dir))
+    intervals = _intervals(spark, data_dir)
     series = RC.recurring_groups(intervals)
     return RC.recurring_details(intervals, series).select(
         "account_id", "desc_norm", "file_name", "line_no", "date", "description", "amount", "category"
@@ -39,13 +52,13 @@ def recurring_details(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_recurring(spark: SparkSession, data_dir: str) -> DataFrame:
-    return RC.top_recurring(RC.find_recurring(ledger_plan(spark, data_dir))).select(
+    return RC.top_recurring(RC.recurring_groups(_intervals(spark, data_dir))).select(
         "account_id", *SERIES_COLUMNS, F.col("rank").cast("int").alias("rank")
     )
 
 
 def recurring_commitment(spark: SparkSession, data_dir: str) -> DataFrame:
-    return RC.recurring_commitment(RC.find_recurring(ledger_plan(spark, data_dir)))
+    return RC.recurring_commitment(RC.recurring_groups(_intervals(spark, data_dir)))
 
 
 def top_expenses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,11 +76,13 @@ def top_expenses_all_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ledger_listing(spark: SparkSession, data_dir: str) -> DataFrame:
-    return RC.ledger_listing(ledger_plan(spark, data_dir))
+    # The listing reads its four columns twice (day offsets, rows); store them once.
+    rows = ledger_plan(spark, data_dir).select("account_id", "file_name", "line_no", "date")
+    return RC.ledger_listing(cut_lineage(rows, spark, "listing_rows"))
 
 
 def approx_distinct_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return RC.approx_distinct_descriptions(RC.payment_intervals(ledger_plan(spark, data_dir)))
+    return RC.approx_distinct_descriptions(_intervals(spark, data_dir))
 
 
 # DuckDB statements of the jobs above, over the raw tables (tests).

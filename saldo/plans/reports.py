@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from saldo.operators import reports as R
 from saldo.operators.ledger import LEDGER_COLUMNS
 from saldo.plans.common import LEDGER_SQL, ledger_plan, sql_strip
+from saldo.session import cut_lineage
 
 # Year the dashboard views below are fixed to.
 DASHBOARD_YEAR = 2024
@@ -29,16 +30,25 @@ def monthly_cashflow_by_currency(spark: SparkSession, data_dir: str) -> DataFram
     return R.monthly_cashflow_by_currency(ledger_plan(spark, data_dir))
 
 
+def _grid(spark: SparkSession, cells: DataFrame, row: str, col: str, value: str) -> DataFrame:
+    # The cells are read three times by the grid; store them once.
+    stored = cut_lineage(cells, spark, "grid_cells")
+    return R.zero_filled_grid(stored, ["account_id"], row, col, value)
+
+
 def monthly_category_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.monthly_category_breakdown(ledger_plan(spark, data_dir))
+    cells = R.monthly_category_cells(ledger_plan(spark, data_dir))
+    return _grid(spark, cells, "month", "category", "amount")
 
 
 def heatmap_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.heatmap_weekday(ledger_plan(spark, data_dir))
+    cells = R.heatmap_cells(ledger_plan(spark, data_dir), "weekday")
+    return _grid(spark, cells, "weekday", "month_str", "spend")
 
 
 def heatmap_day_of_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.heatmap_day_of_month(ledger_plan(spark, data_dir))
+    cells = R.heatmap_cells(ledger_plan(spark, data_dir), "dom")
+    return _grid(spark, cells, "dom", "month_str", "spend")
 
 
 def uncategorized_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
