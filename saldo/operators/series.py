@@ -51,31 +51,50 @@ def cumulative_net(flows: DataFrame, keys: Sequence[str] = ACCOUNT) -> DataFrame
     return flows.select(*k, "date", "net", F.sum("net").over(w).cast("decimal(28,2)").alias("cum_net"))
 
 
+def daily_summary(ledger: DataFrame, keys: Sequence[str] = ACCOUNT) -> DataFrame:
+    """Flows and closing balance of every observed day from one aggregate.
+
+    ``balance`` is NULL on days without a known balance (``max_by`` ignores
+    rows whose ordering value is NULL).
+    """
+    k = as_list(keys)
+    known = F.when(F.col("balance").isNotNull(), account_order())
+    return (
+        ledger.where(F.col("date").isNotNull())
+        .groupBy(*k, "date")
+        .agg(
+            money_sum(F.col("amount")).alias("net"),
+            cond_sum(F.col("type") == "income", F.col("amount")).alias("income"),
+            cond_sum(F.col("type") == "expense", F.col("amount")).alias("expense"),
+            F.max_by(F.col("balance"), known).alias("balance"),
+        )
+        .withColumn("expense_abs", (-F.col("expense")).cast("decimal(28,2)"))
+    )
+
+
 def metric_series(ledger: DataFrame, keys: Sequence[str] = ACCOUNT) -> DataFrame:
     """All five daily metrics in one long table ``(keys, metric, is_level, date, value)``.
 
     Levels: balance and cumulative net.  Flows: net, income and absolute expense.
+    One aggregate over the ledger, one window over its per-day rows, then
+    ``unpivot``; days without a known balance have no balance row.
     """
     k = as_list(keys)
-    flows = daily_flows(ledger, k)
-    with_cum = flows.withColumn(
+    daily = daily_summary(ledger, k).withColumn(
         "cum_net",
         F.sum("net")
         .over(Window.partitionBy(*k).orderBy("date").rowsBetween(Window.unboundedPreceding, 0))
         .cast("decimal(28,2)"),
     )
-    long_flows = with_cum.unpivot(
-        [*k, "date"], ["cum_net", *FLOW_METRICS], "metric", "value"
-    ).withColumn("is_level", F.col("metric") == "cum_net")
-    bal = daily_balance(ledger, k).select(
+    daily = daily.withColumn("balance", F.col("balance").cast("decimal(28,2)"))
+    long = daily.unpivot([*k, "date"], ["balance", "cum_net", *FLOW_METRICS], "metric", "value")
+    return long.where(F.col("value").isNotNull()).select(
         *k,
-        F.lit("balance").alias("metric"),
-        F.lit(True).alias("is_level"),
+        "metric",
+        F.col("metric").isin(*LEVEL_METRICS).alias("is_level"),
         "date",
-        F.col("balance").cast("decimal(28,2)").alias("value"),
+        F.col("value").cast("decimal(28,2)").alias("value"),
     )
-    cols = [*k, "metric", "is_level", "date", F.col("value").cast("decimal(28,2)").alias("value")]
-    return long_flows.select(*cols).unionByName(bal.select(*cols))
 
 
 def filter_date_range(series: DataFrame, start=None, end=None) -> DataFrame:
@@ -139,11 +158,13 @@ def flow_histogram(series: DataFrame, keys: Sequence[str] = ACCOUNT, bins: int =
     the maximum goes to the last bin and a constant series to bin 1.
     """
     k = as_list(keys)
-    flows = series.where(~F.col("is_level"))
-    rng = flows.groupBy(*k, "metric").agg(F.min("value").alias("lo"), F.max("value").alias("hi"))
-    v, lo, hi = F.col("value"), F.col("lo"), F.col("hi")
+    w = Window.partitionBy(*k, "metric")
+    flows = series.where(~F.col("is_level")).withColumns(
+        {"lo": F.min("value").over(w), "hi": F.max("value").over(w)}
+    )
+    lo, hi = F.col("lo"), F.col("hi")
     idx = F.expr(f"cast(({bins} * (value - lo)) div (hi - lo) as int)")
-    binned = flows.join(rng, [*k, "metric"]).withColumn(
+    binned = flows.withColumn(
         "bin",
         F.when(hi == lo, F.lit(1)).otherwise(F.least(F.lit(bins), idx + 1)),
     )

@@ -21,11 +21,12 @@ DASHBOARD_YEAR = 2024
 
 
 def write_ledger(ledger: DataFrame, path: str) -> None:
-    """Store a ledger as Parquet partitioned by year, rows clustered by account and date
-    so that year filters prune files and account/date predicates skip row groups."""
+    """Store a ledger as Parquet partitioned by year, rows sorted by account and
+    date within each task's files, so that year filters prune files and account
+    or date predicates skip row groups.  No extra shuffle: every task writes its
+    own rows (a repartition by year would funnel each year through one task)."""
     (
-        ledger.repartition("year")
-        .sortWithinPartitions("account_id", "date")
+        ledger.sortWithinPartitions("year", "account_id", "date")
         .write.mode("error")
         .partitionBy("year")
         .parquet(path)

@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same, duck, duck_rows, spark_rows
-from saldo.plans import ledger_jobs, maintenance, recurring, reports, series
+from saldo.plans import forecast, ledger_jobs, maintenance, recurring, reports, series
 
 CASES = [
     ("build_ledger", ledger_jobs.build_ledger, ledger_jobs.BUILD_LEDGER_SQL),
@@ -37,6 +37,14 @@ CASES = [
     ("daily_flows", series.daily_flows, series.DAILY_FLOWS_SQL),
     ("daily_balance", series.daily_balance, series.DAILY_BALANCE_SQL),
     ("cumulative_net", series.cumulative_net, series.CUMULATIVE_NET_SQL),
+    ("metric_series", series.metric_series, series.METRIC_SERIES_SQL + "\nSELECT * FROM series"),
+    ("filter_date_range", series.filter_date_range, series.FILTER_DATE_RANGE_SQL),
+    ("level_stats", series.level_stats, series.LEVEL_STATS_SQL),
+    ("flow_stats", series.flow_stats, series.FLOW_STATS_SQL),
+    ("flow_histogram", series.flow_histogram, series.FLOW_HISTOGRAM_SQL),
+    ("trend_slope", series.trend_slope, series.TREND_SLOPE_SQL),
+    ("forecast_seasonal", forecast.forecast_seasonal, forecast.FORECAST_SEASONAL_SQL),
+    ("history_with_forecast", forecast.history_with_forecast, forecast.HISTORY_WITH_FORECAST_SQL),
     ("payment_intervals", recurring.payment_intervals, recurring.PAYMENT_INTERVALS_SQL),
     ("find_recurring", recurring.find_recurring, recurring.FIND_RECURRING_SQL),
     ("recurring_details", recurring.recurring_details, recurring.RECURRING_DETAILS_SQL),
