@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from saldo.functions.calendar import calendar_columns as _calendar, month_start, month_text
@@ -200,3 +200,51 @@ def calendar_columns(ledger: DataFrame) -> DataFrame:
     """Calendar attributes of every ledger line (all NULL for undated lines)."""
     cols = _calendar(F.col("date"))
     return ledger.select("file_name", "line_no", "date", *[c.alias(n) for n, c in cols.items()])
+
+
+def account_overview(accounts: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Every account of the account list with its activity in the ledger.
+
+    lines, first and last transaction date, net of all amounts, and
+    ``lines_after_close``: dated lines after the account's closing date, a
+    sign of money moving on an account marked closed.  Accounts without lines
+    show 0 lines.  The account list grows with the data, so the join is left
+    to the planner (AQE broadcasts it only when it is small).
+    """
+    activity = ledger.join(accounts.select("account_id", "closed_on"), "account_id", "left").groupBy("account_id").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.min("date").alias("first_date"),
+        F.max("date").alias("last_date"),
+        money_sum(F.col("amount")).alias("net"),
+        F.count(F.when(F.col("date") > F.col("closed_on"), 1)).alias("lines_after_close"),
+    )
+    return accounts.join(activity, "account_id", "left").select(
+        "account_id",
+        "bank",
+        "kind",
+        "currency",
+        strip_space(F.col("nickname")).alias("nickname"),
+        "opened_on",
+        "closed_on",
+        F.coalesce("lines", F.lit(0)).cast("bigint").alias("lines"),
+        "first_date",
+        "last_date",
+        F.coalesce("net", F.lit(0)).cast("decimal(28,2)").alias("net"),
+        F.coalesce("lines_after_close", F.lit(0)).cast("bigint").alias("lines_after_close"),
+    )
+
+
+def category_trend(breakdown: DataFrame, keys: Sequence[str] = ACCOUNT) -> DataFrame:
+    """Month-over-month spending change per category.
+
+    Input: the zero-filled month-by-category grid (negative amounts).  spend is
+    the positive amount, prev_spend that of the previous month of the grid
+    (NULL for the first), change = spend - prev_spend.  The window runs over
+    one row per month of a category, bounded by the calendar.
+    """
+    k = as_list(keys)
+    w = Window.partitionBy(*k, "category").orderBy("month")
+    spend = (-F.col("amount")).cast("decimal(28,2)")
+    return breakdown.select(*k, "category", "month", spend.alias("spend")).withColumn(
+        "prev_spend", F.lag("spend").over(w)
+    ).withColumn("change", (F.col("spend") - F.col("prev_spend")).cast("decimal(28,2)"))

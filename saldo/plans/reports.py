@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from saldo.operators import reports as R
 from saldo.operators.ledger import LEDGER_COLUMNS
 from saldo.plans.common import LEDGER_SQL, ledger_plan, sql_strip
-from saldo.session import cut_lineage
+from saldo.session import cut_lineage, read_table
 
 # Year the dashboard views below are fixed to.
 DASHBOARD_YEAR = 2024
@@ -51,6 +51,16 @@ def heatmap_day_of_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return _grid(spark, cells, "dom", "month_str", "spend")
 
 
+def account_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each listed account with its ledger activity and lines dated after closing."""
+    return R.account_overview(read_table(spark, data_dir, "accounts"), ledger_plan(spark, data_dir))
+
+
+def category_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month-over-month change of spending per account and category."""
+    return R.category_trend(monthly_category_breakdown(spark, data_dir))
+
+
 def uncategorized_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.uncategorized_worklist(ledger_plan(spark, data_dir))
 
@@ -181,3 +191,22 @@ WHERE year = 2024 AND strftime(month, '%Y-%m') = '2024-03'"""
 CALENDAR_COLUMNS_SQL = LEDGER_SQL + """
 SELECT file_name, line_no, date, year, month, CAST(isodow(date) - 1 AS INTEGER) AS weekday,
        CAST(day(date) AS INTEGER) AS dom, strftime(date, '%Y-%m') AS month_str FROM ledger"""
+
+ACCOUNT_OVERVIEW_SQL = LEDGER_SQL + f""",
+act AS (SELECT l.account_id, count(*) AS lines, min(l.date) AS first_date, max(l.date) AS last_date,
+               CAST(coalesce(sum(l.amount), 0) AS DECIMAL(28,2)) AS net,
+               count(*) FILTER (WHERE l.date > a.closed_on) AS lines_after_close
+        FROM ledger l LEFT JOIN accounts a USING (account_id) GROUP BY l.account_id)
+SELECT a.account_id, a.bank, a.kind, a.currency, {sql_strip('a.nickname')} AS nickname, a.opened_on, a.closed_on,
+       coalesce(x.lines, 0) AS lines, x.first_date, x.last_date, CAST(coalesce(x.net, 0) AS DECIMAL(28,2)) AS net,
+       coalesce(x.lines_after_close, 0) AS lines_after_close
+FROM accounts a LEFT JOIN act x USING (account_id)"""
+
+CATEGORY_TREND_SQL = MONTHLY_CATEGORY_BREAKDOWN_SQL.replace(
+    "\nSELECT m.account_id, m.month, c.category,", ",\ngrid AS (SELECT m.account_id, m.month, c.category,", 1
+) + """),
+s AS (SELECT account_id, category, month, CAST(-amount AS DECIMAL(28,2)) AS spend FROM grid)
+SELECT account_id, category, month, spend,
+       lag(spend) OVER (PARTITION BY account_id, category ORDER BY month) AS prev_spend,
+       CAST(spend - lag(spend) OVER (PARTITION BY account_id, category ORDER BY month) AS DECIMAL(28,2)) AS change
+FROM s"""

@@ -34,6 +34,8 @@ CASES = [
     ("split_labelled", reports.split_labelled, reports.SPLIT_LABELLED_SQL),
     ("filter_period", reports.filter_period, reports.FILTER_PERIOD_SQL),
     ("calendar_columns", reports.calendar_columns, reports.CALENDAR_COLUMNS_SQL),
+    ("account_overview", reports.account_overview, reports.ACCOUNT_OVERVIEW_SQL),
+    ("category_trend", reports.category_trend, reports.CATEGORY_TREND_SQL),
     ("daily_flows", series.daily_flows, series.DAILY_FLOWS_SQL),
     ("daily_balance", series.daily_balance, series.DAILY_BALANCE_SQL),
     ("cumulative_net", series.cumulative_net, series.CUMULATIVE_NET_SQL),
