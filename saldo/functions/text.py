@@ -102,8 +102,3 @@ def normalize_description(description: Column) -> Column:
     s = F.lower(F.coalesce(description, F.lit("")))
     s = F.regexp_replace(s, DIGIT, "")
     return collapse_space(s)
-
-
-def fold_case(c: Column) -> Column:
-    """Lower-case by Unicode rules; the form both sides of a keyword match use."""
-    return F.lower(c)

@@ -5,7 +5,6 @@ from __future__ import annotations
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from builders import lines, overrides, rule_docs
 from saldo.operators.categories import apply_overrides, categorize
