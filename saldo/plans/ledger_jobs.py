@@ -205,3 +205,26 @@ hits AS (
 SELECT h.rule_set, t.account_id, count(*) AS lines, count(*) FILTER (WHERE h.hit) AS categorised,
        count(*) FILTER (WHERE h.hit) / count(*) AS share
 FROM hits h JOIN typed t USING (file_name, line_no) GROUP BY ALL"""
+
+DASHBOARD_SUMMARY_SQL = C.LEDGER_SQL + f""",
+y AS (SELECT * FROM ledger WHERE year = 2024),
+e AS (SELECT *, {C.sql_desc_norm('description')} AS desc_norm FROM y WHERE amount < 0),
+dated AS (
+  SELECT file_name, line_no,
+         date - lag(date) OVER (PARTITION BY account_id, desc_norm ORDER BY date, file_name, ord_pos) AS gap
+  FROM e WHERE date IS NOT NULL
+),
+intervals AS (SELECT e.*, CAST(d.gap AS INTEGER) AS gap_days FROM e LEFT JOIN dated d USING (file_name, line_no)),
+series AS (
+  SELECT account_id, desc_norm FROM intervals GROUP BY ALL
+  HAVING count(*) >= 3 AND count(gap_days) >= 1 AND avg(gap_days) BETWEEN 26 AND 34
+),
+rec AS (SELECT account_id, count(*) AS n FROM series GROUP BY account_id)
+SELECT y.account_id,
+       CAST(coalesce(sum(amount) FILTER (WHERE type = 'income'), 0) AS DECIMAL(28,2)) AS income,
+       CAST(coalesce(sum(amount) FILTER (WHERE type = 'expense'), 0) AS DECIMAL(28,2)) AS expense,
+       CAST(coalesce(sum(amount), 0) AS DECIMAL(28,2)) AS net,
+       count(*) AS lines, count(*) FILTER (WHERE category = 'Uncategorized') AS uncategorized,
+       min(amount) FILTER (WHERE amount < 0) AS largest_expense,
+       coalesce(any_value(rec.n), 0) AS recurring_series
+FROM y LEFT JOIN rec USING (account_id) GROUP BY y.account_id"""

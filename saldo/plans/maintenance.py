@@ -173,3 +173,46 @@ SELECT file_name, any_value(account_id) AS account_id, count(*) AS lines,
        count(*) FILTER (WHERE bad_balance) AS bad_balance,
        count(*) FILTER (WHERE bad_date OR bad_amount) AS quarantined
 FROM c GROUP BY file_name"""
+
+_MERGED_OVERRIDES_SQL = """
+WITH base AS (
+  SELECT line_no AS priority, substring, category FROM manual_overrides
+  WHERE substring IS NOT NULL AND category IS NOT NULL
+),
+last_edit AS (
+  SELECT substring, category, min(struct_pack(edited_at, edit_id)) OVER (PARTITION BY substring) AS first_edit
+  FROM override_edits
+  QUALIFY row_number() OVER (PARTITION BY substring ORDER BY edited_at DESC, edit_id DESC) = 1
+),
+updated AS (
+  SELECT b.priority, b.substring, coalesce(l.category, b.category) AS category
+  FROM base b LEFT JOIN last_edit l USING (substring)
+),
+added AS (
+  SELECT (SELECT coalesce(max(priority), 0) FROM base) + row_number() OVER (ORDER BY l.first_edit) AS priority,
+         l.substring, l.category
+  FROM last_edit l WHERE l.substring NOT IN (SELECT substring FROM base)
+),
+merged AS (SELECT * FROM updated UNION ALL SELECT * FROM added)"""
+
+UPSERT_OVERRIDES_SQL = _MERGED_OVERRIDES_SQL + "\nSELECT priority, substring, category FROM merged"
+
+RELABEL_AFTER_EDITS_SQL = C.LEDGER_SQL + ",\n" + _MERGED_OVERRIDES_SQL.replace("WITH base AS", "base AS", 1) + f""",
+usable AS (SELECT priority, {C.sql_strip('substring')} AS substring, {C.sql_strip('category')} AS category FROM merged),
+new_hits AS (
+  SELECT l.file_name, l.line_no, max_by(u.category, u.priority) AS category
+  FROM ledger l JOIN usable u
+    ON u.substring <> '' AND u.category <> '' AND contains(lower(l.description), lower(u.substring))
+  GROUP BY l.file_name, l.line_no
+)
+SELECT l.file_name, l.line_no, l.account_id, l.description, l.category AS old_category,
+       coalesce(n.category, l.category_rules) AS new_category
+FROM ledger l LEFT JOIN new_hits n USING (file_name, line_no)
+WHERE l.category IS DISTINCT FROM coalesce(n.category, l.category_rules)"""
+
+EXPORT_LEDGER_CSV_SQL = C.LEDGER_SQL + """
+SELECT CAST(account_id AS VARCHAR) AS account_id, file_name, CAST(line_no AS VARCHAR) AS line_no,
+       strftime(date, '%Y-%m-%d') AS date, strftime(posting_date, '%Y-%m-%d') AS posting_date,
+       description, merchant, CAST(amount AS VARCHAR) AS amount, CAST(balance AS VARCHAR) AS balance,
+       currency, type, CAST(year AS VARCHAR) AS year, strftime(month, '%Y-%m') AS month, category
+FROM ledger WHERE year = 2024"""

@@ -147,3 +147,33 @@ SELECT file_name, line_no, account_id, date,
        row_number() OVER (PARTITION BY account_id ORDER BY ord_date, file_name, ord_pos) AS asc_pos,
        row_number() OVER (PARTITION BY account_id ORDER BY date IS NULL, date DESC, file_name DESC, ord_pos DESC) AS desc_pos
 FROM ledger"""
+
+TOP_RECURRING_SQL = _SERIES_SQL + """
+SELECT *, CAST(row_number() OVER (PARTITION BY account_id ORDER BY n_payments DESC, last_date DESC, desc_norm) AS INTEGER) AS rank
+FROM series QUALIFY rank <= 20"""
+
+FIND_RECURRING_ALL_ACCOUNTS_SQL = LEDGER_SQL + f""",
+e AS (SELECT *, {sql_desc_norm('description')} AS desc_norm FROM ledger WHERE amount < 0),
+dated AS (
+  SELECT file_name, line_no,
+         date - lag(date) OVER (PARTITION BY desc_norm ORDER BY date, file_name, ord_pos) AS gap
+  FROM e WHERE date IS NOT NULL
+),
+intervals AS (SELECT e.*, CAST(d.gap AS INTEGER) AS gap_days FROM e LEFT JOIN dated d USING (file_name, line_no)),
+cat_counts AS (SELECT desc_norm, category, count(*) AS n FROM intervals GROUP BY ALL),
+cat_mode AS (SELECT desc_norm, category FROM cat_counts
+             QUALIFY row_number() OVER (PARTITION BY desc_norm ORDER BY n DESC, category) = 1),
+first_rows AS (SELECT desc_norm, description AS example_description FROM intervals
+               QUALIFY row_number() OVER (PARTITION BY desc_norm ORDER BY ord_date, file_name, ord_pos) = 1),
+stats AS (
+  SELECT desc_norm, count(*) AS n_payments,
+         CAST(avg(amount) AS DOUBLE) AS avg_amount, stddev_pop(CAST(amount AS DOUBLE)) AS std_amount,
+         avg(gap_days) AS mean_interval_days, stddev_pop(CAST(gap_days AS DOUBLE)) AS std_interval_days,
+         count(gap_days) AS n_gaps, min(date) AS first_date, max(date) AS last_date,
+         count(DISTINCT account_id) AS accounts
+  FROM intervals GROUP BY ALL
+)
+SELECT s.desc_norm, f.example_description, c.category, s.n_payments, s.avg_amount, s.std_amount,
+       s.mean_interval_days, s.std_interval_days, s.first_date, s.last_date, s.accounts
+FROM stats s JOIN cat_mode c USING (desc_norm) JOIN first_rows f USING (desc_norm)
+WHERE s.n_payments >= 3 AND s.n_gaps >= 1 AND s.mean_interval_days BETWEEN 26 AND 34"""

@@ -52,6 +52,12 @@ CASES = [
     ("recurring_details", recurring.recurring_details, recurring.RECURRING_DETAILS_SQL),
     ("recurring_commitment", recurring.recurring_commitment, recurring.RECURRING_COMMITMENT_SQL),
     ("top_expenses", recurring.top_expenses, recurring.TOP_EXPENSES_SQL),
+    ("top_recurring", recurring.top_recurring, recurring.TOP_RECURRING_SQL),
+    ("find_recurring_all_accounts", recurring.find_recurring_all_accounts, recurring.FIND_RECURRING_ALL_ACCOUNTS_SQL),
+    ("dashboard_summary", ledger_jobs.dashboard_summary, ledger_jobs.DASHBOARD_SUMMARY_SQL),
+    ("upsert_overrides", maintenance.upsert_overrides, maintenance.UPSERT_OVERRIDES_SQL),
+    ("relabel_after_edits", maintenance.relabel_after_edits, maintenance.RELABEL_AFTER_EDITS_SQL),
+    ("export_ledger_csv", maintenance.export_ledger_csv, maintenance.EXPORT_LEDGER_CSV_SQL),
     ("top_expenses_all_accounts", recurring.top_expenses_all_accounts, recurring.TOP_EXPENSES_ALL_ACCOUNTS_SQL),
     ("ledger_listing", recurring.ledger_listing, recurring.LEDGER_LISTING_SQL),
     ("dedupe_statement_lines", maintenance.dedupe_statement_lines, maintenance.DEDUPE_STATEMENT_LINES_SQL),
