@@ -23,3 +23,22 @@ def cond_sum(cond: Column, value: Column) -> Column:
 
 def as_list(keys: Sequence[str] | str) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
+
+
+def drop_empty_columns(df, placeholder_prefixes: Sequence[str] = ("_c", "Unnamed")):
+    """Drop columns with no non-NULL value, and unnamed placeholder columns.
+
+    One aggregate pass counts the non-NULL values of every column (partially
+    aggregated, a single row reaches the driver); then a projection keeps the
+    rest.  Placeholder columns are those a CSV reader names for blank headers
+    (``_c3`` in Spark).
+    """
+    from pyspark.sql import functions as F
+
+    counts = df.agg(*[F.count(F.col(f"`{c}`")).alias(f"n{i}") for i, c in enumerate(df.columns)]).first()
+    keep = [
+        c
+        for i, c in enumerate(df.columns)
+        if counts[i] > 0 and not any(c.startswith(p) for p in placeholder_prefixes)
+    ]
+    return df.select(*[F.col(f"`{c}`") for c in keep])

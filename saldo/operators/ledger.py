@@ -88,6 +88,12 @@ def typed_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def clean_transactions(lines: DataFrame) -> DataFrame:
+    """Typed ledger columns for every statement line, repeats and rows with
+    unparseable dates or amounts included (see :func:`typed_lines`)."""
+    return typed_lines(lines)
+
+
 def build_ledger(
     lines: DataFrame,
     rules: DataFrame,

@@ -93,3 +93,12 @@ def test_merchant_and_grouping_key(spark):
         assert row.m == merchant, desc
         assert row.m2 == merchant, desc
         assert row.k == key, desc
+
+
+def test_drop_empty_columns(spark):
+    from saldo.operators.frames import drop_empty_columns
+
+    df = spark.createDataFrame(
+        [("a", None, None, "x"), ("b", None, "", None)], "keep string, empty string, blankish string, _c3 string"
+    )
+    assert drop_empty_columns(df).columns == ["keep", "blankish"]
