@@ -35,10 +35,12 @@ _WS = r"[\s\x{0b}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x
 
 
 def sql_strip(x: str) -> str:
+    """DuckDB text: edge white space removed."""
     return f"regexp_replace({x}, '^{_WS}+|{_WS}+$', '', 'g')"
 
 
 def sql_date(x: str) -> str:
+    """DuckDB text: a raw date in the bank layouts, else NULL."""
     t = sql_strip(x)
     return (
         f"(CASE WHEN regexp_full_match({t}, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}') THEN try_strptime({t}, '%Y-%m-%d')::DATE "
@@ -49,6 +51,7 @@ def sql_date(x: str) -> str:
 
 
 def sql_amount(x: str) -> str:
+    """DuckDB text: a raw Polish amount as decimal(18,2), else NULL."""
     s = f"regexp_replace(replace({x}, ',', '.'), '[^0-9.\\-]', '', 'g')"
     return (
         f"(CASE WHEN regexp_full_match({s}, '-?([0-9]+\\.?[0-9]*|\\.[0-9]+)') "
@@ -57,6 +60,7 @@ def sql_amount(x: str) -> str:
 
 
 def sql_merchant(x: str) -> str:
+    """DuckDB text: the merchant name of a description."""
     s = f"trim(regexp_replace(coalesce({x}, ''), '{_WS}+', ' ', 'g'))"
     nonum = f"regexp_replace({s}, '\\p{{Nd}}{{3,}}', '', 'g')"
     toks = f"list_filter(regexp_split_to_array({nonum}, '[ /,*;:\\-]+'), lambda x: x <> '')"
@@ -68,11 +72,13 @@ def sql_merchant(x: str) -> str:
 
 
 def sql_desc_norm(x: str) -> str:
+    """DuckDB text: the recurring-payment key of a description."""
     s = f"regexp_replace(lower(coalesce({x}, '')), '\\p{{Nd}}', '', 'g')"
     return f"trim(regexp_replace({s}, '{_WS}+', ' ', 'g'))"
 
 
 def sql_position(file_name: str, line_no: str) -> str:
+    """DuckDB text: a line's position in its file in account order."""
     return f"(CASE WHEN starts_with({file_name}, 'rvb/') THEN -{line_no} ELSE {line_no} END)"
 
 

@@ -21,15 +21,18 @@ def stored_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_seasonal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Net cash flow of the six months after each account's last observed month, from same-calendar-month means."""
     return FC.forecast_seasonal(stored_monthly(spark, data_dir))
 
 
 def history_with_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observed monthly cash flow (kind history) followed by its seasonal forecast (kind forecast)."""
     monthly = stored_monthly(spark, data_dir)
     return FC.history_with_forecast(monthly, FC.forecast_seasonal(monthly))
 
 
 def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast from the months up to the cut-off, compared with the months actually observed."""
     return FC.forecast_backtest(stored_monthly(spark, data_dir), BACKTEST_CUTOFF)
 
 

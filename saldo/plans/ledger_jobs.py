@@ -34,6 +34,7 @@ def write_ledger(ledger: DataFrame, path: str) -> None:
 
 
 def read_ledger(spark: SparkSession, path: str) -> DataFrame:
+    """Read a stored ledger back in the ledger's column order."""
     return spark.read.parquet(path).select(*LEDGER_COLUMNS)
 
 

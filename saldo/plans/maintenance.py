@@ -63,6 +63,7 @@ def write_ledger_csv(ledger: DataFrame, path: str) -> None:
 
 
 def read_ledger_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read ledger CSV files back as text columns (empty field NULL, quoted empty string kept)."""
     schema = ", ".join(f"`{c}` string" for c in LEDGER_COLUMNS)
     return spark.read.options(**CSV_OPTIONS).option("multiLine", "true").schema(schema).csv(path)
 

@@ -30,20 +30,24 @@ def _intervals(spark: SparkSession, data_dir: str, keys=("account_id",)) -> Data
 
 
 def payment_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days since the previous payment with the same description key, for every spending line."""
     return _intervals(spark, data_dir).select(
         "file_name", "line_no", "account_id", "desc_norm", "date", "gap_days"
     )
 
 
 def find_recurring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recurring payments per account: descriptions paid at least three times about monthly."""
     return RC.recurring_groups(_intervals(spark, data_dir))
 
 
 def find_recurring_all_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recurring-payment detection over all accounts pooled, grouped by description key alone."""
     return RC.recurring_groups(_intervals(spark, data_dir, keys=()), keys=(), count_accounts=True)
 
 
 def recurring_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The individual payments behind each detected recurring series."""
     intervals = _intervals(spark, data_dir)
     series = RC.recurring_groups(intervals)
     return RC.recurring_details(intervals, series).select(
@@ -52,16 +56,19 @@ def recurring_details(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_recurring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty most frequent, most recent recurring series of each account, ranked."""
     return RC.top_recurring(RC.recurring_groups(_intervals(spark, data_dir))).select(
         "account_id", *SERIES_COLUMNS, F.col("rank").cast("int").alias("rank")
     )
 
 
 def recurring_commitment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per account: number of recurring series and their combined typical amount."""
     return RC.recurring_commitment(RC.recurring_groups(_intervals(spark, data_dir)))
 
 
 def top_expenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten largest single expenses of each account, ranked."""
     return RC.top_expenses(ledger_plan(spark, data_dir), 10).select(
         "account_id", F.col("rank").cast("int").alias("rank"), "file_name", "line_no", "date",
         "description", "amount", "category",
@@ -69,6 +76,7 @@ def top_expenses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_expenses_all_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten largest single expenses over all accounts, ranked."""
     return RC.top_expenses(ledger_plan(spark, data_dir), 10, keys=()).select(
         F.col("rank").cast("int").alias("rank"), "account_id", "file_name", "line_no", "date",
         "description", "amount", "category",
@@ -77,11 +85,13 @@ def top_expenses_all_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ledger_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     # The listing reads its four columns twice (day offsets, rows); store them once.
+    """Ascending and descending date positions of every ledger line within its account."""
     rows = ledger_plan(spark, data_dir).select("account_id", "file_name", "line_no", "date")
     return RC.ledger_listing(cut_lineage(rows, spark, "listing_rows"))
 
 
 def approx_distinct_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate number of distinct spending description keys per account and month."""
     return RC.approx_distinct_descriptions(_intervals(spark, data_dir))
 
 

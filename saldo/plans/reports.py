@@ -15,18 +15,22 @@ DASHBOARD_MONTH = "2024-03"
 
 
 def totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total income, expense and net per account over the whole ledger."""
     return R.totals(ledger_plan(spark, data_dir))
 
 
 def monthly_income_expense(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly income and expense per account, split by the ledger's income/expense type."""
     return R.monthly_income_expense(ledger_plan(spark, data_dir))
 
 
 def monthly_cashflow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly income, expense and net per account from dates and amount signs (observed months)."""
     return R.monthly_cashflow(ledger_plan(spark, data_dir))
 
 
 def monthly_cashflow_by_currency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly cash flow per account and currency; amounts are never converted."""
     return R.monthly_cashflow_by_currency(ledger_plan(spark, data_dir))
 
 
@@ -37,16 +41,19 @@ def _grid(spark: SparkSession, cells: DataFrame, row: str, col: str, value: str)
 
 
 def monthly_category_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spending per month and category per account as a zero-filled long grid."""
     cells = R.monthly_category_cells(ledger_plan(spark, data_dir))
     return _grid(spark, cells, "month", "category", "amount")
 
 
 def heatmap_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spending by weekday and month per account, zero-filled, for a calendar heat map."""
     cells = R.heatmap_cells(ledger_plan(spark, data_dir), "weekday")
     return _grid(spark, cells, "weekday", "month_str", "spend")
 
 
 def heatmap_day_of_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spending by day of month and month per account, zero-filled, for a calendar heat map."""
     cells = R.heatmap_cells(ledger_plan(spark, data_dir), "dom")
     return _grid(spark, cells, "dom", "month_str", "spend")
 
@@ -62,26 +69,32 @@ def category_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def uncategorized_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Uncategorised descriptions per account with their count and total, most frequent first."""
     return R.uncategorized_worklist(ledger_plan(spark, data_dir))
 
 
 def merchant_category_mode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Most common category of each merchant among labelled lines, per account."""
     return R.merchant_category_mode(ledger_plan(spark, data_dir))
 
 
 def description_merchant_mode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Most common merchant of each description, per account."""
     return R.description_merchant_mode(ledger_plan(spark, data_dir))
 
 
 def category_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Categories in use per account: the allowed targets of suggestions."""
     return R.category_list(ledger_plan(spark, data_dir))
 
 
 def expenses_only(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spending lines of the ledger with the positive spend amount."""
     return R.expenses_only(ledger_plan(spark, data_dir))
 
 
 def split_labelled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each ledger line carries a usable category label."""
     return R.split_labelled(ledger_plan(spark, data_dir)).select(
         "file_name", "line_no", "account_id", "category", "labelled"
     )
@@ -95,6 +108,7 @@ def filter_period(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def calendar_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Year, month, weekday, day of month and month label of every ledger line."""
     return R.calendar_columns(ledger_plan(spark, data_dir))
 
 

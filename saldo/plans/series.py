@@ -14,54 +14,67 @@ RANGE_END = "2024-06-30"
 
 
 def daily_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily net, income and expense per account over observed days."""
     return S.daily_flows(ledger_plan(spark, data_dir))
 
 
 def daily_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Closing balance of each account on each day with a known balance."""
     return S.daily_balance(ledger_plan(spark, data_dir))
 
 
 def cumulative_net(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running total of daily net per account, from zero."""
     return S.cumulative_net(S.daily_flows(ledger_plan(spark, data_dir)))
 
 
 def metric_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All five daily metrics per account in one long table (levels and flows)."""
     return S.metric_series(ledger_plan(spark, data_dir))
 
 
 def ranged_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily metrics cut to the series date range (running totals keep earlier history)."""
     return S.filter_date_range(S.metric_series(ledger_plan(spark, data_dir)), RANGE_START, RANGE_END)
 
 
 def filter_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily metrics cut to the series date range (running totals keep earlier history)."""
     return ranged_series(spark, data_dir)
 
 
 def level_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Start, end, change, minimum and maximum of each level series in the date range."""
     return S.level_stats(ranged_series(spark, data_dir))
 
 
 def flow_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total, observed days, mean per observed day, minimum and maximum of each flow series."""
     return S.flow_stats(ranged_series(spark, data_dir))
 
 
 def flow_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days per equal-width value bin (30 bins) of each flow series in the date range."""
     return S.flow_histogram(ranged_series(spark, data_dir))
 
 
 def approx_daily_spend_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of daily spending per account."""
     return S.approx_daily_spend_quantiles(S.daily_flows(ledger_plan(spark, data_dir)))
 
 
 def trend_slope(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Least-squares slope (units per day) of each daily metric in the date range."""
     return TR.trend_slope(ranged_series(spark, data_dir))
 
 
 def poly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Least-squares polynomial (degree 2) of each daily metric in the date range."""
     return TR.poly_trend(ranged_series(spark, data_dir))
 
 
 def trend_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each fitted trend sampled at 200 evenly spaced instants for plotting."""
     return TR.trend_curve(TR.poly_fits(ranged_series(spark, data_dir)))
 
 
