@@ -124,6 +124,8 @@ def rule_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     cols = []
     for name in sorted(names):
         entries = rule_entries(RS.rules_for(docs, name))
+        if entries is None:
+            raise ValueError(f"rule set {name} is too large to compare in one projection")
         cat = compile_matcher("_folded", entries, sql_literal(UNCATEGORIZED), folded=True)
         cols.append(F.struct(F.lit(name).alias("rule_set"), (cat != UNCATEGORIZED).alias("hit")))
     stacked = lines.select("account_id", F.explode(F.array(*cols)).alias("r"))

@@ -37,12 +37,12 @@ CASES = [
 ]
 
 
-@pytest.mark.parametrize("force", ["chain", "automaton"])
+@pytest.mark.parametrize("force", ["chain", "automaton", "join"])
 def test_rules_last_match_wins(spark, force):
     docs = rule_docs(spark, {"standard": RULES})
     df = spark.createDataFrame([(d,) for d, _ in CASES], "description string")
-    got = categorize(df, rules_for(docs, "standard"), force=force).collect()
-    assert [r.category_rules for r in got] == [c for _, c in CASES]
+    got = {r.description: r.category_rules for r in categorize(df, rules_for(docs, "standard"), force=force).collect()}
+    assert [got[d] for d, _ in CASES] == [c for _, c in CASES]
 
 
 def test_rules_table_positions(spark):
@@ -57,7 +57,8 @@ def test_rules_table_positions(spark):
     assert sorted({r.priority for r in rows}) == [1, 2, 3, 4, 5]
 
 
-def test_overrides(spark):
+@pytest.mark.parametrize("force", [None, "join"])
+def test_overrides(spark, force):
     ov = overrides(
         spark,
         [
@@ -77,8 +78,9 @@ def test_overrides(spark):
          ("PARENT CLUB", "Rent"), ("kino", "Uncategorized")],
         "description string, category_rules string",
     )
-    got = [r.category for r in apply_overrides(df, overrides_table(ov)).collect()]
-    assert got == ["Trips", "Food", "Software", "Family", "Uncategorized"]
+    got = {r.description: r.category for r in apply_overrides(df, overrides_table(ov), force=force).collect()}
+    assert [got[d] for d in ["LIDL SOPOT", "LIDL GDYNIA", "PAYPAL *SHOPRO | X", "PARENT CLUB", "kino"]] == [
+        "Trips", "Food", "Software", "Family", "Uncategorized"]
 
 
 def test_no_usable_override_is_noop(spark):

@@ -89,3 +89,19 @@ def test_scan_reads_only_needed_columns(spark, sf0001):
     plan = _physical(reports.monthly_cashflow(spark, sf0001))
     scan = [ln for ln in plan.splitlines() if "FileScan parquet" in ln and "statement_lines" in ln][0]
     assert "szczegoly" not in scan and "dane_kontrahenta" not in scan
+
+
+@pytest.mark.parametrize("rule_set", ["standard", "extended"])
+def test_three_matchers_agree(spark, sf0001, rule_set):
+    from saldo.operators.categories import categorize
+    from saldo.operators.ledger import distinct_lines, typed_lines
+    from saldo.session import read_table
+    from saldo.sources.rules import rules_for
+
+    lines = typed_lines(distinct_lines(read_table(spark, sf0001, "statement_lines"))).select("file_name", "line_no", "description")
+    rules = rules_for(read_table(spark, sf0001, "rule_documents"), rule_set)
+    results = [
+        rows(categorize(lines, rules, force=mode).select("file_name", "line_no", "category_rules"))
+        for mode in ("chain", "automaton", "join")
+    ]
+    assert results[0] == results[1] == results[2]
