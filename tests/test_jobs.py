@@ -105,3 +105,20 @@ def test_three_matchers_agree(spark, sf0001, rule_set):
         for mode in ("chain", "automaton", "join")
     ]
     assert results[0] == results[1] == results[2]
+
+
+def test_results_survive_repartition(spark, sf0001):
+    from saldo.operators import recurring as RC
+    from saldo.operators import series as S
+    from saldo.operators.ledger import build_ledger
+    from saldo.session import read_table
+    from saldo.sources.rules import overrides_table, rules_for
+
+    lines = read_table(spark, sf0001, "statement_lines")
+    rules = rules_for(read_table(spark, sf0001, "rule_documents"), "standard")
+    ov = overrides_table(read_table(spark, sf0001, "manual_overrides"))
+    a = build_ledger(lines, rules, ov)
+    b = build_ledger(lines.repartition(13, "waluta").sortWithinPartitions("szczegoly"), rules, ov)
+    assert rows(a) == rows(b)
+    for op in (RC.find_recurring, S.metric_series, RC.ledger_listing):
+        assert rows(op(a)) == rows(op(b))
