@@ -136,7 +136,9 @@ def ledger_merge_new_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert lines loaded from the cut-off on into the ledger built from earlier
     loads; the merge is applied twice to show that a repeated run changes nothing."""
     lines = read_table(spark, data_dir, "statement_lines")
-    cutoff = F.lit(MERGE_CUTOFF).cast("timestamp")
+    # Same type as the column (wall-clock, no time zone), so the cut-off does
+    # not move with the session time zone.
+    cutoff = F.lit(MERGE_CUTOFF).cast(lines.schema["loaded_at"].dataType)
     base_path = new_output_dir(spark, "ledger_base")
     write_ledger(_ledger_of(lines.where(F.col("loaded_at") < cutoff), spark, data_dir), base_path)
     incoming = _ledger_of(lines.where(F.col("loaded_at") >= cutoff), spark, data_dir)
