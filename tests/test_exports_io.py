@@ -6,6 +6,8 @@ import datetime as dt
 import decimal
 import tempfile
 
+import pytest
+
 from builders import lines, overrides, rule_docs
 from saldo.operators.ledger import build_ledger
 from saldo.plans.maintenance import read_ledger_csv, write_ledger_csv
@@ -103,3 +105,84 @@ def test_csv_round_trip(spark):
         assert b.amount == (None if r.amount is None else f"{r.amount:.2f}")
         assert b.month == (None if r.month is None else r.month.strftime("%Y-%m"))
         assert b.date == (None if r.date is None else r.date.isoformat())
+
+
+def _py_rows(path, content):
+    """Independent reading of one export with Python's codecs and csv module."""
+    import csv
+    import re as _re
+
+    body = content[3:] if content.startswith(b"\xef\xbb\xbf") else content
+    try:
+        text = body.decode("utf-8")
+    except UnicodeDecodeError:
+        codec = {"nbk": "cp1250", "hlb": "iso8859_2"}.get(path.split("/")[1])
+        if codec is None:
+            return []
+        try:
+            text = body.decode(codec)
+        except UnicodeDecodeError:
+            return []
+    lines = _re.split(r"\r?\n", text)
+    if not lines or lines[0] == "":
+        return []
+    delim = ";" if ";" in lines[0] else ","
+    parsed = [(i + 1, next(csv.reader([ln], delimiter=delim))) for i, ln in enumerate(lines) if ln != ""]
+    header, data = parsed[0][1], parsed[1:]
+    filled = {p for _, f in data for p, v in enumerate(f) if v != ""}
+    pos = {}
+    for p, h in enumerate(header):
+        for std, names in X.HEADER_ALIASES.items():
+            if h.strip() in names and p in filled and std not in pos:
+                pos[std] = p
+
+    def field(f, std):
+        p = pos.get(std)
+        v = f[p] if p is not None and p < len(f) else None
+        return v if v != "" else None
+
+    def date(raw):
+        if raw is None:
+            return None
+        t = raw.strip()
+        for rx, order in ((r"(\d{4})-(\d{1,2})-(\d{1,2})", "ymd"), (r"(\d{1,2})\.(\d{1,2})\.(\d{4})", "dmy"),
+                          (r"(\d{1,2})/(\d{1,2})/(\d{4})", "dmy"), (r"(\d{1,2})-(\d{1,2})-(\d{4})", "dmy")):
+            m = _re.fullmatch(rx, t, flags=_re.ASCII)
+            if m:
+                a, b, c = map(int, m.groups())
+                y, mo, d = (a, b, c) if order == "ymd" else (c, b, a)
+                try:
+                    return dt.date(y, mo, d)
+                except ValueError:
+                    return None
+        return None
+
+    def amount(raw):
+        if raw is None:
+            return None
+        s = _re.sub(r"[^0-9.\-]", "", raw.replace(",", "."))
+        if not _re.fullmatch(r"-?(\d+\.?\d*|\.\d+)", s, flags=_re.ASCII):
+            return None
+        return D(s).quantize(D("0.01"), rounding=decimal.ROUND_HALF_UP)
+
+    out = []
+    for line_no, f in data:
+        raw_date = field(f, "date") if "date" in pos else field(f, "posting_date")
+        parts = [field(f, c) for c in ("counterparty", "title", "details")]
+        out.append((path, line_no, int(_re.search(r"acct_(\d+)", path).group(1)), date(raw_date),
+                    date(field(f, "posting_date")), " | ".join(p for p in parts if p is not None),
+                    amount(field(f, "amount")), amount(field(f, "balance")), field(f, "currency")))
+    return out
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+def test_exports_match_python_reader(spark, request, which):
+    import pyarrow.parquet as pq
+
+    data_dir = request.getfixturevalue(which)
+    table = pq.read_table(f"{data_dir}/export_files.parquet", columns=["path", "content"]).to_pylist()
+    want = sorted((r for t in table for r in _py_rows(t["path"], t["content"])), key=lambda r: (r[0], r[1]))
+    files_df = spark.read.parquet(f"{data_dir}/export_files.parquet")
+    got = sorted((tuple(r) for r in X.export_rows(files_df).collect()), key=lambda r: (r[0], r[1]))
+    assert len(got) == len(want)
+    assert got == want
