@@ -186,3 +186,80 @@ def test_exports_match_python_reader(spark, request, which):
     got = sorted((tuple(r) for r in X.export_rows(files_df).collect()), key=lambda r: (r[0], r[1]))
     assert len(got) == len(want)
     assert got == want
+
+
+def _py_decoded(path, content):
+    body = content[3:] if content.startswith(b"\xef\xbb\xbf") else content
+    try:
+        return body.decode("utf-8")
+    except UnicodeDecodeError:
+        codec = {"nbk": "cp1250", "hlb": "iso8859_2"}.get(path.split("/")[1])
+        try:
+            return body.decode(codec) if codec else None
+        except UnicodeDecodeError:
+            return None
+
+
+def _py_split(text, delim):
+    import csv
+    import re as _re
+
+    lines = _re.split(r"\r?\n", text)
+    return [(i + 1, next(csv.reader([ln], delimiter=delim))) for i, ln in enumerate(lines) if ln != ""]
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+def test_header_map_matches_python(spark, request, which):
+    import pyarrow.parquet as pq
+
+    data_dir = request.getfixturevalue(which)
+    want = []
+    for t in pq.read_table(f"{data_dir}/export_files.parquet", columns=["path", "content"]).to_pylist():
+        text = _py_decoded(t["path"], t["content"])
+        if not text or text.split("\n")[0].rstrip("\r") == "":
+            continue
+        first = text.split("\n")[0]
+        parsed = _py_split(text, ";" if ";" in first else ",")
+        header, data = parsed[0][1], parsed[1:]
+        filled = {p for _, f in data for p, v in enumerate(f) if v != ""}
+        taken = {}
+        for p, h in enumerate(header):
+            std = next((s for s, names in X.HEADER_ALIASES.items() if h.strip() in names), None)
+            if std is not None and p in filled and std not in taken:
+                taken[std] = p
+        inverse = {p: s for s, p in taken.items()}
+        want += [(t["path"], p + 1, h, inverse.get(p)) for p, h in enumerate(header)]
+    got = [tuple(r) for r in X.header_map(X.file_lines(spark.read.parquet(f"{data_dir}/export_files.parquet"))).collect()]
+    assert sorted(got, key=str) == sorted(want, key=str)
+
+
+def test_locale_reader_matches_python(spark, sf001):
+    import pyarrow.parquet as pq
+
+    want = []
+    for t in pq.read_table(f"{sf001}/export_files.parquet", columns=["path", "content"]).to_pylist():
+        if not t["path"].startswith("landing/nbk/"):
+            continue
+        try:
+            t["content"].decode("utf-8")
+            continue
+        except UnicodeDecodeError:
+            pass
+        parsed = _py_split(t["content"].decode("cp1250", errors="replace"), ";")
+        if not parsed:
+            continue
+        header, data = parsed[0][1], parsed[1:]
+        pos = {}
+        for key, name in X.LOCALE_COLUMNS.items():
+            hits = [p for p, h in enumerate(header) if h.strip() == name]
+            pos[key] = hits[0] if hits else None
+        for line_no, f in data:
+            def fld(key):
+                p = pos[key]
+                v = f[p] if p is not None and p < len(f) else None
+                return v if v != "" else None
+            want.append((t["path"], line_no, fld("counterparty"), fld("title"), fld("details"), fld("currency"),
+                         pos["post_date"] is not None))
+    rows = X.locale_rows(spark.read.parquet(f"{sf001}/export_files.parquet")).collect()
+    got = [(r.path, r.line_no, r.counterparty, r.title, r.details, r.currency, r.date == r.post_date or (r.date is None and r.post_date is None)) for r in rows]
+    assert sorted(got, key=str) == sorted(want, key=str)
