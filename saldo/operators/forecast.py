@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from saldo.operators.frames import ACCOUNT, as_list
+from saldo.operators.frames import ACCOUNT, as_list, exact_mean
 
 FORECAST_PERIODS = 6
 MIN_HISTORY = 6
@@ -37,10 +37,10 @@ def forecast_seasonal(
     summary = monthly.groupBy(*k).agg(
         F.count(F.lit(1)).alias("h"),
         F.max("month").alias("last_month"),
-        F.avg("net").cast("double").alias("overall"),
+        exact_mean(F.col("net")).alias("overall"),
     ).where(F.col("h") >= 2)
     by_moy = monthly.groupBy(*k, F.month("month").alias("moy")).agg(
-        F.avg("net").cast("double").alias("moy_mean")
+        exact_mean(F.col("net")).alias("moy_mean")
     )
     ahead = summary.select(
         *k, "h", "overall",

@@ -21,6 +21,13 @@ def cond_sum(cond: Column, value: Column) -> Column:
     return money_sum(F.when(cond, value))
 
 
+def exact_mean(c: Column) -> Column:
+    """Mean of a decimal column as a double: the exact decimal sum divided once,
+    instead of ``avg``'s decimal result rounded to six places.  NULL when the
+    group holds no value."""
+    return F.try_divide(F.sum(c).cast("double"), F.count(c))
+
+
 def as_list(keys: Sequence[str] | str) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
 

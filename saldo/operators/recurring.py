@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from saldo.functions.text import normalize_description
-from saldo.operators.frames import ACCOUNT, as_list
+from saldo.operators.frames import ACCOUNT, as_list, exact_mean
 from saldo.operators.ledger import account_order, file_position
 from saldo.operators.reports import expenses_only
 
@@ -91,7 +91,7 @@ def recurring_groups(
     g = [*as_list(keys), "desc_norm"]
     aggs = [
         F.count(F.lit(1)).alias("n_payments"),
-        F.avg("amount").cast("double").alias("avg_amount"),
+        exact_mean(F.col("amount")).alias("avg_amount"),
         F.stddev_pop(F.col("amount").cast("double")).alias("std_amount"),
         F.avg("gap_days").cast("double").alias("mean_interval_days"),
         F.stddev_pop(F.col("gap_days").cast("double")).alias("std_interval_days"),

@@ -31,8 +31,10 @@ def _norm(v):
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
-    if isinstance(v, (decimal.Decimal, float)):
-        return round(float(v), 6)
+    if isinstance(v, decimal.Decimal):
+        return float(v)
+    if isinstance(v, float):
+        return v
     if hasattr(v, "to_pydatetime"):
         v = v.to_pydatetime()
     if isinstance(v, dt.datetime):
@@ -62,7 +64,7 @@ def duck_rows(con, sql, columns):
     return _rows(tuple(r[i] for i in idx) for r in res.fetchall())
 
 
-def assert_same(left, right, rel=1e-9, abs_tol=1e-6):
+def assert_same(left, right, rel=1e-12, abs_tol=1e-9):
     assert len(left) == len(right), f"row counts differ: {len(left)} vs {len(right)}"
     for a, b in zip(left, right):
         for x, y in zip(a, b):
