@@ -139,12 +139,21 @@ def _automaton_udf(entries: Sequence[tuple[int, str, str]]):
             best[key] = (p, v)
     payload = sorted(best.items())
 
+    built: dict = {}
+
+    def automaton():
+        # Built once per deserialised function (per task), reused across batches.
+        if "a" not in built:
+            auto = ahocorasick.Automaton()
+            for kw, pv in payload:
+                auto.add_word(kw, pv)
+            auto.make_automaton()
+            built["a"] = auto
+        return built["a"]
+
     @F.pandas_udf(T.StringType())
     def match(texts: pd.Series) -> pd.Series:
-        auto = ahocorasick.Automaton()
-        for kw, pv in payload:
-            auto.add_word(kw, pv)
-        auto.make_automaton()
+        auto = automaton()
         out = []
         for s in texts:
             top = None
