@@ -122,3 +122,37 @@ def test_results_survive_repartition(spark, sf0001):
     assert rows(a) == rows(b)
     for op in (RC.find_recurring, S.metric_series, RC.ledger_listing):
         assert rows(op(a)) == rows(op(b))
+
+
+def test_approximate_queries_obey_their_bounds(spark, sf001):
+    import math
+
+    from saldo.operators import recurring as RC
+    from saldo.operators import series as S
+    from saldo.plans.common import ledger_plan
+
+    ledger = ledger_plan(spark, sf001)
+    intervals = RC.payment_intervals(ledger)
+    approx = {(r.account_id, r.month): r.distinct_desc for r in RC.approx_distinct_descriptions(intervals).collect()}
+    exact = {
+        (r.account_id, r.month): r.n
+        for r in intervals.where(F.col("date").isNotNull())
+        .groupBy("account_id", F.trunc("date", "MM").alias("month"))
+        .agg(F.count_distinct("desc_norm").alias("n"))
+        .collect()
+    }
+    assert set(approx) == set(exact)
+    close = sum(abs(approx[k] - exact[k]) <= 0.05 * exact[k] for k in exact)
+    assert close >= 0.95 * len(exact) and min(approx.values()) >= 1
+
+    flows = S.daily_flows(ledger)
+    values = {}
+    for r in flows.select("account_id", "expense_abs").collect():
+        values.setdefault(r.account_id, []).append(float(r.expense_abs))
+    for r in S.approx_daily_spend_quantiles(flows).collect():
+        vals = sorted(values[r.account_id])
+        assert r.days == len(vals)
+        for q, got in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
+            target = math.ceil(q * len(vals))
+            ranks = [i + 1 for i, v in enumerate(vals) if v == got]
+            assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * len(vals) + 1e-9
