@@ -57,3 +57,20 @@ HISTORY_WITH_FORECAST_SQL = _FORECAST_SQL + """
 SELECT account_id, month, 'history' AS kind, CAST(income AS DOUBLE) AS income, CAST(expense AS DOUBLE) AS expense,
        CAST(net AS DOUBLE) AS net FROM monthly
 UNION ALL SELECT account_id, month, 'forecast', income, expense, net FROM forecast"""
+
+FORECAST_BACKTEST_SQL = MONTHLY_CASHFLOW_SQL.replace(
+    "\nSELECT account_id, month,", ",\nmonthly AS (SELECT account_id, month,", 1
+) + """ ),
+hist AS (SELECT * FROM monthly WHERE month <= DATE '2024-12-01'),
+summary AS (SELECT account_id, count(*) AS h, max(month) AS last_month, CAST(avg(net) AS DOUBLE) AS overall
+            FROM hist GROUP BY account_id HAVING count(*) >= 2),
+moy AS (SELECT account_id, month(month) AS m, CAST(avg(net) AS DOUBLE) AS moy_mean FROM hist GROUP BY ALL),
+ahead AS (SELECT s.*, CAST(s.last_month + to_months(CAST(k AS INTEGER)) AS DATE) AS month
+          FROM summary s, range(1, 7) t(k)),
+fc AS (
+  SELECT a.account_id, a.month,
+         CASE WHEN a.h >= 6 THEN coalesce(m.moy_mean, a.overall) ELSE a.overall END AS forecast
+  FROM ahead a LEFT JOIN moy m ON m.account_id = a.account_id AND m.m = month(a.month)
+)
+SELECT f.account_id, f.month, f.forecast, CAST(o.net AS DOUBLE) AS actual, f.forecast - CAST(o.net AS DOUBLE) AS error
+FROM fc f LEFT JOIN monthly o ON o.account_id = f.account_id AND o.month = f.month"""

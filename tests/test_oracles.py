@@ -47,6 +47,7 @@ CASES = [
     ("trend_slope", series.trend_slope, series.TREND_SLOPE_SQL),
     ("forecast_seasonal", forecast.forecast_seasonal, forecast.FORECAST_SEASONAL_SQL),
     ("history_with_forecast", forecast.history_with_forecast, forecast.HISTORY_WITH_FORECAST_SQL),
+    ("forecast_backtest", forecast.forecast_backtest, forecast.FORECAST_BACKTEST_SQL),
     ("payment_intervals", recurring.payment_intervals, recurring.PAYMENT_INTERVALS_SQL),
     ("find_recurring", recurring.find_recurring, recurring.FIND_RECURRING_SQL),
     ("recurring_details", recurring.recurring_details, recurring.RECURRING_DETAILS_SQL),
