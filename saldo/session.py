@@ -37,12 +37,30 @@ def new_output_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/saldo/{job}/{uuid.uuid4().hex}"
 
 
-def cut_lineage(df: DataFrame, spark: SparkSession, job: str) -> DataFrame:
+#: Folders that cut_lineage wrote in this process and nobody has dropped yet.
+_intermediates: list[str] = []
+
+
+def cut_lineage(df: DataFrame, spark: SparkSession, job: str, compression: str | None = None) -> DataFrame:
     """Write ``df`` to the shared folder as Parquet and read it back.
 
     Used where one intermediate result feeds several outputs: the written copy
-    survives executor loss and is computed once, unlike a cached plan.
+    survives executor loss and is computed once, unlike a cached plan.  The
+    table keeps its schema even without rows.  ``drop_intermediates`` deletes
+    the copies once the results that read them are stored.
     """
     path = new_output_dir(spark, job)
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+    writer = df.write if compression is None else df.write.option("compression", compression)
+    writer.parquet(path)
+    _intermediates.append(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def drop_intermediates(spark: SparkSession) -> int:
+    """Delete the intermediate tables that this process has written so far and
+    return their number.  Call it after storing the results that read them."""
+    dropped = 0
+    while _intermediates:
+        path = spark._jvm.org.apache.hadoop.fs.Path(_intermediates.pop())
+        dropped += path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+    return dropped
