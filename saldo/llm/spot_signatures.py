@@ -31,7 +31,7 @@ def signatures(text: Column) -> Column:
     """
     anchor = "|".join(sorted(set(ANCHORS)))
     words = F.concat(F.lit(" "), F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+", " "), F.lit(" "))
-    spots = F.regexp_replace(words, rf" (?:(?:{anchor}) )+", "| ")
+    spots = F.regexp_replace(words, rf" (?:{anchor})(?= )", "|")  # no repeated group: those recurse
     spots = F.regexp_replace(spots, rf"((?: [^ |]+){{{STRETCH}}})(?= [^ |])", "$1|")
     parts = F.filter(F.split(spots, r"\|"), lambda p: F.trim(p) != "")
 
