@@ -37,7 +37,8 @@ def signatures(text: Column) -> Column:
 
     def chains(parts: Column) -> Column:
         # Every part but the first and last has a content word, so two parts hold a chain.
-        ahead = F.arrays_zip(parts.alias("p"), F.concat(F.slice(parts, F.lit(2), F.size(parts)), F.array(F.lit(""))).alias("q"))
+        following = F.slice(F.concat(F.slice(parts, F.lit(2), F.size(parts)), F.array(F.lit(""))), F.lit(1), F.size(parts))
+        ahead = F.arrays_zip(parts.alias("p"), following.alias("q"))
         both = F.transform(ahead, lambda x: F.trim(F.concat(F.trim(x["p"]), F.lit(" "), F.trim(x["q"]))))
         return F.transform(both, lambda c: F.xxhash64(F.substring_index(c, " ", CHAIN)).bitwiseAND(F.lit(0xFFFFFFFF)))
 
