@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -32,13 +33,13 @@ def as_list(keys: Sequence[str] | str) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
 
 
-def drop_empty_columns(df, placeholder_prefixes: Sequence[str] = ("_c", "Unnamed")):
+def drop_empty_columns(df, placeholder: str = r"_c\d+|Unnamed.*"):
     """Drop columns with no non-NULL value, and unnamed placeholder columns.
 
     One aggregate pass counts the non-NULL values of every column (partially
     aggregated, a single row reaches the driver); then a projection keeps the
     rest.  Placeholder columns are those a CSV reader names for blank headers
-    (``_c3`` in Spark).
+    (``_c3`` in Spark, ``Unnamed: 3`` elsewhere).
     """
     from pyspark.sql import functions as F
 
@@ -46,6 +47,6 @@ def drop_empty_columns(df, placeholder_prefixes: Sequence[str] = ("_c", "Unnamed
     keep = [
         c
         for i, c in enumerate(df.columns)
-        if counts[i] > 0 and not any(c.startswith(p) for p in placeholder_prefixes)
+        if counts[i] > 0 and not re.fullmatch(placeholder, c)
     ]
     return df.select(*[F.col(f"`{c}`") for c in keep])

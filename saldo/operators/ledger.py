@@ -45,6 +45,13 @@ LEDGER_COLUMNS = (
     "category",
 )
 
+#: Types of the ledger's columns, for reading stored ledgers that may be empty.
+LEDGER_SCHEMA = (
+    "account_id bigint, file_name string, line_no int, date date, posting_date date, description string, "
+    "merchant string, amount decimal(18,2), balance decimal(18,2), currency string, type string, year int, "
+    "month date, category string"
+)
+
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """One row per ``(file_name, line_no)``; repeated deliveries count once."""
@@ -104,13 +111,17 @@ def build_ledger(
 
     ``rules`` is a rules_table of one rule set, ``overrides`` an overrides_table.
     With ``keep_rule_category`` the rule-only category stays as ``category_rules``.
+
+    Lines are typed and labelled before repeated ones are dropped: only typed
+    columns that a report needs are then shuffled, and filters on the category
+    read a finished column.
     """
-    typed = typed_lines(distinct_lines(lines)).withColumn("_folded", F.lower(F.col("description")))
+    typed = typed_lines(lines).withColumn("_folded", F.lower(F.col("description")))
     rule_list, override_list = ledger_entries(rules, overrides)
     ruled = categorize(typed, rules, text_col="_folded", folded=True, entries=rule_list)
     labelled = apply_overrides(ruled, overrides, text_col="_folded", folded=True, entries=override_list)
     cols = list(LEDGER_COLUMNS) + (["category_rules"] if keep_rule_category else [])
-    return labelled.select(*cols)
+    return distinct_lines(labelled.select(*cols))
 
 
 def file_position(file_name: Column, line_no: Column) -> Column:

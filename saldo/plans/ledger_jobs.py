@@ -11,7 +11,7 @@ from saldo.functions.text import normalize_description as desc_norm_of
 from saldo.operators import recurring as RC
 from saldo.operators import reports as R
 from saldo.operators.categories import UNCATEGORIZED, compile_matcher, rule_entries, sql_literal
-from saldo.operators.ledger import LEDGER_COLUMNS, distinct_lines, typed_lines
+from saldo.operators.ledger import LEDGER_COLUMNS, LEDGER_SCHEMA, distinct_lines, typed_lines
 from saldo.plans import common as C
 from saldo.plans.common import ledger_plan
 from saldo.session import new_output_dir, read_table
@@ -34,8 +34,9 @@ def write_ledger(ledger: DataFrame, path: str) -> None:
 
 
 def read_ledger(spark: SparkSession, path: str) -> DataFrame:
-    """Read a stored ledger back in the ledger's column order."""
-    return spark.read.parquet(path).select(*LEDGER_COLUMNS)
+    """Read a stored ledger back in the ledger's column order.  Its types are
+    fixed, so a ledger without rows or without dated rows reads like any other."""
+    return spark.read.schema(LEDGER_SCHEMA).parquet(path).select(*LEDGER_COLUMNS)
 
 
 def build_ledger(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,7 +65,9 @@ def write_ledger_csv(ledger: DataFrame, path: str) -> None:
 def read_ledger_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read ledger CSV files back as text columns (empty field NULL, quoted empty string kept)."""
     schema = ", ".join(f"`{c}` string" for c in LEDGER_COLUMNS)
-    return spark.read.options(**CSV_OPTIONS).option("multiLine", "true").schema(schema).csv(path)
+    mark = "\x01"  # the reader would give quoted empty strings as NULL
+    read = spark.read.options(**CSV_OPTIONS).options(multiLine="true", emptyValue=mark).schema(schema).csv(path)
+    return read.select(*[F.when(F.col(c) == mark, "").otherwise(F.col(c)).alias(c) for c in LEDGER_COLUMNS])
 
 
 def export_ledger_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,11 +120,11 @@ def relabel_after_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     merged = _merged_overrides(spark, data_dir)
     ledger = ledger_plan(spark, data_dir, keep_rule_category=True)
     relabelled = apply_overrides(
-        ledger.withColumnRenamed("category", "old_category"), merged, out_col="new_category"
+        ledger.withColumnRenamed("category", "old_category"), merged, out_col="category"
     )
     stored = cut_lineage(relabelled, spark, "relabelled_ledger")
-    return stored.where(~F.col("old_category").eqNullSafe(F.col("new_category"))).select(
-        "file_name", "line_no", "account_id", "description", "old_category", "new_category"
+    return stored.where(~F.col("old_category").eqNullSafe(F.col("category"))).select(
+        "file_name", "line_no", "account_id", "description", "old_category", F.col("category").alias("new_category")
     )
 
 

@@ -58,8 +58,8 @@ BOM = b"\xef\xbb\xbf"
 
 
 def bank_of(path: Column) -> Column:
-    """The bank code: the folder after ``landing/``."""
-    return F.regexp_extract(path, r"^landing/([^/]+)/", 1)
+    """The bank code: the folder after ``landing/``, wherever that folder lies."""
+    return F.regexp_extract(path, r"(?:^|/)landing/([^/]+)/", 1)
 
 
 def account_of(path: Column) -> Column:
@@ -90,13 +90,31 @@ def decode_files(files: DataFrame) -> DataFrame:
     )
 
 
+# Possessive quantifiers keep the patterns from recursing over long fields.
+_QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
+
+
+def split_records(text: Column, delim: Column) -> Column:
+    """CSV records of a file by the line they start on: line breaks inside
+    quotes belong to the field, and the lines they fill are left as ``''``."""
+
+    def parts(d: str) -> Column:
+        return F.regexp_extract_all(text, F.lit(rf"((?:(?<![^{d}\n]){_QUOTED}|[^\n\"]++|\")*+)(?:\n|$)"), F.lit(1))
+
+    def lines(record: Column) -> Column:
+        whole = F.when(record.endswith("\r"), F.substring(record, F.lit(1), F.length(record) - 1)).otherwise(record)
+        breaks = F.length(record) - F.length(F.replace(record, F.lit("\n"), F.lit("")))
+        return F.concat(F.array(whole), F.array_repeat(F.lit(""), breaks))
+
+    return F.flatten(F.transform(F.when(delim == ";", parts(";")).otherwise(parts(",")), lines))
+
+
 def _split_pattern(delim: str) -> str:
-    d = "\\" + delim
-    return f'{d}("(?:[^"]|"")*"|[^{d}]*)'
+    return f"{delim}({_QUOTED}|[^{delim}]*+)"
 
 
 def split_fields(line: Column, delim: Column) -> Column:
-    """CSV fields of one line: quoted fields unquoted (doubled quotes undone),
+    """CSV fields of one record: quoted fields unquoted (doubled quotes undone),
     empty fields as ``''``.  The delimiter is ``;`` or ``,``."""
 
     def parts(d: str) -> Column:
@@ -122,11 +140,10 @@ def file_lines(files: DataFrame) -> DataFrame:
     :func:`file_layout`.
     """
     decoded = decode_files(files).where(F.col("encoding").isNotNull())
-    decoded = decoded.withColumn("lines", F.split(F.col("text"), "\r?\n"))
-    header = F.get(F.col("lines"), 0)
+    header = F.substring_index("text", "\n", 1)
     decoded = decoded.withColumn(
         "delimiter", F.when(header.contains(";"), F.lit(";")).otherwise(F.lit(","))
-    )
+    ).withColumn("lines", split_records(F.col("text"), F.col("delimiter")))
     exploded = decoded.select(
         "path", "encoding", "delimiter", F.posexplode("lines").alias("pos", "line")
     ).where(F.col("line") != "")
@@ -259,15 +276,15 @@ LOCALE_COLUMNS = {
 def locale_rows(files: DataFrame, prefix: str = "landing/nbk/", code_page: str = "cp1250", delimiter: str = ";") -> DataFrame:
     """Bulk read of one known dialect, as the upload path reads a file.
 
-    Only files under ``prefix`` whose bytes are not valid UTF-8 are read, as
+    Only files with ``prefix`` in their path whose bytes are not valid UTF-8 are read, as
     ``code_page`` text with ``delimiter``.  Columns are found by trimmed header
     name (first occurrence).  ``date`` is the posting date whenever the file has
     a posting-date column, even where its value is missing, else the
     transaction date.  Text columns stay raw (empty fields missing).
     """
-    chosen = files.where(F.col("path").startswith(prefix) & ~F.is_valid_utf8(F.col("content")))
+    chosen = files.where((F.instr(F.concat(F.lit("/"), "path"), F.lit("/" + prefix)) > 0) & ~F.is_valid_utf8(F.col("content")))
     text = F.translate(F.decode(F.col("content"), "ISO-8859-1"), _UPPER_LATIN1, _code_page_table(code_page))
-    lines = chosen.select("path", F.posexplode(F.split(text, "\r?\n")).alias("pos", "line")).where(
+    lines = chosen.select("path", F.posexplode(split_records(text, F.lit(delimiter))).alias("pos", "line")).where(
         F.col("line") != ""
     ).select("path", (F.col("pos") + 1).cast("int").alias("line_no"), split_fields(F.col("line"), F.lit(delimiter)).alias("fields"))
     heads = lines.where(F.col("line_no") == 1).select(

@@ -15,23 +15,23 @@ from saldo.sources.rules import overrides_table, rules_for, rules_table
 # space, the empty keyword, the '*' keyword and the upper-case keyword.
 RULES = json.dumps(
     {
-        "Groceries": ["lidl", "biedronka"],
-        "Restaurants": ["ubereats", "bolt food"],
-        "Transport": ["uber", "bolt", " bilet"],
+        "Groceries": ["mlynek", "wrobelek"],
+        "Restaurants": ["turbodania", "rowerek food"],
+        "Transport": ["turbo", "rowerek", " przejazd"],
         "Rent": ["rent", ""],
-        "Shopping": ["*shop", "ALLEGRO", "o'neil\\x"],
+        "Shopping": ["*shop", "KRAMIK", "o'neil\\x"],
     }
 )
 
 CASES = [
-    ("LIDL SOPOT", "Groceries"),
-    ("UBEREATS 771", "Transport"),
+    ("MLYNEK SOPOT", "Groceries"),
+    ("TURBODANIA 771", "Transport"),
     ("PARENT CLUB", "Rent"),
-    ("komunikacja bilet", "Transport"),
-    ("bilet miesięczny", "Uncategorized"),
+    ("komunikacja przejazd", "Transport"),
+    ("przejazd miesięczny", "Uncategorized"),
     ("PAYPAL *SHOPRO", "Shopping"),
     ("paypal shopro", "Uncategorized"),
-    ("allegro 123", "Shopping"),
+    ("kramik 123", "Shopping"),
     ("O'NEIL\\X 1", "Shopping"),
     ("", "Uncategorized"),
 ]
@@ -49,9 +49,9 @@ def test_rules_table_positions(spark):
     docs = rule_docs(spark, {"standard": RULES})
     rows = rules_table(docs).orderBy("priority", "keyword_pos").collect()
     assert [(r.priority, r.category, r.keyword_pos, r.keyword) for r in rows][:3] == [
-        (1, "Groceries", 1, "lidl"),
-        (1, "Groceries", 2, "biedronka"),
-        (2, "Restaurants", 1, "ubereats"),
+        (1, "Groceries", 1, "mlynek"),
+        (1, "Groceries", 2, "wrobelek"),
+        (2, "Restaurants", 1, "turbodania"),
     ]
     assert (4, "Rent", 2, "") in [(r.priority, r.category, r.keyword_pos, r.keyword) for r in rows]
     assert sorted({r.priority for r in rows}) == [1, 2, 3, 4, 5]
@@ -62,7 +62,7 @@ def test_overrides(spark, force):
     ov = overrides(
         spark,
         [
-            (1, "lidl", "Food"),
+            (1, "mlynek", "Food"),
             (2, "sopot", "Trips"),
             (3, None, "Misc"),
             (4, "   ", "Blank"),
@@ -74,12 +74,12 @@ def test_overrides(spark, force):
     table = overrides_table(ov).orderBy("priority").collect()
     assert [r.priority for r in table] == [1, 2, 4, 5, 6]
     df = spark.createDataFrame(
-        [("LIDL SOPOT", "Groceries"), ("LIDL GDYNIA", "Groceries"), ("PAYPAL *SHOPRO | X", "Shopping"),
+        [("MLYNEK SOPOT", "Groceries"), ("MLYNEK GDYNIA", "Groceries"), ("PAYPAL *SHOPRO | X", "Shopping"),
          ("PARENT CLUB", "Rent"), ("kino", "Uncategorized")],
         "description string, category_rules string",
     )
     got = {r.description: r.category for r in apply_overrides(df, overrides_table(ov), force=force).collect()}
-    assert [got[d] for d in ["LIDL SOPOT", "LIDL GDYNIA", "PAYPAL *SHOPRO | X", "PARENT CLUB", "kino"]] == [
+    assert [got[d] for d in ["MLYNEK SOPOT", "MLYNEK GDYNIA", "PAYPAL *SHOPRO | X", "PARENT CLUB", "kino"]] == [
         "Trips", "Food", "Software", "Family", "Uncategorized"]
 
 
@@ -91,10 +91,10 @@ def test_no_usable_override_is_noop(spark):
 
 def test_ledger_keeps_bad_rows_and_dedupes(spark):
     rows = [
-        {"line_no": 2, "date": "2024-01-05", "amount": "-10,00", "counterparty": "LIDL"},
-        {"line_no": 2, "date": "2024-01-05", "amount": "-10,00", "counterparty": "LIDL"},
+        {"line_no": 2, "date": "2024-01-05", "amount": "-10,00", "counterparty": "MLYNEK"},
+        {"line_no": 2, "date": "2024-01-05", "amount": "-10,00", "counterparty": "MLYNEK"},
         {"line_no": 3, "date": "brak", "amount": "abc", "counterparty": None, "title": None},
-        {"line_no": 4, "date": "2024-01-06", "amount": "5,00", "title": "", "details": "uber"},
+        {"line_no": 4, "date": "2024-01-06", "amount": "5,00", "title": "", "details": "turbo"},
     ]
     docs = rule_docs(spark, {"standard": RULES})
     led = build_ledger(lines(spark, rows), rules_for(docs, "standard"), overrides_table(overrides(spark, [(1, "x", "y")])))
@@ -102,5 +102,5 @@ def test_ledger_keeps_bad_rows_and_dedupes(spark):
     assert sorted(got) == [2, 3, 4]
     assert got[3].date is None and got[3].amount is None and got[3].description == ""
     assert got[3].type == "expense" and got[3].year is None and got[3].category == "Uncategorized"
-    assert got[4].description == " | uber" and got[4].category == "Transport" and got[4].type == "income"
-    assert str(got[2].month) == "2024-01-01" and got[2].merchant == "LIDL"
+    assert got[4].description == " | turbo" and got[4].category == "Transport" and got[4].type == "income"
+    assert str(got[2].month) == "2024-01-01" and got[2].merchant == "MLYNEK"

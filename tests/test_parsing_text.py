@@ -66,9 +66,9 @@ def test_dates(spark):
 
 
 MERCHANTS = [
-    ("BOLT.EU/O/250103 Warsaw POL", "BOLT.EU WARSAW", "bolt.eu/o/ warsaw pol"),
-    ("ŻABKA #2043 GDAŃSK", "ŻABKA GDAŃSK", "żabka # gdańsk"),
-    ("PAYPAL *MICROSOFT 3531436", "PAYPAL MICROSOFT", "paypal *microsoft"),
+    ("KOLO.PL/R/250103 Torun POL", "KOLO.PL TORUN", "kolo.pl/r/ torun pol"),
+    ("ŚLIWKA #2043 ŁÓDŹ", "ŚLIWKA ŁÓDŹ", "śliwka # łódź"),
+    ("PORTFEL *KSIEGARNIA 3531436", "PORTFEL KSIEGARNIA", "portfel *ksiegarnia"),
     ("Netflix | FV 12", "NETFLIX FV", "netflix | fv"),
     ("a b", "A", "a b"),
     ("123456", "123456", ""),
