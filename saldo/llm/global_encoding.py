@@ -160,14 +160,15 @@ def _assemble(table: pa.Table) -> pa.Table:
     return pa.table([ids, pa.array(np.diff(ends, prepend=0) // 4, pa.int64()), encoded], names=["doc_id", "n_tokens", "ids"])
 
 
-def encode(spark: SparkSession, docs: DataFrame, ranks: str, block_bytes: int = 32_000_000) -> DataFrame:
+def encode(spark: SparkSession, docs: DataFrame, ranks: str, block_bytes: int = 32_000_000, decoded: bool = False) -> DataFrame:
     """Token ids of every whole text of ``docs`` (doc_id, text).
 
     Returns doc_id, n_tokens (long) and ids (binary: little-endian unsigned
     32-bit integers), one row per row of ``docs``.  ``ranks`` is the path of a
     rank file on every machine.  Ids equal those that the tiktoken library gives
     without special tokens.  A null text is empty and has no ids; doc_id may be
-    null or repeat.  ``block_bytes`` bounds the text that one task holds.
+    null or repeat.  ``block_bytes`` bounds the text that one task holds.  With
+    ``decoded`` the ids are decoded again as ``decode`` does, in the same worker.
     """
     buckets = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
@@ -198,7 +199,32 @@ def encode(spark: SparkSession, docs: DataFrame, ranks: str, block_bytes: int =
     schema = T.StructType(
         [T.StructField("doc_id", docs.schema["doc_id"].dataType), T.StructField("n_tokens", T.LongType()), T.StructField("ids", T.BinaryType())]
     )
-    return packed.where(F.col("bucket") == _TEXTS).unionByName(answers).groupBy("block").applyInArrow(_assemble, schema)
+    if decoded:
+        schema = schema.add("decoded", T.BinaryType())
+
+    def assemble(table: pa.Table) -> pa.Table:
+        out = _assemble(table)
+        if not decoded:
+            return out
+        tokens = _token_bytes(ranks)
+        parts = [_decoded(out["ids"].slice(start, 1000), tokens) for start in range(0, len(out), 1000)]
+        return out.append_column("decoded", pa.chunked_array(parts, pa.binary()))
+
+    return packed.where(F.col("bucket") == _TEXTS).unionByName(answers).groupBy("block").applyInArrow(assemble, schema)
+
+
+def _token_bytes(ranks: str) -> pa.Array:
+    by_rank = {rank: token for token, rank in read_ranks(ranks).items()}
+    return pa.array([by_rank.get(i) for i in range(max(by_rank) + 1)], pa.binary())
+
+
+def _decoded(ids: pa.Array, tokens: pa.Array) -> pa.Array:
+    """The bytes of each value of ``ids``, every id joined with its token's bytes."""
+    ids = ids.to_pylist()
+    ends = np.cumsum(np.fromiter(map(len, ids), np.int64, len(ids)) // 4)
+    taken = tokens.take(pa.array(np.frombuffer(b"".join(ids), "<u4")))
+    bounds = np.frombuffer(taken.buffers()[1], np.int32) if len(taken) else np.zeros(1, np.int32)
+    return _binary(bounds[ends], taken.buffers()[2] or b"")
 
 
 def decode(encoded: DataFrame, ranks: str) -> DataFrame:
@@ -209,16 +235,9 @@ def decode(encoded: DataFrame, ranks: str) -> DataFrame:
     at = encoded.columns.index("ids")
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        by_rank = {rank: token for token, rank in read_ranks(ranks).items()}
-        tokens = pa.array([by_rank.get(i) for i in range(max(by_rank) + 1)], pa.binary())
+        tokens = _token_bytes(ranks)
         for b in batches:
-            for start in range(0, b.num_rows, 1000):
-                part = b.slice(start, 1000)
-                ids = part.column(at).to_pylist()
-                ends = np.cumsum(np.fromiter(map(len, ids), np.int64, len(ids)) // 4)
-                taken = tokens.take(pa.array(np.frombuffer(b"".join(ids), "<u4")))
-                bounds = np.frombuffer(taken.buffers()[1], np.int32) if len(taken) else np.zeros(1, np.int32)
-                decoded = _binary(bounds[ends], taken.buffers()[2] or b"")
-                yield pa.RecordBatch.from_arrays([*part.columns, decoded], names=schema.names)
+            for part in (b.slice(start, 1000) for start in range(0, b.num_rows, 1000)):
+                yield pa.RecordBatch.from_arrays([*part.columns, _decoded(part.column(at), tokens)], names=schema.names)
 
     return encoded.mapInArrow(join, schema)

@@ -44,8 +44,8 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def corpus_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count and digests of the ids and of the decoded text of every document."""
     ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
-    encoded = global_encoding.encode(spark, read_table(spark, data_dir, "documents"), ranks)
-    return global_encoding.decode(encoded, ranks).select(
+    encoded = global_encoding.encode(spark, read_table(spark, data_dir, "documents"), ranks, decoded=True)
+    return encoded.select(
         "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     )
 
