@@ -30,6 +30,7 @@ from saldo.llm import pretokens as pre
 from saldo.session import cut_lineage
 
 _TEXTS = -1
+_ZSTD = pa.Codec("zstd", compression_level=9)
 _PACKED = T.StructType(
     [T.StructField("block", T.LongType()), T.StructField("bucket", T.IntegerType()), T.StructField("n", T.LongType())]
     + [T.StructField(name, T.BinaryType()) for name in ("places", "sizes", "body")]
@@ -52,7 +53,7 @@ def _encoding(path: str):
 def _pack_ints(values: np.ndarray) -> bytes:
     """Small integers, byte planes apart, which compresses better."""
     planes = np.ascontiguousarray(values.astype("<u4").view(np.uint8).reshape(-1, 4).T)
-    return pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
+    return _ZSTD.compress(planes.tobytes(), asbytes=True)
 
 
 def _unpack_ints(packed: bytes, n: int) -> np.ndarray:
@@ -102,7 +103,7 @@ def _split_block(block: int, ids: pa.Array, texts: pa.Array, buckets: int) -> pa
     for at in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1) if len(order) else []:
         own = [words[i] for i in at.tolist()]
         sizes = np.fromiter(map(len, own), np.int64, len(own))
-        body = pa.compress(b"".join(own), codec="zstd", asbytes=True)
+        body = _ZSTD.compress(b"".join(own), asbytes=True)
         rows.append((block, int(bucket[at[0]]), len(own), _pack_ints(np.diff(at, prepend=0)), _pack_ints(sizes), body))
     return _batch(rows)
 
