@@ -12,7 +12,7 @@ from saldo.operators.categories import apply_overrides, categorize
 from saldo.plans.common import STANDARD_RULES
 from saldo.session import new_output_dir, read_table
 from saldo.sources import exports as X
-from saldo.sources.rules import overrides_table, rules_for
+from saldo.sources.rules import overrides_table, read_overrides_file, read_rules_file, rules_for, rules_table
 
 EXPORT_LEDGER_COLUMNS = (
     "path", "line_no", "account_id", "date", "posting_date", "description", "merchant",
@@ -40,12 +40,9 @@ def map_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     return X.header_map(X.file_lines(files))
 
 
-def build_ledger_from_exports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exports to the categorised ledger (standard rules, then overrides), written
-    as a table, with a report of files that fail to decode."""
-    files = read_table(spark, data_dir, "export_files")
-    report_path = new_output_dir(spark, "export_file_report")
-    X.file_report(files).write.parquet(report_path)
+def _store_ledger(spark: SparkSession, files: DataFrame, rules: DataFrame, overrides: DataFrame) -> DataFrame:
+    """Write the report of the files and their categorised ledger; return the ledger."""
+    X.file_report(files).write.parquet(new_output_dir(spark, "export_file_report"))
     rows = X.export_rows(files)
     typed = (
         rows.withColumn("merchant", extract_merchant(F.col("description")))
@@ -53,9 +50,26 @@ def build_ledger_from_exports(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("year", F.year("date"))
         .withColumn("month", month_start(F.col("date")))
     )
-    rules = rules_for(read_table(spark, data_dir, "rule_documents"), STANDARD_RULES)
-    overrides = overrides_table(read_table(spark, data_dir, "manual_overrides"))
     ledger = apply_overrides(categorize(typed, rules), overrides).select(*EXPORT_LEDGER_COLUMNS)
     path = new_output_dir(spark, "export_ledger")
     ledger.write.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(ledger.schema).parquet(path)
+
+
+def build_ledger_from_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exports to the categorised ledger (standard rules, then overrides), written
+    as a table, with a report of files that fail to decode."""
+    rules = rules_for(read_table(spark, data_dir, "rule_documents"), STANDARD_RULES)
+    overrides = overrides_table(read_table(spark, data_dir, "manual_overrides"))
+    return _store_ledger(spark, read_table(spark, data_dir, "export_files"), rules, overrides)
+
+
+def ledger_from_files(spark: SparkSession, export_dir: str, rules_file: str, overrides_file: str) -> DataFrame:
+    """The same ledger from a folder of CSV exports, a JSON rules file and a CSV file
+    of overrides (``substring,category``; later lines win).
+
+    ``path`` is relative to the folder.  Without a readable overrides file with
+    both columns the ledger has no overrides; a missing rules file is an error.
+    """
+    files = X.read_export_folder(spark, export_dir)
+    return _store_ledger(spark, files, rules_table(read_rules_file(spark, rules_file)), overrides_table(read_overrides_file(spark, overrides_file)))

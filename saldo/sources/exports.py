@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import codecs
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saldo.functions.parsing import parse_amount, parse_date, strip_space
@@ -67,6 +67,14 @@ def account_of(path: Column) -> Column:
     return F.regexp_extract(path, r"acct_([0-9]+)", 1).cast("bigint")
 
 
+def read_export_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Every file below ``folder`` as (path, content), ``path`` relative to it."""
+    root = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    root = root.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(root).toString()
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    return files.select(F.expr(f"substring(path, {len(root) + 2})").alias("path"), "content")
+
+
 def decode_files(files: DataFrame) -> DataFrame:
     """Add ``encoding`` (``utf-8``, ``cp1250``, ``iso8859_2`` or NULL when
     undecodable) and ``text`` to a table of ``(path, content)``."""

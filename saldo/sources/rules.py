@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 RULES_MAP_TYPE = "map<string,array<string>>"
@@ -57,3 +58,22 @@ def overrides_table(manual_overrides: DataFrame) -> DataFrame:
         "substring",
         "category",
     )
+
+
+def read_rules_file(spark: SparkSession, path: str) -> DataFrame:
+    """A JSON rules file (category -> keyword list) as a one-row rule document."""
+    document = spark.read.text(path, wholetext=True)
+    return document.select(F.lit("file").alias("rule_set"), F.col("value").alias("document"))
+
+
+def read_overrides_file(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of an overrides CSV with ``substring`` and ``category`` columns.
+
+    No rows when the file is missing, unreadable or lacks a column.  A single
+    task reads the file, so its row ids follow the order of the lines.
+    """
+    try:
+        rows = spark.read.csv(path, header=True, multiLine=True, quote='"', escape='"', encoding="UTF-8")
+        return rows.select(F.monotonically_increasing_id().alias("line_no"), "substring", "category")
+    except AnalysisException:
+        return spark.createDataFrame([], "line_no bigint, substring string, category string")

@@ -9,7 +9,7 @@ import math
 import duckdb
 
 TABLES = (
-    "statement_lines",
+    "statement_lines", "savings_lines", "customer_accounts",
     "export_files",
     "accounts",
     "rule_documents",

@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same, duck, duck_rows, spark_rows
-from saldo.plans import forecast, ledger_jobs, maintenance, recurring, reports, series
+from saldo.plans import customers, forecast, ledger_jobs, maintenance, recurring, reports, series
 
 CASES = [
     ("build_ledger", ledger_jobs.build_ledger, ledger_jobs.BUILD_LEDGER_SQL),
@@ -63,6 +63,9 @@ CASES = [
     ("ledger_listing", recurring.ledger_listing, recurring.LEDGER_LISTING_SQL),
     ("dedupe_statement_lines", maintenance.dedupe_statement_lines, maintenance.DEDUPE_STATEMENT_LINES_SQL),
     ("validate_statement_lines", maintenance.validate_statement_lines, maintenance.VALIDATE_STATEMENT_LINES_SQL),
+    ("monthly_cashflow_account_currency", customers.monthly_cashflow_account_currency, customers.MONTHLY_CASHFLOW_ACCOUNT_CURRENCY_SQL),
+    ("customer_net_worth", customers.customer_net_worth, customers.CUSTOMER_NET_WORTH_SQL),
+    ("reconcile_balances", customers.reconcile_balances, customers.RECONCILE_BALANCES_SQL),
 ]
 
 
