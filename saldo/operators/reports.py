@@ -208,15 +208,16 @@ def account_overview(accounts: DataFrame, ledger: DataFrame) -> DataFrame:
     lines, first and last transaction date, net of all amounts, and
     ``lines_after_close``: dated lines after the account's closing date, a
     sign of money moving on an account marked closed.  Accounts without lines
-    show 0 lines.  The account list grows with the data, so the join is left
-    to the planner (AQE broadcasts it only when it is small).
+    show 0 lines.  Lines are summed per day first, so a busy account joins as
+    a few rows.
     """
-    activity = ledger.join(accounts.select("account_id", "closed_on"), "account_id", "left").groupBy("account_id").agg(
-        F.count(F.lit(1)).alias("lines"),
+    days = ledger.groupBy("account_id", "date").agg(F.count(F.lit(1)).alias("lines"), money_sum(F.col("amount")).alias("net"))
+    activity = days.join(accounts.select("account_id", "closed_on"), "account_id").groupBy("account_id").agg(
+        F.sum("lines").alias("lines"),
         F.min("date").alias("first_date"),
         F.max("date").alias("last_date"),
-        money_sum(F.col("amount")).alias("net"),
-        F.count(F.when(F.col("date") > F.col("closed_on"), 1)).alias("lines_after_close"),
+        money_sum(F.col("net")).alias("net"),
+        F.sum(F.when(F.col("date") > F.col("closed_on"), F.col("lines"))).alias("lines_after_close"),
     )
     return accounts.join(activity, "account_id", "left").select(
         "account_id",

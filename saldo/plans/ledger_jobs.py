@@ -10,8 +10,9 @@ from saldo.functions.text import extract_merchant as merchant_of
 from saldo.functions.text import normalize_description as desc_norm_of
 from saldo.operators import recurring as RC
 from saldo.operators import reports as R
-from saldo.operators.categories import UNCATEGORIZED, compile_matcher, rule_entries, sql_literal
-from saldo.operators.ledger import LEDGER_COLUMNS, LEDGER_SCHEMA, distinct_lines, typed_lines
+from saldo.operators.categories import UNCATEGORIZED
+from saldo.operators.categories import categorize as label_lines
+from saldo.operators.ledger import LEDGER_COLUMNS, LEDGER_SCHEMA, LINE_KEY, distinct_lines, typed_lines
 from saldo.plans import common as C
 from saldo.plans.common import ledger_plan
 from saldo.session import new_output_dir, read_table
@@ -113,23 +114,18 @@ def apply_overrides(spark: SparkSession, data_dir: str) -> DataFrame:
 def rule_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each account's lines that each rule set categorises (before overrides).
 
-    All rule sets are evaluated in one projection over one scan of the ledger,
-    then stacked and counted in a single aggregate.
+    Every rule set adds a column to the lines, which are then stacked and counted
+    in a single aggregate.
     """
     docs = read_table(spark, data_dir, "rule_documents")
-    names = [r.rule_set for r in docs.select("rule_set").distinct().limit(10_001).collect()]
-    if len(names) > 10_000:
-        raise ValueError("too many rule sets to compare in one pass")
-    lines = typed_lines(distinct_lines(read_table(spark, data_dir, "statement_lines")))
-    lines = lines.withColumn("_folded", F.lower("description"))
-    cols = []
-    for name in sorted(names):
-        entries = rule_entries(RS.rules_for(docs, name))
-        if entries is None:
-            raise ValueError(f"rule set {name} is too large to compare in one projection")
-        cat = compile_matcher("_folded", entries, sql_literal(UNCATEGORIZED), folded=True)
-        cols.append(F.struct(F.lit(name).alias("rule_set"), (cat != UNCATEGORIZED).alias("hit")))
-    stacked = lines.select("account_id", F.explode(F.array(*cols)).alias("r"))
+    names = sorted(r.rule_set for r in docs.select("rule_set").distinct().collect())
+    typed = typed_lines(read_table(spark, data_dir, "statement_lines"))
+    lines = distinct_lines(typed.select(*LINE_KEY, "account_id", F.lower("description").alias("_folded")))
+    hits = []
+    for i, name in enumerate(names):
+        lines = label_lines(lines, RS.rules_for(docs, name), text_col="_folded", out_col=f"_set{i}", folded=True)
+        hits.append(F.struct(F.lit(name).alias("rule_set"), (F.col(f"_set{i}") != UNCATEGORIZED).alias("hit")))
+    stacked = lines.select("account_id", F.explode(F.array(*hits)).alias("r"))
     return (
         stacked.groupBy(F.col("r.rule_set").alias("rule_set"), "account_id")
         .agg(F.count(F.lit(1)).alias("lines"), F.count(F.when(F.col("r.hit"), 1)).alias("categorised"))

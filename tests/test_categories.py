@@ -104,3 +104,16 @@ def test_ledger_keeps_bad_rows_and_dedupes(spark):
     assert got[3].type == "expense" and got[3].year is None and got[3].category == "Uncategorized"
     assert got[4].description == " | turbo" and got[4].category == "Transport" and got[4].type == "income"
     assert str(got[2].month) == "2024-01-01" and got[2].merchant == "MLYNEK"
+
+
+def test_rule_coverage_of_large_rule_sets(spark, sf0001, monkeypatch):
+    """Rule sets too large to collect are matched by joins, with equal results."""
+    from saldo.operators import categories
+    from saldo.plans.ledger_jobs import rule_coverage
+
+    def shares():
+        return sorted(map(tuple, rule_coverage(spark, sf0001).collect()))
+
+    expected = shares()
+    monkeypatch.setattr(categories, "MAX_KEYWORDS", 10)
+    assert expected and shares() == expected
