@@ -6,6 +6,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import textwrap
 
 import numpy as np
 import pyarrow as pa
@@ -248,6 +249,32 @@ def test_licences(spark):
     }
 
 
+def test_wrapped_licences_and_headers(spark):
+    texts = {license: text for license, text in licenses.TEMPLATES}  # the last of each licence is its full text
+    gnu = """# This program is free software; you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation; either version {0} of the License, or
+# (at your option) any later version.
+#
+# This program is distributed in the hope that it will be useful,
+# but WITHOUT ANY WARRANTY; without even the implied warranty of
+# MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+# GNU General Public License for more details.
+
+import os
+"""
+    wanted = ["MIT", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "MPL-2.0", "Apache-2.0", "CC-BY-4.0"]
+    # A made-up holder and other line breaks than the template's.
+    rows = [(f"{x}/LICENSE", textwrap.fill(texts[x].replace("<copyright holders>", "Ann Example"), 60)) for x in wanted]
+    rows += [(f"{x}/src/a.py", "x = 1") for x in wanted] + [(f"header/{v}.py", gnu.format(v)) for v in (2, 3)]
+    rows += [("story.txt", "A tale of a river.\n" * 50 + "Released under the MIT License.\n" + "It went on and on.\n" * 50)]
+    rows += [("other/LICENSE", "You need a license from Ann Example to read, copy or sell this book.")]
+    templates = spark.createDataFrame(list(licenses.TEMPLATES), "license string, text string")
+    got = {r.path: r.license for r in licenses.scan(spark.createDataFrame(rows, "path string, text string"), templates).collect()}
+    want = {f"{x}/{name}": x for x in wanted for name in ("LICENSE", "src/a.py")}
+    assert got == want | {"header/2.py": "GPL-2.0", "header/3.py": "GPL-3.0", "story.txt": "MIT", "other/LICENSE": None}
+
+
 def test_spot_signatures(spark, docs):
     spots = spot_signatures
     rows = spots.with_next(docs, {"signatures": spots.signatures(F.col("text"))}).collect()
