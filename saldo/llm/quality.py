@@ -4,12 +4,13 @@ Simple heuristics vote on every document.  Expectation-maximisation estimates
 how far each can be trusted, which gives every document a probability of being
 good.  A linear scorer over hashed byte trigrams learns from these soft labels
 and then judges all documents, also where the heuristics disagree or are
-silent.
+silent.  Abusive texts are never good, however well they are written.
 """
 
 from __future__ import annotations
 
 import operator
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -27,6 +28,30 @@ BUCKETS = 4096
 #: Texts with at least this probability of being good are kept.
 ACCEPT = 0.3
 
+#: Insults in English, German, French and Spanish, in small letters.
+INSULTS = frozenset(
+    """
+    idiot idiots idiotic moron morons moronic imbecile imbeciles cretin cretins stupid dumb dumbass dumbasses retard retards retarded
+    loser losers scum scumbag scumbags trash garbage filth filthy vermin pathetic worthless disgusting despicable clown clowns fool fools
+    jerk jerks bastard bastards bitch bitches asshole assholes arsehole arseholes dickhead dickheads fuck fucking fucker fuckers
+    motherfucker motherfuckers shit shitty bullshit cunt cunts whore whores slut sluts twat wanker wankers prick douchebag
+    idioten idiotin idiotisch dummkopf dumm trottel depp deppen vollidiot schwachkopf blödmann arschloch arschlöcher scheiße scheisse
+    schlampe hure hurensohn wichser fotze missgeburt abschaum drecksau dreckskerl mistkerl versager widerlich erbärmlich wertlos ekelhaft
+    idiote idiotes imbécile imbéciles crétin crétins débile débiles abruti abrutis connard connards connasse salaud salauds salope salopes
+    pute putain enculé enculés merde ordure ordures racaille minable pathétique dégoûtant
+    idiota idiotas imbécil estúpido estúpida estúpidos estúpidas tonto tonta gilipollas cabrón cabrones pendejo pendejos puta puto mierda
+    escoria basura patético patética asqueroso asquerosa inútil maricón zorra
+    """.split()
+)
+_WORD = re.compile(r"\w+")
+
+
+def abusive(text: str) -> bool:
+    """Whether a text insults: at least twice, and with one word in 200 or more.
+    A single such word may be harmless, or quoted."""
+    words = _WORD.findall(text.lower())
+    return sum(map(INSULTS.__contains__, words)) >= max(2, len(words) / 200)
+
 
 def _among(characters: str) -> np.ndarray:
     out = np.zeros(256)
@@ -100,14 +125,15 @@ class QualityModel:
 
     def probability(self, text: str | None) -> float:
         found = _trigrams(text or "")
-        if not len(found):
+        if not len(found) or abusive(text):
             return 0.0
         score = float(self.weights[found].mean()) + self.weights[BUCKETS] * _stutter(text.split()) - self.centre
         return float(1 / (1 + np.exp(-np.clip(_evidence(len(found)) * score + self.bias, -30, 30))))
 
     def column(self, text: str) -> Column:
         """The probability that the text in column ``text`` is good, as a column.
-        Null texts and those under three bytes have nothing to judge and get 0."""
+        Abusive texts get 0, as do null texts and those under three bytes, which have
+        nothing to judge."""
 
         @F.pandas_udf(T.DoubleType())
         def score(texts: pd.Series) -> pd.Series:

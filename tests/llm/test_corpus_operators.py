@@ -157,6 +157,16 @@ def test_quality_keeps_prose(spark):
     assert quality.fit(spark, docs.limit(0)).probability("anything at all") > 0.99
 
 
+def test_abusive_prose_is_rejected():
+    # Made-up remarks; the scorer judges everything else good.
+    model = quality.QualityModel(np.zeros(quality.BUCKETS + 1, np.float32), 0.0, 30.0, np.empty(0))
+    prose = "The river walks by the old stone market, and seven lamps light its quiet bridge. "
+    assert model.probability(prose + "You pathetic IDIOT, go home.") < quality.ACCEPT
+    assert model.probability(prose + "Du Trottel, du bist ein Versager.") < quality.ACCEPT
+    assert model.probability(prose + "A clown waved from the boat.") >= quality.ACCEPT
+    assert model.probability(60 * prose + "'Idiot!' he cried, and 'fool!' she answered.") >= quality.ACCEPT
+
+
 def test_label_model_finds_the_unreliable_labeller():
     rng = np.random.default_rng(1)
     truth = rng.random(5000) < 0.7
