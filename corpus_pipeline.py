@@ -26,10 +26,14 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document, that with the smallest doc_id, of every near-duplicate group.
-    Rows with a null doc_id stay; rows that share a doc_id stay or go together."""
-    found = simhash.near_duplicates(spark, docs, shingle=4, max_distance=4)
-    return docs.join(found.where("doc_id <> component_id").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """One row of every near-duplicate group: that with the smallest doc_id, and any
+    one of those that share it.  Null ids come last."""
+    # The row numbers are stored, as they could differ if they were computed again.
+    rows = cut_lineage(docs.withColumn("row", F.monotonically_increasing_id()), spark, "numbered_documents")
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
+    found = simhash.near_duplicates(spark, rows.select(key.alias("doc_id"), "text"), shingle=4, max_distance=4)
+    copies = found.where("doc_id.row <> component_id.row").select("doc_id.row")
+    return rows.join(copies, "row", "left_anti").select(docs.columns)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

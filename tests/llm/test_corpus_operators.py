@@ -310,3 +310,13 @@ def test_pipeline_stages(spark):
         assert kept.columns == columns and 0 < kept.count() <= docs.count()
         docs = kept
     assert corpus_pipeline.STAGES[-1][1](spark, docs, folder).select("doc_id").distinct().count() == docs.count()
+
+
+def test_pipeline_keeps_one_row_of_each_group(spark):
+    import corpus_pipeline
+
+    river, lamp = "the river walks over seven quiet stones", "a green lamp lights the market by night"
+    rows = [(1, river), (1, river), (2, river), (None, river), (None, lamp), (None, lamp), (5, "nothing like the others at all, this one")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(1, river), (None, lamp), rows[-1]], key=str)
