@@ -69,8 +69,8 @@ class SortedLists:
             alive &= weights @ upper >= bar[:, None]
             if alive.sum() <= 4 * k * len(queries):
                 break
-        query, vector = np.nonzero(alive)  # resolve the scores of what is left
-        score = (queries @ self.vectors.T)[query, vector]
+        query, vector = np.nonzero(alive)  # resolve the scores of what is left, and of nothing else
+        score = np.concatenate([self.vectors[left] @ q for q, left in zip(queries, alive)])
         order = np.lexsort((self.ids[vector], -score, query))
         starts = np.searchsorted(query[order], np.arange(len(queries)))
         place = np.arange(len(order)) - starts[query[order]]

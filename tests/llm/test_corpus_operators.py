@@ -142,6 +142,24 @@ def test_top_k_equals_brute_force(spark):
     assert sorted(map(tuple, got)) == want
 
 
+def test_top_k_scores_only_what_the_bounds_leave():
+    scored = []
+
+    class Counted(np.ndarray):
+        def __array_ufunc__(self, ufunc, method, *inputs, **options):
+            result = getattr(ufunc, method)(*map(np.asarray, inputs), **options)
+            scored.append(result.size)
+            return result
+
+    vectors = np.random.default_rng(5).integers(-9, 9, (2000, 4)).astype(float)
+    vectors[:20] *= 50  # a few stand out
+    lists = vector_search.SortedLists(vectors, np.arange(2000))
+    lists.vectors = vectors.view(Counted)
+    query, vector, score = lists.best(vectors[:10], np.arange(10), 3)
+    assert 30 <= sum(scored) <= 4 * 3 * 10
+    assert score.tolist() == [vectors[q] @ vectors[v] for q, v in zip(query, vector)]
+
+
 def test_quality_keeps_prose(spark):
     rng = random.Random(6)
     words = "the river of stone and a quiet market by seven lamps in green fields walks over it".split()
