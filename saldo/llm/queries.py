@@ -10,7 +10,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saldo.llm import global_encoding, packing, personal_data, quality, simhash, spot_signatures, token_counts, vector_search
+from saldo.llm import (
+    alignment,
+    collision_search,
+    global_encoding,
+    packing,
+    personal_data,
+    quality,
+    simhash,
+    spelling,
+    spot_signatures,
+    token_counts,
+    vector_search,
+)
 from saldo.llm.pretokens import tokenizer_file
 from saldo.session import read_table
 
@@ -89,3 +101,22 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     counts = token_counts.count_tokens(docs, tokenizer_file("byte_bpe_50k.json"))
     return counts.withColumn("over_limit", F.col("n_tokens") > 512)
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentence-piece tokenizer correspond in every document."""
+    docs = read_table(spark, data_dir, "documents")
+    return alignment.align_documents(spark, docs, tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usual form of every frequent word of the documents, after one in 97 pairs of
+    document and word has lost a letter."""
+    docs = read_table(spark, data_dir, "documents")
+    return spelling.variants(spark, spelling.word_counts(docs, typo_every=97))
+
+
+def near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest vectors found for every hundredth one among all others."""
+    vectors = collision_search.usable_vectors(read_table(spark, data_dir, "embeddings"))
+    return collision_search.nearest(spark, vectors, vectors.where("vec_id % 100 = 0"), k=10)
