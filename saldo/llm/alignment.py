@@ -148,8 +148,8 @@ class Aligner:
         if len(self.known) > self.max_pieces:
             self._forget()
         new = [k for k in keys if k not in self.known]
-        if new:
-            self._learn(new)
+        for i in range(0, len(new), 4096):  # the tokenizer's own records of a text are large
+            self._learn(new[i : i + 4096])
         return np.fromiter(map(self.known.__getitem__, keys), np.int64, len(keys))
 
 
@@ -226,7 +226,7 @@ def _blocks(docs: DataFrame, byte_tokenizer: str, piece_tokenizer: str, block_by
     return docs.select("doc_id", "text").mapInArrow(compute, schema)
 
 
-def align_documents(spark: SparkSession, docs: DataFrame, byte_tokenizer: str, piece_tokenizer: str, block_bytes: int = 8_000_000) -> DataFrame:
+def align_documents(spark: SparkSession, docs: DataFrame, byte_tokenizer: str, piece_tokenizer: str, block_bytes: int = 4_000_000) -> DataFrame:
     """How the tokens of two tokenizers correspond in every row of ``docs``
     (doc_id, text).
 
