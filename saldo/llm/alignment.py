@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import functools
 import hashlib
-import os
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 
 from saldo.llm import pretokens as pre
 from saldo.llm.pair_merges import byte_symbols
+from saldo.llm.tokenizers_json import PieceEncoder
 from saldo.session import cut_lineage
 
 
@@ -77,28 +78,27 @@ class Aligner:
     """Aligns distinct pieces of text and remembers a bounded number of them.
 
     Each has its token numbers, groups as text, and links (a << 32 | b).  A piece
-    that a tokenizer does not give back byte by byte is marked as ``lossy``.
+    that B does not give back byte by byte is marked as ``lossy``; A always does.
     """
 
     def __init__(self, byte_tokenizer: str, piece_tokenizer: str, max_pieces: int = 300_000):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer
-
-        self.a = Tokenizer.from_file(byte_tokenizer)
-        self.a.encode_special_tokens = True  # their strings in a text are ordinary text
-        self.a.no_truncation()
-        self.a.no_padding()
-        byte_of = {s: i for i, s in enumerate(byte_symbols())}
-        names = [self.a.id_to_token(i) for i in range(self.a.get_vocab_size())]
-        self.bytes_a = [bytes(byte_of[c] for c in n) if all(c in byte_of for c in n) else n.encode() for n in names]
+
+        self.a = PieceEncoder(byte_tokenizer)
+        self.a.library.encode_special_tokens = True  # their strings in a text are ordinary text
+        size = {s: 1 for s in byte_symbols()}
+        names = [self.a.library.id_to_token(i) for i in range(self.a.library.get_vocab_size())]
+        self.sizes_a = np.array([sum(size.get(c, len(c.encode())) for c in n) for n in names])
         self.b = SentencePieceProcessor(model_file=piece_tokenizer)
         names = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         self.bytes_b = [bytes([int(n[3:5], 16)]) if self.b.is_byte(i) else n.replace("▁", " ").encode() for i, n in enumerate(names)]
-        if any(" " in n.lstrip(" ") or "\n" in n for n in (b.decode("latin-1") for i, b in enumerate(self.bytes_b) if not self.b.is_byte(i))):
+        if any("▁" in n.lstrip("▁") or "\n" in n for n in names):
             raise ValueError("the piece vocabulary joins words, so texts cannot be cut at spaces")
         self.space = self.b.piece_to_id("▁")
-        self.sizes_a, self.sizes_b = (np.array([*map(len, x)]) for x in (self.bytes_a, self.bytes_b))
+        self.sizes_b = np.array([*map(len, self.bytes_b)])
+        #: Every id as text with what may follow it: another of its side, the other side, or the next group.
+        ids = [*map(str, range(max(len(self.sizes_a), len(self.sizes_b))))]
+        self.inner, self.last_a, self.last_b = (np.array([i + mark for i in ids], object) for mark in ",|;")
         self.max_pieces = max_pieces
         self._forget()
 
@@ -112,44 +112,51 @@ class Aligner:
 
     def _pieces_b(self, texts: list[str]) -> list[list[int]]:
         """B's ids; B adds a space itself, which is taken away where there was none."""
-        ids = self.b.encode([t[1:] if t[:1] == " " else t for t in texts], num_threads=1)
-        return [i[1:] if t[:1] != " " and i[:1] == [self.space] else i for t, i in zip(texts, ids)]
-
-    def _learn(self, keys: list[str]) -> None:
+        found = self.b.encode([t[1:] if t[:1] == " " else t for t in texts], num_threads=1)
+        for i, t in enumerate(texts):
+            if t[:1] != " ":
+                found[i] = found[i][1:]
+            elif t == " ":
+                found[i] = [self.space]
+        return found
+
+    def _learn(self, keys: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Align the pieces of ``keys`` and return their numbers and links."""
         texts = [pre.piece_of(k) for k in keys]
-        a = [e.ids for e in self.a.encode_batch(texts, add_special_tokens=False)]
-        b = [[self.space] if t == " " else i for t, i in zip(texts, self._pieces_b(texts))]
+        flat_a, n_a = self.a.encode(keys)
+        b = self._pieces_b(texts)
+        flat_b, n_b = np.fromiter(itertools.chain.from_iterable(b), np.int64), np.array([*map(len, b)], np.int64)
         lossy = np.zeros(len(keys), np.int64)
-        for i, text in enumerate(texts):
-            raw = text.encode()
-            if b"".join([self.bytes_b[x] for x in b[i]]) != raw or b"".join([self.bytes_a[x] for x in a[i]]) != raw:
-                a[i], b[i], lossy[i] = [], [], 1
-        n_a, n_b = np.array([*map(len, a)], np.int64), np.array([*map(len, b)], np.int64)
-        flat_a, flat_b = (np.array([x for ids in side for x in ids], np.int64) for side in (a, b))
-        starts_a, starts_b = np.cumsum(n_a) - n_a, np.cumsum(n_b) - n_b
-        held = n_a > 0
+        if b"".join(map(self.bytes_b.__getitem__, flat_b.tolist())) != "".join(texts).encode():
+            lossy[:] = [b"".join(map(self.bytes_b.__getitem__, ids)) != t.encode() for t, ids in zip(texts, b)]
+            flat_a, flat_b = flat_a[np.repeat(lossy == 0, n_a)], flat_b[np.repeat(lossy == 0, n_b)]
+            n_a, n_b = n_a * (1 - lossy), n_b * (1 - lossy)
+        starts_a, starts_b, held = np.cumsum(n_a) - n_a, np.cumsum(n_b) - n_b, n_a > 0
         at_a, at_b, link_a, link_b = align(np.cumsum(self.sizes_a[flat_a]), np.cumsum(self.sizes_b[flat_b]), starts_a[held], starts_b[held])
         piece = np.repeat(np.arange(len(keys)), n_a)
         n_groups, n_links = np.bincount(piece[at_a], minlength=len(keys)), np.bincount(piece[link_a], minlength=len(keys))
-        names_a, names_b = [*map(str, flat_a.tolist())], [*map(str, flat_b.tolist())]
-        parts, i, j = [], 0, 0
-        for p, q in zip((at_a + 1).tolist(), (at_b + 1).tolist()):
-            parts.append(",".join(names_a[i:p]) + "|" + ",".join(names_b[j:q]))
-            i, j = p, q
-        ends = np.cumsum(n_groups)
-        self.groups += [";".join(parts[e - n : e]) for e, n in zip(ends.tolist(), n_groups.tolist())]
-        self.numbers = np.concatenate([self.numbers, np.stack([n_a, n_b, n_groups, n_links, lossy], 1)])
-        self.first_link = np.concatenate([self.first_link, len(self.links) + np.cumsum(n_links) - n_links])
-        self.links = np.concatenate([self.links, flat_a[link_a] << 32 | flat_b[link_b]])
+        # Groups as text: A's ids of a group come after B's of the groups before, and the other way round.
+        words = np.empty(len(flat_a) + len(flat_b), object)
+        for flat, ends, others, last in ((flat_a, at_a, np.concatenate([[0], at_b + 1]), self.last_a), (flat_b, at_b, np.append(at_a + 1, 0), self.last_b)):
+            group = np.repeat(np.arange(len(ends)), np.diff(ends, prepend=-1))
+            marked = self.inner[flat]
+            marked[ends] = last[flat[ends]]
+            words[np.arange(len(flat)) + others[group]] = marked
+        words, ends = words.tolist(), np.cumsum(n_a + n_b).tolist()
+        self.groups += ["".join(words[i:j]) for i, j in zip([0, *ends], ends)]
         self.known.update(zip(keys, range(len(self.known), len(self.known) + len(keys))))
+        return np.stack([n_a, n_b, n_groups, n_links, lossy], 1), flat_a[link_a].astype(np.int64) << 32 | flat_b[link_b]
 
     def pieces(self, keys: list[str]) -> np.ndarray:
         """Where the pieces of ``keys`` are remembered; new ones are aligned first."""
         if len(self.known) > self.max_pieces:
             self._forget()
         new = [k for k in keys if k not in self.known]
-        for i in range(0, len(new), 4096):  # the tokenizer's own records of a text are large
-            self._learn(new[i : i + 4096])
+        if new:
+            # In portions, as the tokenizers' own records of a text are large.
+            numbers, links = zip(*[self._learn(new[i : i + 16_384]) for i in range(0, len(new), 16_384)])
+            self.numbers, self.links = np.concatenate([self.numbers, *numbers]), np.concatenate([self.links, *links])
+            self.first_link = np.cumsum(self.numbers[:, 3]) - self.numbers[:, 3]
         return np.fromiter(map(self.known.__getitem__, keys), np.int64, len(keys))
 
 
@@ -182,7 +189,7 @@ def _align_texts(own: Aligner, texts: pa.Array):
     numbers = np.stack([np.bincount(text, own.numbers[at, i][codes], len(texts)) for i in range(4)], 1).astype(np.int64)
     words = np.array([own.groups[i] for i in at.tolist()], object)[codes]
     cuts = np.searchsorted(text, np.arange(len(texts) + 1)).tolist()
-    groups = [";".join(words[a:b].tolist()) for a, b in zip(cuts, cuts[1:])]
+    groups = ["".join(words[a:b].tolist())[:-1] for a, b in zip(cuts, cuts[1:])]
 
     pair, times = _summed(text * len(keys) + codes, np.ones(len(codes), np.int64))  # distinct pieces of each text
     text, piece = np.divmod(pair, max(1, len(keys)))
@@ -238,7 +245,7 @@ def align_documents(spark: SparkSession, docs: DataFrame, byte_tokenizer: str, p
     the id pair, over all links; and groups_sha256, the digest of the groups
     (``a1,a2|b1;a3|b2,b3``).
 
-    Texts that are null, empty or not given back byte by byte by a tokenizer have
+    Texts that are null, empty or not given back byte by byte by B have
     zeros and an empty digest.  Repeated rows count as documents each; an empty
     table gives an empty result; further columns are ignored.
     """

@@ -47,7 +47,7 @@ class PieceEncoder:
         word = piece[1:].lower()
         return [word] if word.isalpha() and piece[0] == " " else self._WORDS.findall(piece.lower())
 
-    def _encode(self, keys: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, keys: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all keys' pieces, one after another, and their number for each key."""
         texts = [pre.piece_of(k) for k in keys]
         words: list[list[str]] = []
@@ -76,7 +76,7 @@ class PieceEncoder:
             self._forget()
         new = [k for k in keys if k not in self.known]
         if new:
-            ids, sizes = self._encode(new)
+            ids, sizes = self.encode(new)
             self.starts = np.concatenate([self.starts, len(self.flat) + np.cumsum(sizes) - sizes])
             self.sizes = np.concatenate([self.sizes, sizes])
             self.flat = np.concatenate([self.flat, ids])

@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from saldo.llm import alignment, collision_search, spelling
+from saldo.llm.pair_merges import byte_symbols
 from saldo.llm.pretokens import tokenizer_file
 
 BYTES, PIECES = "byte_bpe_50k.json", "piece_bpe_32k.model"
@@ -30,8 +31,9 @@ def aligned(own: alignment.Aligner, text: str | None) -> tuple[list[int], list[i
     """Ids and byte ends of both tokenizers over the whole text, by the libraries alone."""
     if not text:
         return [], [], [], []
-    a, b = own.a.encode(" " + text, add_special_tokens=False).ids, own.b.encode(text)
-    raw_a, raw_b = [own.bytes_a[i] for i in a], [own.bytes_b[i] for i in b]
+    a, b = own.a.library.encode(" " + text, add_special_tokens=False).ids, own.b.encode(text)
+    byte_of = {s: i for i, s in enumerate(byte_symbols())}
+    raw_a, raw_b = [bytes(byte_of[c] for c in own.a.library.id_to_token(i)) for i in a], [own.bytes_b[i] for i in b]
     if not b"".join(raw_a) == b"".join(raw_b) == (" " + text).encode():
         return [], [], [], []
     return a, b, np.cumsum([*map(len, raw_a)]).tolist(), np.cumsum([*map(len, raw_b)]).tolist()
