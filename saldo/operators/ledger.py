@@ -106,22 +106,25 @@ def build_ledger(
     rules: DataFrame,
     overrides: DataFrame,
     keep_rule_category: bool = False,
+    whole_lines: bool = False,
 ) -> DataFrame:
     """The categorised ledger: distinct lines, typed, keyword rules, then overrides.
 
     ``rules`` is a rules_table of one rule set, ``overrides`` an overrides_table.
     With ``keep_rule_category`` the rule-only category stays as ``category_rules``.
 
-    Lines are typed and labelled before repeated ones are dropped: only typed
-    columns that a report needs are then shuffled, and filters on the category
-    read a finished column.
+    Repeated lines are dropped last for reports: only the few typed columns that
+    a report needs are then shuffled, and filters on the category read a finished
+    column.  With ``whole_lines`` they are dropped first: every column is shuffled
+    either way, and parsing then runs in all tasks after the shuffle instead of
+    the few that scan the files.  The rows are the same.
     """
-    typed = typed_lines(lines).withColumn("_folded", F.lower(F.col("description")))
+    typed = typed_lines(distinct_lines(lines) if whole_lines else lines).withColumn("_folded", F.lower(F.col("description")))
     rule_list, override_list = ledger_entries(rules, overrides)
     ruled = categorize(typed, rules, text_col="_folded", folded=True, entries=rule_list)
     labelled = apply_overrides(ruled, overrides, text_col="_folded", folded=True, entries=override_list)
     cols = list(LEDGER_COLUMNS) + (["category_rules"] if keep_rule_category else [])
-    return distinct_lines(labelled.select(*cols))
+    return labelled.select(*cols) if whole_lines else distinct_lines(labelled.select(*cols))
 
 
 def file_position(file_name: Column, line_no: Column) -> Column:

@@ -44,7 +44,7 @@ def build_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the categorised ledger from all staged statement lines, write it as a
     table below the shared folder and return the stored table."""
     path = new_output_dir(spark, "ledger")
-    write_ledger(ledger_plan(spark, data_dir), path)
+    write_ledger(ledger_plan(spark, data_dir, whole_lines=True), path)
     return read_ledger(spark, path)
 
 

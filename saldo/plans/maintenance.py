@@ -10,16 +10,14 @@ from saldo.operators import maintenance as M
 from saldo.operators import recurring as RC
 from saldo.operators import reports as R
 from saldo.operators.categories import apply_overrides
-from saldo.operators.ledger import LEDGER_COLUMNS, build_ledger
+from saldo.operators.ledger import LEDGER_COLUMNS
 from saldo.plans import common as C
-from saldo.plans.common import STANDARD_RULES, ledger_plan
+from saldo.plans.common import MERGE_CUTOFF, ledger_plan
 from saldo.plans.ledger_jobs import read_ledger, write_ledger
 from saldo.session import cut_lineage, new_output_dir, read_table
-from saldo.sources.rules import overrides_table, rules_for
+from saldo.sources.rules import overrides_table
 
 EXPORT_YEAR = 2024
-# Lines loaded before this instant form the existing ledger of the merge job.
-MERGE_CUTOFF = "2025-01-01 00:00:00"
 
 CSV_OPTIONS = {
     "header": "true",
@@ -80,7 +78,7 @@ def export_ledger_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the ledger once, write the monthly summary, category breakdown, top
     expenses and recurring payments, and return the row count of each table."""
-    ledger = cut_lineage(ledger_plan(spark, data_dir), spark, "ledger")
+    ledger = cut_lineage(ledger_plan(spark, data_dir, whole_lines=True), spark, "ledger")
     out = new_output_dir(spark, "reports")
     tables = {
         "monthly_income_expense": R.monthly_income_expense(ledger),
@@ -118,7 +116,7 @@ def relabel_after_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge edits into the overrides, recategorise the ledger with them, store the
     relabelled ledger and report every line whose category changes."""
     merged = _merged_overrides(spark, data_dir)
-    ledger = ledger_plan(spark, data_dir, keep_rule_category=True)
+    ledger = ledger_plan(spark, data_dir, keep_rule_category=True, whole_lines=True)
     relabelled = apply_overrides(
         ledger.withColumnRenamed("category", "old_category"), merged, out_col="category"
     )
@@ -128,22 +126,12 @@ def relabel_after_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _ledger_of(lines: DataFrame, spark: SparkSession, data_dir: str) -> DataFrame:
-    rules = rules_for(read_table(spark, data_dir, "rule_documents"), STANDARD_RULES)
-    overrides = overrides_table(read_table(spark, data_dir, "manual_overrides"))
-    return build_ledger(lines, rules, overrides)
-
-
 def ledger_merge_new_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert lines loaded from the cut-off on into the ledger built from earlier
     loads; the merge is applied twice to show that a repeated run changes nothing."""
-    lines = read_table(spark, data_dir, "statement_lines")
-    # Same type as the column (wall-clock, no time zone), so the cut-off does
-    # not move with the session time zone.
-    cutoff = F.lit(MERGE_CUTOFF).cast(lines.schema["loaded_at"].dataType)
     base_path = new_output_dir(spark, "ledger_base")
-    write_ledger(_ledger_of(lines.where(F.col("loaded_at") < cutoff), spark, data_dir), base_path)
-    incoming = _ledger_of(lines.where(F.col("loaded_at") >= cutoff), spark, data_dir)
+    write_ledger(ledger_plan(spark, data_dir, loads=lambda loaded: loaded < MERGE_CUTOFF, whole_lines=True), base_path)
+    incoming = ledger_plan(spark, data_dir, loads=lambda loaded: loaded >= MERGE_CUTOFF, whole_lines=True)
     current = read_ledger(spark, base_path)
     for step in ("merge", "merge_again"):
         path = new_output_dir(spark, f"ledger_{step}")

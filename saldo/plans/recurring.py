@@ -69,7 +69,7 @@ def recurring_commitment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_expenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten largest single expenses of each account, ranked."""
-    return RC.top_expenses(ledger_plan(spark, data_dir), 10).select(
+    return RC.top_expenses(ledger_plan(spark, data_dir, whole_lines=True), 10).select(
         "account_id", F.col("rank").cast("int").alias("rank"), "file_name", "line_no", "date",
         "description", "amount", "category",
     )
@@ -77,7 +77,7 @@ def top_expenses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_expenses_all_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten largest single expenses over all accounts, ranked."""
-    return RC.top_expenses(ledger_plan(spark, data_dir), 10, keys=()).select(
+    return RC.top_expenses(ledger_plan(spark, data_dir, whole_lines=True), 10, keys=()).select(
         F.col("rank").cast("int").alias("rank"), "account_id", "file_name", "line_no", "date",
         "description", "amount", "category",
     )

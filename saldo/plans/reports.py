@@ -42,7 +42,7 @@ def _grid(spark: SparkSession, cells: DataFrame, row: str, col: str, value: str)
 
 def monthly_category_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spending per month and category per account as a zero-filled long grid."""
-    cells = R.monthly_category_cells(ledger_plan(spark, data_dir))
+    cells = R.monthly_category_cells(ledger_plan(spark, data_dir, whole_lines=True))
     return _grid(spark, cells, "month", "category", "amount")
 
 
@@ -90,7 +90,7 @@ def category_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def expenses_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spending lines of the ledger with the positive spend amount."""
-    return R.expenses_only(ledger_plan(spark, data_dir))
+    return R.expenses_only(ledger_plan(spark, data_dir, whole_lines=True))
 
 
 def split_labelled(spark: SparkSession, data_dir: str) -> DataFrame:
