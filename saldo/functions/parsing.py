@@ -69,9 +69,12 @@ def parse_amount(raw: Column) -> Column:
 
 def amount_from_clean(s: Column) -> Column:
     """:func:`parse_amount` of text already passed through :func:`clean_number_text`."""
+    # The third decimal place decides the rounding; a cast would round the others into it.
+    point = F.instr(s, ".")
+    short = F.when(point > 0, F.substring(s, F.lit(1), point + 3)).otherwise(s)
     return F.when(
         s.rlike(_NUMBER),
-        F.round(s.try_cast("decimal(38,10)"), 2).try_cast("decimal(18,2)"),
+        F.round(short.try_cast("decimal(38,10)"), 2).try_cast("decimal(18,2)"),
     )
 
 

@@ -10,8 +10,8 @@ one task, so the ordered computations are decomposed:
   the same day 0; only the per-day table is windowed;
 * positions in the ledger listing are per-day offsets (a window over days)
   plus the row number within (account, day);
-* group statistics are ordinary aggregates (count, avg, stddev_pop, min_by,
-  mode), all partially aggregated before the shuffle.
+* statistics of a series of payments, those of its gaps included, come from a
+  single aggregate that is partially computed before the shuffle.
 """
 
 from __future__ import annotations
@@ -75,27 +75,32 @@ def payment_intervals(ledger: DataFrame, keys: Sequence[str] = ACCOUNT) -> DataF
 
 
 def recurring_groups(
-    intervals: DataFrame,
+    expenses: DataFrame,
     keys: Sequence[str] = ACCOUNT,
     min_occurrences: int = MIN_OCCURRENCES,
     target_interval_days: float = TARGET_INTERVAL_DAYS,
     interval_tolerance: float = INTERVAL_TOLERANCE,
     count_accounts: bool = False,
 ) -> DataFrame:
-    """Series statistics per (keys, desc_norm), kept when the group qualifies.
+    """Series statistics per (keys, desc_norm) of :func:`expense_lines`, kept when
+    the group qualifies.
 
     Qualifies: at least ``min_occurrences`` payments (undated ones count), at
     least one gap, and a mean gap within the target +/- tolerance, inclusive.
     Only the mean is tested.
+
+    One aggregate, without ordering the payments: gaps add up to the time from
+    first to last date, there is one less than dated payments, and only those
+    between different days have a square.  The days of a group are bounded by the
+    calendar.
     """
     g = [*as_list(keys), "desc_norm"]
     aggs = [
         F.count(F.lit(1)).alias("n_payments"),
         exact_mean(F.col("amount")).alias("avg_amount"),
         F.stddev_pop(F.col("amount").cast("double")).alias("std_amount"),
-        F.avg("gap_days").cast("double").alias("mean_interval_days"),
-        F.stddev_pop(F.col("gap_days").cast("double")).alias("std_interval_days"),
-        F.count("gap_days").alias("n_gaps"),
+        (F.count("date") - 1).alias("n_gaps"),
+        F.array_sort(F.collect_set("date")).alias("days"),
         F.min("date").alias("first_date"),
         F.max("date").alias("last_date"),
         F.min_by("description", "ord").alias("example_description"),
@@ -105,28 +110,52 @@ def recurring_groups(
         aggs.append(F.count_distinct("account_id").alias("accounts"))
     lo = target_interval_days - interval_tolerance
     hi = target_interval_days + interval_tolerance
-    stats = intervals.groupBy(*g).agg(*aggs)
-    keep = (
-        (F.col("n_payments") >= min_occurrences)
-        & (F.col("n_gaps") >= 1)
-        & F.col("mean_interval_days").between(lo, hi)
-    )
+    total = F.datediff("last_date", "first_date").cast("long")
+    following = F.slice("days", F.lit(2), F.size("days"))
+    # The last day has no following one, so its square is NULL and left out.
+    squares = F.transform(F.arrays_zip(F.col("days").alias("d"), following.alias("e")), lambda x: F.pow(F.datediff(x["e"], x["d"]), F.lit(2)).cast("long"))
+    sum_squares = F.aggregate(squares, F.lit(0).cast("long"), lambda held, s: held + F.coalesce(s, F.lit(0)))
+    n = F.col("n_gaps")
+    stats = expenses.groupBy(*g).agg(*aggs).where((F.col("n_payments") >= min_occurrences) & (n >= 1))
+    stats = stats.withColumn("mean_interval_days", total / n).where(F.col("mean_interval_days").between(lo, hi))
+    stats = stats.withColumn("std_interval_days", F.sqrt((n * sum_squares - total * total).cast("double")) / n)
     cols = [
         *g, "example_description", "category", "n_payments", "avg_amount", "std_amount",
         "mean_interval_days", "std_interval_days", "first_date", "last_date",
     ] + (["accounts"] if count_accounts else [])
-    return stats.where(keep).select(*cols)
+    return stats.select(*cols)
 
 
 def find_recurring(ledger: DataFrame, keys: Sequence[str] = ACCOUNT, **params) -> DataFrame:
     """Recurring payments (subscriptions, rent, bills) per group and description key."""
-    return recurring_groups(payment_intervals(ledger, keys), keys, **params)
+    return recurring_groups(expense_lines(ledger), keys, **params)
+
+
+def upcoming_payments(ledger: DataFrame, keys: Sequence[str] = ACCOUNT, **params) -> DataFrame:
+    """When each recurring payment is next due, and which ones have stopped.
+
+    ``next_date`` is the last payment plus the mean gap in whole days (halves
+    up); ``as_of`` the group's latest ledger date, income included.  A payment is
+    ``stopped`` once it is overdue by more than the tolerance of the gaps.
+    """
+    k = as_list(keys)
+    tolerance = params.get("interval_tolerance", INTERVAL_TOLERANCE)
+    latest = ledger.groupBy(*k).agg(F.max("date").alias("as_of"))
+    series = find_recurring(ledger, keys, **params)
+    due = (series.join(latest, k) if k else series.crossJoin(latest)).withColumn(
+        "next_date", F.date_add("last_date", F.floor(F.col("mean_interval_days") + 0.5).cast("int"))
+    )
+    days_left = F.datediff("next_date", "as_of")
+    return due.select(
+        *k, "desc_norm", "example_description", "category", "last_date", "as_of", "next_date",
+        F.col("avg_amount").alias("amount"), days_left.alias("days_left"), (days_left < -tolerance).alias("stopped"),
+    )
 
 
-def recurring_details(intervals: DataFrame, series: DataFrame, keys: Sequence[str] = ACCOUNT) -> DataFrame:
+def recurring_details(expenses: DataFrame, series: DataFrame, keys: Sequence[str] = ACCOUNT) -> DataFrame:
     """The individual payments of each detected series (undated ones included)."""
     g = [*as_list(keys), "desc_norm"]
-    return intervals.join(series.select(*g), g, "left_semi")
+    return expenses.join(series.select(*g), g, "left_semi")
 
 
 def top_recurring(series: DataFrame, keys: Sequence[str] = ACCOUNT, n: int = 20) -> DataFrame:
@@ -201,11 +230,11 @@ def ledger_listing(ledger: DataFrame, keys: Sequence[str] = ACCOUNT) -> DataFram
     )
 
 
-def approx_distinct_descriptions(intervals: DataFrame, keys: Sequence[str] = ACCOUNT, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_descriptions(expenses: DataFrame, keys: Sequence[str] = ACCOUNT, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct desc_norm per group and month (HyperLogLog++ sketch)."""
     k = as_list(keys)
     return (
-        intervals.where(F.col("date").isNotNull())
+        expenses.where(F.col("date").isNotNull())
         .groupBy(*k, F.trunc("date", "MM").alias("month"))
         .agg(F.approx_count_distinct("desc_norm", rsd).alias("distinct_desc"))
     )

@@ -9,6 +9,7 @@ raw rows, so their cost follows the result size.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -174,23 +175,19 @@ def category_list(ledger: DataFrame, keys: Sequence[str] = ACCOUNT) -> DataFrame
 def filter_period(ledger: DataFrame, year=None, month: str | None = None) -> DataFrame:
     """Dashboard filter: optional year and optional ``yyyy-MM`` month, combined with AND.
 
-    A year that is not an integer is ignored; a month text not of the form
+    A year that is not a whole number is ignored; a month text not of the form
     ``yyyy-MM`` matches nothing.  Undated rows never pass while a filter is set.
-    Written on ``year`` and ``month`` so that a ledger stored partitioned by
-    them is pruned at the scan.
+    Both filters test ``year``, by which stored ledgers are partitioned, so only
+    that year's files are read.
     """
     out = ledger
-    try:
-        y = int(year) if year is not None and str(year).strip() != "" else None
-    except (TypeError, ValueError):
-        y = None
-    if y is not None:
-        out = out.where(F.col("year") == F.lit(y))
+    whole = re.fullmatch(r"\s*([+-]?[0-9]+)(\.0*)?\s*", str(year))
+    if whole:
+        out = out.where(F.col("year") == int(whole[1]))
     if month is not None:
-        import re
-
         if re.fullmatch(r"[0-9]{4}-[0-9]{2}", month):
-            out = out.where(F.col("month") == F.try_to_date(F.lit(month + "-01"), "yyyy-MM-dd"))
+            start = F.try_to_date(F.lit(month + "-01"), "yyyy-MM-dd")
+            out = out.where((F.col("year") == int(month[:4])) & (F.col("month") == start))
         else:
             out = out.where(F.lit(False))
     return out

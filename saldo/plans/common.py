@@ -12,6 +12,8 @@ from saldo.session import read_table
 from saldo.sources.rules import overrides_table, rules_for
 
 STANDARD_RULES = "standard"
+# The tables that a ledger is made from.
+LEDGER_TABLES = ("statement_lines", "rule_documents", "manual_overrides")
 # Lines loaded from this instant on are new to a ledger or model kept from before.
 MERGE_CUTOFF = "2025-01-01 00:00:00"
 
@@ -70,7 +72,7 @@ def sql_amount(x: str) -> str:
     s = f"regexp_replace(replace({x}, ',', '.'), '[^0-9.\\-]', '', 'g')"
     return (
         f"(CASE WHEN regexp_full_match({s}, '-?([0-9]+\\.?[0-9]*|\\.[0-9]+)') "
-        f"THEN TRY_CAST(round(TRY_CAST({s} AS DECIMAL(38,10)), 2) AS DECIMAL(18,2)) END)"
+        f"THEN TRY_CAST(round(TRY_CAST(regexp_replace({s}, '([.][0-9]{{3}})[0-9]+$', '\\1') AS DECIMAL(38,10)), 2) AS DECIMAL(18,2)) END)"
     )
 
 

@@ -10,6 +10,7 @@ from saldo.functions.parsing import flow_type
 from saldo.functions.text import extract_merchant
 from saldo.operators.categories import apply_overrides, categorize
 from saldo.plans.common import STANDARD_RULES
+from saldo.plans.maintenance import report_tables
 from saldo.session import new_output_dir, read_table
 from saldo.sources import exports as X
 from saldo.sources.rules import overrides_table, read_overrides_file, read_rules_file, rules_for, rules_table
@@ -73,3 +74,41 @@ def ledger_from_files(spark: SparkSession, export_dir: str, rules_file: str, ove
     """
     files = X.read_export_folder(spark, export_dir)
     return _store_ledger(spark, files, rules_table(read_rules_file(spark, rules_file)), overrides_table(read_overrides_file(spark, overrides_file)))
+
+
+def file_reports(spark: SparkSession, export_dir: str, rules_file: str, overrides_file: str, top: int = 10) -> dict[str, DataFrame]:
+    """The four reports of a folder of exports, by name: monthly summary, category
+    breakdown, the ``top`` largest expenses and recurring payments."""
+    ledger = ledger_from_files(spark, export_dir, rules_file, overrides_file)
+    return report_tables(ledger.withColumn("file_name", F.regexp_replace("path", "^landing/", "")), top)
+
+
+def reports_from_files(
+    spark: SparkSession, export_dir: str, rules_file: str, overrides_file: str, out_dir: str, top: int = 10
+) -> DataFrame:
+    """Write the four reports of a folder of exports as tables below ``out_dir``,
+    which must not hold them yet, and return them in one long table, read back."""
+    for name, table in file_reports(spark, export_dir, rules_file, overrides_file, top).items():
+        table.write.parquet(f"{out_dir}/{name}")
+    return read_reports(spark, out_dir)
+
+
+def read_reports(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Written reports as (report, account_id, month, item, description, amount)."""
+    none, item = F.lit(None), F.col
+    summary = F.explode(F.array(*[F.struct(F.lit(m).alias("item"), F.col(m).alias("amount")) for m in ("income", "expense", "net")]))
+    monthly = spark.read.parquet(f"{out_dir}/monthly_income_expense").select("account_id", "month", summary.alias("s"))
+    parts = {
+        "monthly_income_expense": (monthly, item("month"), item("s.item"), none, item("s.amount")),
+        "monthly_category_breakdown": (None, item("month"), item("category"), none, item("amount")),
+        "top_expenses": (None, none, item("rank"), item("description"), item("amount")),
+        "find_recurring": (None, none, item("desc_norm"), item("example_description"), item("avg_amount")),
+    }
+    found = None
+    for name, (table, month, what, description, amount) in parts.items():
+        part = (table if table is not None else spark.read.parquet(f"{out_dir}/{name}")).select(
+            F.lit(name).alias("report"), "account_id", month.cast("date").alias("month"), what.cast("string").alias("item"),
+            description.cast("string").alias("description"), amount.cast("double").alias("amount"),
+        )
+        found = part if found is None else found.unionByName(part)
+    return found

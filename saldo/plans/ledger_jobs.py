@@ -145,9 +145,7 @@ def dashboard_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.when(F.col("category") == UNCATEGORIZED, 1)).alias("uncategorized"),
         F.min(F.when(amt < 0, amt)).alias("largest_expense"),
     )
-    from saldo.plans.recurring import stored_intervals
-
-    found = RC.recurring_groups(stored_intervals(spark, year_rows))
+    found = RC.find_recurring(year_rows)
     series = found.groupBy("account_id").agg(F.count(F.lit(1)).alias("recurring_series"))
     return summary.join(series, "account_id", "left").select(
         "account_id",

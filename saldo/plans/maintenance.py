@@ -75,22 +75,27 @@ def export_ledger_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_ledger_csv(spark, path)
 
 
-def write_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the ledger once, write the monthly summary, category breakdown, top
-    expenses and recurring payments, and return the row count of each table."""
-    ledger = cut_lineage(ledger_plan(spark, data_dir, whole_lines=True), spark, "ledger")
-    out = new_output_dir(spark, "reports")
-    tables = {
+def report_tables(ledger: DataFrame, top: int = 10) -> dict[str, DataFrame]:
+    """The four reports of a ledger: monthly summary, category breakdown, top
+    expenses and recurring payments."""
+    return {
         "monthly_income_expense": R.monthly_income_expense(ledger),
         "monthly_category_breakdown": R.monthly_category_breakdown(ledger),
-        "top_expenses": RC.top_expenses(ledger, 10).select(
+        "top_expenses": RC.top_expenses(ledger, top).select(
             "account_id", F.col("rank").cast("int").alias("rank"), "file_name", "line_no", "date",
             "description", "amount", "category",
         ),
         "find_recurring": RC.find_recurring(ledger),
     }
+
+
+def write_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the ledger once, write the monthly summary, category breakdown, top
+    expenses and recurring payments, and return the row count of each table."""
+    ledger = cut_lineage(ledger_plan(spark, data_dir, whole_lines=True), spark, "ledger")
+    out = new_output_dir(spark, "reports")
     counts = []
-    for name, df in tables.items():
+    for name, df in report_tables(ledger).items():
         df.write.parquet(f"{out}/{name}")
         counts.append((name, spark.read.parquet(f"{out}/{name}").count()))
     return spark.createDataFrame(counts, "report string, rows bigint")

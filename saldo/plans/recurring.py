@@ -18,53 +18,53 @@ SERIES_COLUMNS = [
 INTERVAL_INPUT = ["account_id", "file_name", "line_no", "date", "description", "amount", "category", "desc_norm", "ord"]
 
 
-def stored_intervals(spark: SparkSession, ledger: DataFrame, keys=("account_id",)) -> DataFrame:
-    """Payment gaps over expense lines stored once below the shared folder
-    (the gap computation reads them twice)."""
-    expenses = cut_lineage(RC.expense_lines(ledger).select(*INTERVAL_INPUT), spark, "expense_lines")
-    return RC.payment_gaps(expenses, keys)
-
-
-def _intervals(spark: SparkSession, data_dir: str, keys=("account_id",)) -> DataFrame:
-    return stored_intervals(spark, ledger_plan(spark, data_dir), keys)
+def _expenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return RC.expense_lines(ledger_plan(spark, data_dir)).select(*INTERVAL_INPUT)
 
 
 def payment_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days since the previous payment with the same description key, for every spending line."""
-    return _intervals(spark, data_dir).select(
+    # The gap computation reads the lines twice, so they are stored.
+    expenses = cut_lineage(_expenses(spark, data_dir), spark, "expense_lines")
+    return RC.payment_gaps(expenses).select(
         "file_name", "line_no", "account_id", "desc_norm", "date", "gap_days"
     )
 
 
 def find_recurring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recurring payments per account: descriptions paid at least three times about monthly."""
-    return RC.recurring_groups(_intervals(spark, data_dir))
+    return RC.recurring_groups(_expenses(spark, data_dir))
 
 
 def find_recurring_all_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recurring-payment detection over all accounts pooled, grouped by description key alone."""
-    return RC.recurring_groups(_intervals(spark, data_dir, keys=()), keys=(), count_accounts=True)
+    return RC.recurring_groups(_expenses(spark, data_dir), keys=(), count_accounts=True)
 
 
 def recurring_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """The individual payments behind each detected recurring series."""
-    intervals = _intervals(spark, data_dir)
-    series = RC.recurring_groups(intervals)
-    return RC.recurring_details(intervals, series).select(
+    expenses = cut_lineage(_expenses(spark, data_dir), spark, "expense_lines")
+    return RC.recurring_details(expenses, RC.recurring_groups(expenses)).select(
         "account_id", "desc_norm", "file_name", "line_no", "date", "description", "amount", "category"
     )
 
 
 def top_recurring(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty most frequent, most recent recurring series of each account, ranked."""
-    return RC.top_recurring(RC.recurring_groups(_intervals(spark, data_dir))).select(
+    return RC.top_recurring(RC.recurring_groups(_expenses(spark, data_dir))).select(
         "account_id", *SERIES_COLUMNS, F.col("rank").cast("int").alias("rank")
     )
 
 
 def recurring_commitment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per account: number of recurring series and their combined typical amount."""
-    return RC.recurring_commitment(RC.recurring_groups(_intervals(spark, data_dir)))
+    return RC.recurring_commitment(RC.recurring_groups(_expenses(spark, data_dir)))
+
+
+def upcoming_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next due date and amount of every recurring payment, and whether it has stopped."""
+    ledger = ledger_plan(spark, data_dir).select("account_id", "file_name", "line_no", "date", "description", "amount", "category")
+    return RC.upcoming_payments(cut_lineage(ledger, spark, "payment_lines"))
 
 
 def top_expenses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +92,7 @@ def ledger_listing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate number of distinct spending description keys per account and month."""
-    return RC.approx_distinct_descriptions(_intervals(spark, data_dir))
+    return RC.approx_distinct_descriptions(_expenses(spark, data_dir))
 
 
 # DuckDB statements of the jobs above, over the raw tables (tests).
@@ -140,6 +140,13 @@ RECURRING_COMMITMENT_SQL = _SERIES_SQL + """
 SELECT account_id, count(*) AS n_series, sum(avg_amount) AS monthly_total, max(last_date) AS last_payment
 FROM series GROUP BY account_id"""
 
+UPCOMING_PAYMENTS_SQL = _SERIES_SQL + """,
+latest AS (SELECT account_id, max(date) AS as_of FROM ledger GROUP BY account_id),
+due AS (SELECT s.*, l.as_of, last_date + CAST(floor(mean_interval_days + 0.5) AS INTEGER) AS next_date
+        FROM series s JOIN latest l USING (account_id))
+SELECT account_id, desc_norm, example_description, category, last_date, as_of, next_date, avg_amount AS amount,
+       CAST(next_date - as_of AS INTEGER) AS days_left, next_date - as_of < -4 AS stopped FROM due"""
+
 TOP_EXPENSES_SQL = LEDGER_SQL + """
 SELECT account_id, CAST(row_number() OVER (PARTITION BY account_id ORDER BY amount, ord_date, file_name, ord_pos) AS INTEGER) AS rank,
        file_name, line_no, date, description, amount, category

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -64,3 +66,37 @@ def drop_intermediates(spark: SparkSession) -> int:
         path = spark._jvm.org.apache.hadoop.fs.Path(_intermediates.pop())
         dropped += path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
     return dropped
+
+
+def _path_in_store(spark: SparkSession, path: str):
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found, found.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def result_dir(spark: SparkSession, job: str, data_dir: str, tables: Sequence[str]) -> str:
+    """Where the kept result of ``job`` over ``tables`` of a data folder lies.
+
+    The name is a digest of the tables' files, so changed inputs get a result of
+    their own and an old one is never taken for theirs.
+    """
+    seen = []
+    for table in tables:
+        for file in sorted(read_table(spark, data_dir, table).inputFiles()):
+            path, store = _path_in_store(spark, file)
+            status = store.getFileStatus(path)
+            seen.append((file, status.getLen(), status.getModificationTime()))
+    return f"{shared_dir(spark)}/saldo/kept/{job}_{hashlib.sha256(repr(seen).encode()).hexdigest()[:32]}"
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    found, store = _path_in_store(spark, path)
+    return store.exists(found)
+
+
+def keep_result(spark: SparkSession, written: str, path: str) -> None:
+    """Move a completely written folder to ``path``, unless another run was first.
+    A run that is cut off before leaves nothing there."""
+    source, (target, store) = _path_in_store(spark, written)[0], _path_in_store(spark, path)
+    store.mkdirs(target.getParent())
+    if not store.exists(target):
+        store.rename(source, target)

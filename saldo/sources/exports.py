@@ -63,8 +63,8 @@ def bank_of(path: Column) -> Column:
 
 
 def account_of(path: Column) -> Column:
-    """Account id: the digits after ``acct_`` in the path."""
-    return F.regexp_extract(path, r"acct_([0-9]+)", 1).cast("bigint")
+    """Account id: the digits after ``acct_`` in the path, NULL without them."""
+    return F.regexp_extract(path, r"acct_([0-9]+)", 1).try_cast("bigint")
 
 
 def read_export_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -264,7 +264,9 @@ def file_report(files: DataFrame) -> DataFrame:
         "delimiter",
         F.coalesce("data_lines", F.lit(0)).alias("data_lines"),
         "mapping",
-        F.when(F.col("encoding").isNull(), F.lit("undecodable: not UTF-8 and no code page fits")).alias("error"),
+        F.when(F.col("encoding").isNull(), F.lit("undecodable: not UTF-8 and no code page fits"))
+        .when(account_of(F.col("path")).isNull(), F.lit("no account number in the path"))
+        .alias("error"),
     )
 
 
@@ -284,13 +286,13 @@ LOCALE_COLUMNS = {
 def locale_rows(files: DataFrame, prefix: str = "landing/nbk/", code_page: str = "cp1250", delimiter: str = ";") -> DataFrame:
     """Bulk read of one known dialect, as the upload path reads a file.
 
-    Only files with ``prefix`` in their path whose bytes are not valid UTF-8 are read, as
-    ``code_page`` text with ``delimiter``.  Columns are found by trimmed header
+    Only files whose path starts with ``prefix`` and whose bytes are not valid UTF-8
+    are read, as ``code_page`` text with ``delimiter``.  Columns are found by trimmed header
     name (first occurrence).  ``date`` is the posting date whenever the file has
     a posting-date column, even where its value is missing, else the
     transaction date.  Text columns stay raw (empty fields missing).
     """
-    chosen = files.where((F.instr(F.concat(F.lit("/"), "path"), F.lit("/" + prefix)) > 0) & ~F.is_valid_utf8(F.col("content")))
+    chosen = files.where(F.col("path").startswith(prefix) & ~F.is_valid_utf8(F.col("content")))
     text = F.translate(F.decode(F.col("content"), "ISO-8859-1"), _UPPER_LATIN1, _code_page_table(code_page))
     lines = chosen.select("path", F.posexplode(split_records(text, F.lit(delimiter))).alias("pos", "line")).where(
         F.col("line") != ""

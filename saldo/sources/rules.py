@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from saldo.session import cut_lineage
+
 RULES_MAP_TYPE = "map<string,array<string>>"
 
 
@@ -69,11 +72,12 @@ def read_rules_file(spark: SparkSession, path: str) -> DataFrame:
 def read_overrides_file(spark: SparkSession, path: str) -> DataFrame:
     """The lines of an overrides CSV with ``substring`` and ``category`` columns.
 
-    No rows when the file is missing, unreadable or lacks a column.  A single
-    task reads the file, so its row ids follow the order of the lines.
+    No rows when the file is missing, unreadable or lacks a column; to find that
+    out it is read here, once, and stored.  A single task reads the file, so its
+    row ids follow the order of the lines.
     """
     try:
         rows = spark.read.csv(path, header=True, multiLine=True, quote='"', escape='"', encoding="UTF-8")
-        return rows.select(F.monotonically_increasing_id().alias("line_no"), "substring", "category")
-    except AnalysisException:
+        return cut_lineage(rows.select(F.monotonically_increasing_id().alias("line_no"), "substring", "category"), spark, "overrides_file")
+    except (PySparkException, Py4JJavaError):
         return spark.createDataFrame([], "line_no bigint, substring string, category string")

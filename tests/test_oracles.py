@@ -52,6 +52,7 @@ CASES = [
     ("find_recurring", recurring.find_recurring, recurring.FIND_RECURRING_SQL),
     ("recurring_details", recurring.recurring_details, recurring.RECURRING_DETAILS_SQL),
     ("recurring_commitment", recurring.recurring_commitment, recurring.RECURRING_COMMITMENT_SQL),
+    ("upcoming_payments", recurring.upcoming_payments, recurring.UPCOMING_PAYMENTS_SQL),
     ("top_expenses", recurring.top_expenses, recurring.TOP_EXPENSES_SQL),
     ("top_recurring", recurring.top_recurring, recurring.TOP_RECURRING_SQL),
     ("find_recurring_all_accounts", recurring.find_recurring_all_accounts, recurring.FIND_RECURRING_ALL_ACCOUNTS_SQL),
