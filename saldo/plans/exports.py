@@ -11,7 +11,7 @@ from saldo.functions.text import extract_merchant
 from saldo.operators.categories import apply_overrides, categorize
 from saldo.plans.common import STANDARD_RULES
 from saldo.plans.maintenance import report_tables
-from saldo.session import new_output_dir, read_table
+from saldo.session import cut_lineage, new_output_dir, read_table
 from saldo.sources import exports as X
 from saldo.sources.rules import overrides_table, read_overrides_file, read_rules_file, rules_for, rules_table
 
@@ -21,13 +21,23 @@ EXPORT_LEDGER_COLUMNS = (
 )
 
 
+def _table_lines(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Lines and encodings of the export table.  Files are decoded once: the lines
+    are stored, and both the report and the rows read them."""
+    files = read_table(spark, data_dir, "export_files").select("path", "content")
+    return cut_lineage(X.file_lines(files), spark, "export_lines"), X.decode_files(files).select("path", "encoding")
+
+
+def _reported(spark: SparkSession, lines: DataFrame, encodings: DataFrame) -> DataFrame:
+    X.layout_report(encodings, lines).write.parquet(new_output_dir(spark, "export_file_report"))
+    return lines
+
+
 def ingest_bank_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed rows of every data line of every export; the per-file encoding,
     delimiter and header mapping (and any decoding failure) are written to a
     report table below the shared folder."""
-    files = read_table(spark, data_dir, "export_files")
-    X.file_report(files).write.parquet(new_output_dir(spark, "export_file_report"))
-    return X.export_rows(files)
+    return X.typed_rows(_reported(spark, *_table_lines(spark, data_dir)))
 
 
 def ingest_locale_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,10 +51,9 @@ def map_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     return X.header_map(X.file_lines(files))
 
 
-def _store_ledger(spark: SparkSession, files: DataFrame, rules: DataFrame, overrides: DataFrame) -> DataFrame:
+def _store_ledger(spark: SparkSession, lines: DataFrame, encodings: DataFrame, rules: DataFrame, overrides: DataFrame) -> DataFrame:
     """Write the report of the files and their categorised ledger; return the ledger."""
-    X.file_report(files).write.parquet(new_output_dir(spark, "export_file_report"))
-    rows = X.export_rows(files)
+    rows = X.typed_rows(_reported(spark, lines, encodings))
     typed = (
         rows.withColumn("merchant", extract_merchant(F.col("description")))
         .withColumn("type", flow_type(F.col("amount")))
@@ -62,7 +71,7 @@ def build_ledger_from_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     as a table, with a report of files that fail to decode."""
     rules = rules_for(read_table(spark, data_dir, "rule_documents"), STANDARD_RULES)
     overrides = overrides_table(read_table(spark, data_dir, "manual_overrides"))
-    return _store_ledger(spark, read_table(spark, data_dir, "export_files"), rules, overrides)
+    return _store_ledger(spark, *_table_lines(spark, data_dir), rules, overrides)
 
 
 def ledger_from_files(spark: SparkSession, export_dir: str, rules_file: str, overrides_file: str) -> DataFrame:
@@ -72,8 +81,7 @@ def ledger_from_files(spark: SparkSession, export_dir: str, rules_file: str, ove
     ``path`` is relative to the folder.  Without a readable overrides file with
     both columns the ledger has no overrides; a missing rules file is an error.
     """
-    files = X.read_export_folder(spark, export_dir)
-    return _store_ledger(spark, files, rules_table(read_rules_file(spark, rules_file)), overrides_table(read_overrides_file(spark, overrides_file)))
+    return _store_ledger(spark, *X.folder_lines(spark, export_dir), rules_table(read_rules_file(spark, rules_file)), overrides_table(read_overrides_file(spark, overrides_file)))
 
 
 def file_reports(spark: SparkSession, export_dir: str, rules_file: str, overrides_file: str, top: int = 10) -> dict[str, DataFrame]:

@@ -16,12 +16,15 @@ Files that no rule can decode are reported by path and yield no rows.
 from __future__ import annotations
 
 import codecs
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saldo.functions.parsing import parse_amount, parse_date, strip_space
 from saldo.functions.text import build_description
+from saldo.session import cut_lineage
+from saldo.sources.large_files import csv_records
 
 # The ledger columns a bank export feeds, with every accepted header spelling
 # (after trimming).  The U+FFFD spellings come from files re-saved as UTF-8
@@ -67,35 +70,40 @@ def account_of(path: Column) -> Column:
     return F.regexp_extract(path, r"acct_([0-9]+)", 1).try_cast("bigint")
 
 
-def read_export_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file below ``folder`` as (path, content), ``path`` relative to it."""
-    root = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    root = root.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(root).toString()
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
-    return files.select(F.expr(f"substring(path, {len(root) + 2})").alias("path"), "content")
+def _undefined(latin1: Column, codec: str) -> Column:
+    """True if a byte of the text stands for nothing in the code page."""
+    bad = "".join(f"\\x{{{ord(c):x}}}" for c in _undefined_bytes(codec))
+    return latin1.rlike(f"[{bad}]") if bad else F.lit(False)
+
+
+def _encoding(path: Column, is_utf8: Column, undefined: dict[str, Column]) -> Column:
+    """The encoding of a file, NULL when undecodable."""
+    found = F.when(is_utf8, F.lit("utf-8"))
+    for bank, codec in BANK_CODE_PAGES.items():
+        found = found.when((bank_of(path) == bank) & ~undefined[codec], F.lit(codec))
+    return found
+
+
+def _decoded(content: Column, encoding: Column) -> Column:
+    latin1 = F.decode(content, "ISO-8859-1")
+    text = F.when(encoding == "utf-8", F.decode(content, "UTF-8"))
+    for codec in BANK_CODE_PAGES.values():
+        text = text.when(encoding == codec, F.translate(latin1, _UPPER_LATIN1, _code_page_table(codec)))
+    return text
+
+
+def _without_bom(content: Column) -> Column:
+    return F.when(F.substring(content, 1, 3) == F.lit(BOM), F.substring(content, F.lit(4), F.length(content))).otherwise(content)
 
 
 def decode_files(files: DataFrame) -> DataFrame:
     """Add ``encoding`` (``utf-8``, ``cp1250``, ``iso8859_2`` or NULL when
     undecodable) and ``text`` to a table of ``(path, content)``."""
-    content = F.col("content")
-    has_bom = F.substring(content, 1, 3) == F.lit(BOM)
-    body = F.when(has_bom, F.expr("substring(content, 4)")).otherwise(content)
-    bank = bank_of(F.col("path"))
-    latin1 = F.decode(F.col("body"), "ISO-8859-1")
-    enc = F.when(F.is_valid_utf8(F.col("body")), F.lit("utf-8"))
-    text = F.when(F.col("encoding") == "utf-8", F.decode(F.col("body"), "UTF-8"))
-    for b, codec in BANK_CODE_PAGES.items():
-        bad = _undefined_bytes(codec)
-        ok = F.lit(True) if not bad else ~latin1.rlike("[" + "".join(f"\\x{{{ord(c):x}}}" for c in bad) + "]")
-        enc = enc.when((bank == b) & ok, F.lit(codec))
-        text = text.when(F.col("encoding") == codec, F.translate(latin1, _UPPER_LATIN1, _code_page_table(codec)))
-    return (
-        files.withColumn("body", body)
-        .withColumn("encoding", enc)
-        .withColumn("text", text)
-        .drop("body")
-    )
+    body = F.col("body")
+    undefined = {codec: _undefined(F.decode(body, "ISO-8859-1"), codec) for codec in BANK_CODE_PAGES.values()}
+    with_body = files.withColumn("body", _without_bom(F.col("content")))
+    coded = with_body.withColumn("encoding", _encoding(F.col("path"), F.is_valid_utf8(body), undefined))
+    return coded.withColumn("text", _decoded(body, F.col("encoding"))).drop("body")
 
 
 # Possessive quantifiers keep the patterns from recursing over long fields.
@@ -164,6 +172,37 @@ def file_lines(files: DataFrame) -> DataFrame:
     )
 
 
+def folder_lines(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The lines of every file below ``folder`` as :func:`file_lines` gives them, and
+    (path, encoding) of all files; ``path`` is relative to the folder.
+
+    A large file is read and split in many tasks.  Its records are stored once,
+    as its encoding depends on all of them.
+    """
+    root = unquote(spark._jvm.org.apache.hadoop.fs.Path(folder).toUri().getPath()).rstrip("/") + "/"
+
+    def relative(path: Column) -> Column:
+        return F.substring(path, F.locate(root, path) + len(root), F.length(path))
+
+    # File paths of text lines come as URIs, in which a plus sign is just that.
+    plain = F.url_decode(F.replace(F.col("path"), F.lit("+"), F.lit("%2B")))
+    records = csv_records(spark, folder).withColumn("path", relative(plain))
+    content = F.when(F.col("line_no") == 1, _without_bom(F.col("record"))).otherwise(F.col("record"))
+    records = cut_lineage(records.withColumn("record", content), spark, "csv_records")
+    latin1 = F.decode("record", "ISO-8859-1")
+    seen = records.groupBy("path").agg(
+        F.every(F.is_valid_utf8("record")).alias("utf8"), *[F.some(_undefined(latin1, c)).alias(c) for c in BANK_CODE_PAGES.values()]
+    )
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder).select(relative(F.col("path")).alias("path"))
+    undefined = {c: F.coalesce(c, F.lit(False)) for c in BANK_CODE_PAGES.values()}
+    encodings = files.join(seen, "path", "left").select("path", _encoding(F.col("path"), F.coalesce("utf8", F.lit(True)), undefined).alias("encoding"))
+    line = F.regexp_replace(_decoded(F.col("record"), F.col("encoding")), "\r$", "")
+    lines = records.join(encodings.where("encoding is not null"), "path").select(
+        "path", "encoding", "delimiter", F.col("line_no").cast("int").alias("line_no"), split_fields(line, F.col("delimiter")).alias("fields")
+    )
+    return lines, encodings
+
+
 def _is_standard(name: str, header: Column) -> Column:
     return strip_space(header).isin(*HEADER_ALIASES[name])
 
@@ -224,14 +263,14 @@ def _field(name: str) -> Column:
     return F.when(v != "", v)
 
 
-def export_rows(files: DataFrame) -> DataFrame:
-    """Typed transaction rows of every data line of every decodable export.
+def typed_rows(lines: DataFrame) -> DataFrame:
+    """Typed transaction rows of every data line of :func:`file_lines`.
 
     Columns: path, line_no, account_id, date, posting_date, description,
     amount, balance, currency.  Empty fields count as missing; the date falls
     back to the posting date in files without a transaction-date column.
     """
-    data = file_layout(file_lines(files)).where(F.col("line_no") > 1)
+    data = file_layout(lines).where(F.col("line_no") > 1)
     date_raw = F.when(F.col("pos_date").isNotNull(), _field("date")).otherwise(_field("posting_date"))
     return data.select(
         "path",
@@ -246,11 +285,10 @@ def export_rows(files: DataFrame) -> DataFrame:
     )
 
 
-def file_report(files: DataFrame) -> DataFrame:
-    """Per file: encoding used (NULL when undecodable), delimiter, data lines,
+def layout_report(encodings: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per file of ``encodings`` (path, encoding), whose lines are ``lines``: encoding used (NULL when undecodable), delimiter, data lines,
     the header mapping as ``column -> position`` and an error text."""
-    decoded = decode_files(files).select("path", "encoding")
-    heads = file_layout(file_lines(files)).where(F.col("line_no") == 1)
+    heads = file_layout(lines).where(F.col("line_no") == 1)
     mapping = F.map_from_entries(
         F.filter(
             F.array(*[F.struct(F.lit(s).alias("k"), F.col(f"pos_{s}").alias("v")) for s in STANDARD_COLUMNS]),
@@ -258,7 +296,7 @@ def file_report(files: DataFrame) -> DataFrame:
         )
     )
     info = heads.select("path", "delimiter", "data_lines", mapping.alias("mapping"))
-    return decoded.join(info, "path", "left").select(
+    return encodings.join(info, "path", "left").select(
         "path",
         "encoding",
         "delimiter",
@@ -270,6 +308,16 @@ def file_report(files: DataFrame) -> DataFrame:
     )
 
 
+def export_rows(files: DataFrame) -> DataFrame:
+    """:func:`typed_rows` of a table of files (path, content)."""
+    return typed_rows(file_lines(files))
+
+
+def file_report(files: DataFrame) -> DataFrame:
+    """:func:`layout_report` of a table of files (path, content)."""
+    return layout_report(decode_files(files).select("path", "encoding"), file_lines(files))
+
+
 # Header names of the upload path (one known dialect, names trimmed).
 LOCALE_COLUMNS = {
     "txn_date": "Data transakcji",
@@ -287,12 +335,13 @@ def locale_rows(files: DataFrame, prefix: str = "landing/nbk/", code_page: str =
     """Bulk read of one known dialect, as the upload path reads a file.
 
     Only files whose path starts with ``prefix`` and whose bytes are not valid UTF-8
-    are read, as ``code_page`` text with ``delimiter``.  Columns are found by trimmed header
+    are read (in a full path the landing folder may lie anywhere), as ``code_page`` text with ``delimiter``.  Columns are found by trimmed header
     name (first occurrence).  ``date`` is the posting date whenever the file has
     a posting-date column, even where its value is missing, else the
     transaction date.  Text columns stay raw (empty fields missing).
     """
-    chosen = files.where(F.col("path").startswith(prefix) & ~F.is_valid_utf8(F.col("content")))
+    full = F.col("path").rlike("^([A-Za-z][A-Za-z0-9+.-]*:|/)") & F.col("path").contains("/" + prefix)
+    chosen = files.where((F.col("path").startswith(prefix) | full) & ~F.is_valid_utf8(F.col("content")))
     text = F.translate(F.decode(F.col("content"), "ISO-8859-1"), _UPPER_LATIN1, _code_page_table(code_page))
     lines = chosen.select("path", F.posexplode(split_records(text, F.lit(delimiter))).alias("pos", "line")).where(
         F.col("line") != ""

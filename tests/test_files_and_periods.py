@@ -46,9 +46,9 @@ def test_command_writes_four_reports(spark, upload, capsys):
 
 
 def test_stray_file_is_named_and_stops_nothing(spark, upload):
-    files = X.read_export_folder(spark, f"{upload}/exports")
-    assert X.export_rows(files).where("account_id = 77").count() == 6
-    errors = {r.path: r.error for r in X.file_report(files).collect()}
+    lines, encodings = X.folder_lines(spark, f"{upload}/exports")
+    assert X.typed_rows(lines).where("account_id = 77").count() == 6
+    errors = {r.path: r.error for r in X.layout_report(encodings, lines).collect()}
     assert errors.pop("notes.txt") == "no account number in the path" and set(errors.values()) == {None}
 
 
