@@ -4,18 +4,16 @@ A line matches a keyword when its lower-cased description contains the
 lower-cased keyword as a literal substring (no word boundaries, no pattern
 characters); among matching keywords the one of highest priority wins.
 
-Rule sets are configuration, so they are collected to the driver after a size
-check and compiled into a single projection that runs in the scan stage:
+Rules and overrides are lists that people keep, so they are collected once and
+compiled into a column, in batch jobs and on streams alike.  No shuffle is added
+and the ledger is never joined to the rules.  The column comes in two forms with
+equal results:
 
 * up to ``CHAIN_LIMIT`` keywords, one CASE expression of ``contains`` tests in
   descending priority (whole-stage codegen, stops at the first hit);
 * above it, an Aho-Corasick automaton in an Arrow-batched pandas UDF, which
-  costs one pass over each description whatever the number of keywords.
-
-Either way no shuffle is added and the ledger is never joined to the rules.
-Rule sets above ``MAX_KEYWORDS`` are not collected: they are matched by an
-exact distributed join (:func:`join_matches`), which costs shuffles but holds
-nothing whole on the driver.
+  costs one pass over each description whatever the number of keywords.  Every
+  worker holds it, at about 300 bytes a keyword.
 """
 
 from __future__ import annotations
@@ -33,56 +31,6 @@ UNCATEGORIZED = "Uncategorized"
 
 # Keyword count up to which the CASE form is used.
 CHAIN_LIMIT = 256
-# Hard bound on a collected rule set; larger sets are refused, not truncated.
-MAX_KEYWORDS = 200_000
-
-
-def _collect_bounded(df: DataFrame, what: str) -> list | None:
-    """Rows of a small configuration table, or None when it exceeds MAX_KEYWORDS."""
-    rows = df.limit(MAX_KEYWORDS + 1).collect()
-    return None if len(rows) > MAX_KEYWORDS else rows
-
-
-# Gram length used to pair texts with keywords of at least this length.
-GRAM = 3
-
-
-def join_matches(texts: DataFrame, text_col: str, entries: DataFrame) -> DataFrame:
-    """Exact literal matching of any number of keywords, as Spark joins.
-
-    ``entries`` has ``priority, v, k`` (value and keyword).  Distinct
-    lower-cased texts are cut into grams at every position, of length
-    ``GRAM`` and of every shorter keyword length; each keyword is paired with
-    the grams equal to its own prefix of that length (an equi-join), and a
-    pair counts when the text really holds the whole keyword at that position.
-    Returns ``(_folded_text, best)``: the value of the highest-priority match.
-    """
-    kw = entries.where(F.col("k").isNotNull() & (F.col("k") != "")).select(
-        "priority", "v", F.lower("k").alias("k")
-    )
-    kw = kw.withColumn("glen", F.least(F.length("k"), F.lit(GRAM))).withColumn(
-        "gram", F.expr("substring(k, 1, glen)")
-    )
-    lengths = F.array(*[F.lit(n) for n in range(1, GRAM + 1)])
-    distinct = texts.select(F.lower(F.col(text_col)).alias("_folded_text")).distinct()
-    starts = F.sequence(F.lit(1), F.greatest(F.length("_folded_text"), F.lit(1)))
-    grams = distinct.select(
-        "_folded_text", F.explode(lengths).alias("glen")
-    ).select("_folded_text", "glen", F.explode(starts).alias("pos")).select(
-        "_folded_text", "glen", "pos", F.expr("substring(_folded_text, pos, glen)").alias("gram")
-    ).where(F.length("gram") == F.col("glen"))
-    pairs = grams.join(kw, ["gram", "glen"]).where(
-        F.expr("substring(_folded_text, pos, length(k)) = k")
-    )
-    return pairs.groupBy("_folded_text").agg(F.max_by("v", "priority").alias("best"))
-
-
-def _join_column(ledger: DataFrame, text_col: str, entries: DataFrame, out_col: str, default: Column, folded: bool) -> DataFrame:
-    best = join_matches(ledger, text_col, entries)
-    key = F.col(text_col) if folded else F.lower(F.col(text_col))
-    out = ledger.withColumn("_folded_text", key).join(best, "_folded_text", "left")
-    return out.withColumn(out_col, F.coalesce(F.col("best"), default)).drop("_folded_text", "best")
-
 
 def sql_literal(text: str) -> str:
     """``text`` as a Spark SQL string literal (backslashes and quotes escaped)."""
@@ -176,7 +124,7 @@ def _usable_overrides(overrides: DataFrame) -> DataFrame:
 
 
 def ledger_entries(rules: DataFrame, overrides: DataFrame) -> tuple[list, list]:
-    """Rule and override entries collected in one job (both size-checked)."""
+    """Rule and override entries, collected in one job."""
     both = rules.select(
         F.lit(True).alias("is_rule"), F.col("priority").cast("bigint"), F.col("category").alias("v"), F.col("keyword").alias("k")
     ).unionByName(
@@ -184,24 +132,20 @@ def ledger_entries(rules: DataFrame, overrides: DataFrame) -> tuple[list, list]:
             F.lit(False).alias("is_rule"), F.col("priority").cast("bigint"), F.col("category").alias("v"), F.col("substring").alias("k")
         )
     )
-    rows = _collect_bounded(both, "rule set and override list")
-    if rows is None:
-        return rule_entries(rules), override_entries(overrides)
+    rows = both.collect()
     rule = [(int(r.priority), r.v, r.k) for r in rows if r.is_rule]
     over = [(int(r.priority), r.v, r.k) for r in rows if not r.is_rule]
     return rule, over
 
 
-def rule_entries(rules: DataFrame) -> list[tuple[int, str, str]] | None:
-    """Collect a rules_table (priority, category, keyword); None above MAX_KEYWORDS."""
-    rows = _collect_bounded(rules.select("priority", "category", "keyword"), "rule set")
-    return None if rows is None else [(int(r.priority), r.category, r.keyword) for r in rows]
+def rule_entries(rules: DataFrame) -> list[tuple[int, str, str]]:
+    """A rules_table as (priority, category, keyword)."""
+    return [(int(r.priority), r.category, r.keyword) for r in rules.select("priority", "category", "keyword").collect()]
 
 
 def override_entries(overrides: DataFrame) -> list[tuple[int, str, str]]:
-    """Collect usable overrides: both fields trimmed, blank ones dropped."""
-    rows = _collect_bounded(_usable_overrides(overrides), "override list")
-    return None if rows is None else [(int(r.priority), r.category, r.substring) for r in rows]
+    """Usable overrides: both fields trimmed, blank ones dropped."""
+    return [(int(r.priority), r.category, r.substring) for r in _usable_overrides(overrides).collect()]
 
 
 def categorize(
@@ -216,11 +160,7 @@ def categorize(
     """Add ``out_col``: the category of the highest-priority matching keyword,
     ``Uncategorized`` when none matches (empty descriptions included).
     ``entries`` may carry the rules already collected."""
-    if force != "join":
-        entries = rule_entries(rules) if entries is None else entries
-    if force == "join" or entries is None:
-        table = rules.select("priority", F.col("category").alias("v"), F.col("keyword").alias("k"))
-        return _join_column(ledger, text_col, table, out_col, F.lit(UNCATEGORIZED), folded)
+    entries = rule_entries(rules) if entries is None else entries
     return ledger.withColumn(
         out_col, compile_matcher(text_col, entries, sql_literal(UNCATEGORIZED), force, folded)
     )
@@ -239,13 +179,7 @@ def apply_overrides(
     """Add ``out_col``: the category of the highest-priority matching override,
     else ``base_col``.  With no usable override it equals ``base_col``.
     ``entries`` may carry the overrides already collected."""
-    if force != "join":
-        entries = override_entries(overrides) if entries is None else entries
-    if force == "join" or entries is None:
-        table = _usable_overrides(overrides).select(
-            "priority", F.col("category").alias("v"), F.col("substring").alias("k")
-        )
-        return _join_column(ledger, text_col, table, out_col, F.col(base_col), folded)
+    entries = override_entries(overrides) if entries is None else entries
     return ledger.withColumn(
         out_col, compile_matcher(text_col, entries, f"`{base_col}`", force, folded)
     )

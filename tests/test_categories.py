@@ -37,7 +37,7 @@ CASES = [
 ]
 
 
-@pytest.mark.parametrize("force", ["chain", "automaton", "join"])
+@pytest.mark.parametrize("force", ["chain", "automaton"])
 def test_rules_last_match_wins(spark, force):
     docs = rule_docs(spark, {"standard": RULES})
     df = spark.createDataFrame([(d,) for d, _ in CASES], "description string")
@@ -57,7 +57,7 @@ def test_rules_table_positions(spark):
     assert sorted({r.priority for r in rows}) == [1, 2, 3, 4, 5]
 
 
-@pytest.mark.parametrize("force", [None, "join"])
+@pytest.mark.parametrize("force", ["chain", "automaton"])
 def test_overrides(spark, force):
     ov = overrides(
         spark,
@@ -106,14 +106,20 @@ def test_ledger_keeps_bad_rows_and_dedupes(spark):
     assert str(got[2].month) == "2024-01-01" and got[2].merchant == "MLYNEK"
 
 
-def test_rule_coverage_of_large_rule_sets(spark, sf0001, monkeypatch):
-    """Rule sets too large to collect are matched by joins, with equal results."""
-    from saldo.operators import categories
-    from saldo.plans.ledger_jobs import rule_coverage
+def test_stream_with_many_keywords_equals_batch(spark, tmp_path):
+    """300,000 made-up keywords, most of which occur in no text."""
+    from pyspark.sql import functions as F
 
-    def shares():
-        return sorted(map(tuple, rule_coverage(spark, sf0001).collect()))
+    from saldo.streaming import ledger_stream as LS
 
-    expected = shares()
-    monkeypatch.setattr(categories, "MAX_KEYWORDS", 10)
-    assert expected and shares() == expected
+    ids = spark.range(300_000)
+    rules = ids.select((F.col("id") + 1).cast("int").alias("priority"), F.concat(F.lit("c"), "id").alias("category"), F.concat(F.lit("Kw"), "id", F.lit("x")).alias("keyword"))
+    names = ["kw7x", "KW299999X kw5x", "kw12", "about kw123456x here", None]
+    table = lines(spark, [{"date": "2024-01-05", "amount": "-1,00", "counterparty": n} for n in names])
+    table.write.parquet(f"{tmp_path}/in/load")
+    over = overrides_table(overrides(spark, [(1, "here", "There")]))
+    batch = sorted((r.line_no, r.category) for r in build_ledger(table, rules, over).collect())
+    assert [c for _, c in batch] == ["c7", "c299999", "Uncategorized", "There", "Uncategorized"]
+    stream = LS.ledger_stream(LS.statement_stream(spark, f"{tmp_path}/in/*", table.schema), rules, over)
+    LS.start_ledger_ingest(stream, f"{tmp_path}/out", f"{tmp_path}/progress").awaitTermination()
+    assert sorted((r.line_no, r.category) for r in spark.read.parquet(f"{tmp_path}/out").collect()) == batch

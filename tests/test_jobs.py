@@ -92,7 +92,7 @@ def test_scan_reads_only_needed_columns(spark, sf0001):
 
 
 @pytest.mark.parametrize("rule_set", ["standard", "extended"])
-def test_three_matchers_agree(spark, sf0001, rule_set):
+def test_matchers_agree(spark, sf0001, rule_set):
     from saldo.operators.categories import categorize
     from saldo.operators.ledger import distinct_lines, typed_lines
     from saldo.session import read_table
@@ -102,9 +102,9 @@ def test_three_matchers_agree(spark, sf0001, rule_set):
     rules = rules_for(read_table(spark, sf0001, "rule_documents"), rule_set)
     results = [
         rows(categorize(lines, rules, force=mode).select("file_name", "line_no", "category_rules"))
-        for mode in ("chain", "automaton", "join")
+        for mode in ("chain", "automaton")
     ]
-    assert results[0] == results[1] == results[2]
+    assert results[0] == results[1]
 
 
 def test_results_survive_repartition(spark, sf0001):
