@@ -154,8 +154,9 @@ def match_notices(found: DataFrame, templates: DataFrame) -> DataFrame:
 
 
 def scan(files: DataFrame, templates: DataFrame, threshold: float = 0.6) -> DataFrame:
-    """``files`` (path, text and any other columns but those added) without the
-    text, with own_license, similarity, license and inherited_from.
+    """``files`` (path, text and any other columns) without the text, with
+    own_license, similarity, license and inherited_from, which replace columns of
+    the same names.
 
     ``own_license`` is that of the file's own notice, or of the whole text of a
     licence file, if it is at least ``threshold`` similar to a template.  ``license`` is the same or else that of
@@ -164,9 +165,10 @@ def scan(files: DataFrame, templates: DataFrame, threshold: float = 0.6) -> Data
     files of one directory give its most similar one, then the first by name.
     Null and empty texts have no notice; a null path has no directory.
     """
-    keep = [c for c in files.columns if c != "text"]
+    added = ("own_license", "similarity", "license", "inherited_from")
+    file = F.struct(*[F.col(f"`{c}`") for c in files.columns if c != "text" and c not in added]).alias("file")  # its columns may have any name
     holds_licence = F.regexp_extract("path", "[^/]*$", 0).rlike(r"(?i)^(licen[cs]e|copying|notice)([.-].*)?$")
-    found = files.select(*keep, notices(F.col("text"), holds_licence).alias("notices"))
+    found = files.select(file, "path", notices(F.col("text"), holds_licence).alias("notices"))
     found = found.withColumn("id", F.when(F.col("notices").isNotNull(), F.xxhash64("notices")))
     own = match_notices(found.where("id is not null").select("id", "notices").dropDuplicates(["id"]), templates)
     # Stored, so that it is computed once and the join can split notices that many files share.
@@ -181,7 +183,7 @@ def scan(files: DataFrame, templates: DataFrame, threshold: float = 0.6) -> Data
     nearest = above.join(held, "inherited_from").groupBy("directory").agg(F.max_by(F.struct("inherited_from", "inherited"), F.length("inherited_from")).alias("up"))
     everything = named.join(nearest, "directory", "left")
     return everything.select(
-        *keep,
+        "file.*",
         "own_license",
         "similarity",
         F.coalesce("own_license", "up.inherited").alias("license"),

@@ -11,7 +11,6 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -122,19 +121,19 @@ def pack(spark: SparkSession, pieces: DataFrame, capacity: int, group_size: int
     """Add ``sequence_id`` and ``offset`` (long) to ``pieces`` (doc_id, piece,
     length and any other columns), whose lengths are 1 to ``capacity``.
 
-    Offsets leave no gaps.  Equal rows are packed as separate pieces.  An empty
+    Offsets leave no gaps.  Ids of any size and null ids stay as they are.  Equal rows are packed as separate pieces.  An empty
     table gives an empty result.
     """
     groups = max(1, -(-pieces.count() // group_size))
     schema = T.StructType([*pieces.schema.fields, T.StructField("sequence_id", T.LongType()), T.StructField("offset", T.LongType())])
 
-    def fill(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.drop(columns="_group")
+    def fill(key: tuple, rows: pa.Table) -> pa.Table:
         sequence, offset = best_two_fit(rows["length"].to_numpy(), capacity)
-        return rows.assign(sequence_id=(int(key[0]) << 32) + sequence, offset=offset)
+        placed = rows.append_column("sequence_id", pa.array((key[0].as_py() << 32) + sequence))
+        return placed.append_column("offset", pa.array(offset))
 
-    keyed = pieces.withColumn("_group", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)))
-    return keyed.groupBy("_group").applyInPandas(fill, schema)
+    group = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups))
+    return pieces.groupBy(group).applyInArrow(fill, schema)
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, tokenizer: str, capacity: int = 2048) -> DataFrame:

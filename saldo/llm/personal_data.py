@@ -9,6 +9,7 @@ each can be trusted, and a span classifier trained on the result decides.
 
 from __future__ import annotations
 
+import bisect
 import re
 import string
 from collections.abc import Iterator
@@ -119,12 +120,20 @@ def spans(text: str | None) -> list[tuple[int, int, int, int, bool]]:
     exact = exact_spans(text)
     if not exact and not _DIGIT.search(text) and "[" not in text and "(" not in text:
         return []
-    taken = [(s, e) for _, s, e in exact]
+    starts, ends = [], []  # what is taken, as disjoint ranges in order
+    for s, e in sorted(span[1:] for span in exact):
+        if ends and s < ends[-1]:
+            ends[-1] = max(ends[-1], e)
+        else:
+            starts.append(s)
+            ends.append(e)
     out = [(*span, True) for span in exact]
     for kind, pattern in enumerate(_LOOSE):
         for m in pattern.finditer(text):
-            if all(m.end() <= s or e <= m.start() for s, e in taken):
-                taken.append(m.span())
+            i = bisect.bisect_right(ends, m.start())
+            if i == len(ends) or m.end() <= starts[i]:
+                starts.insert(i, m.start())
+                ends.insert(i, m.end())
                 out.append((kind, *m.span(), False))
     return [(k, s, e, _form(k, text[s:e]) + 3 * _listed(k, text[s:e]) + 9 * _context(k, text, s), x) for k, s, e, x in sorted(out)]
 

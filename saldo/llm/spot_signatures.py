@@ -93,7 +93,8 @@ def with_next(docs: DataFrame, columns: dict[str, Column]) -> DataFrame:
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     low, high = docs.agg(F.min("doc_id"), F.max("doc_id")).first()
     width = max(64, ((high or 0) - (low or 0)) // 500_000 + 1)  # so there are at most 500,001 ranges
-    span = F.floor((F.col("doc_id") - F.lit(low or 0)) / width).cast("long")
+    # As decimals, since two ids can lie further apart than a long can count.
+    span = F.floor((F.col("doc_id").cast("decimal(20,0)") - F.lit(low or 0).cast("decimal(20,0)")) / F.lit(width).cast("decimal(20,0)")).cast("long")
     edges = docs.groupBy(span.alias("part")).agg(F.min("doc_id").alias("doc_id"))
     order = Window.orderBy("part")
     before = F.coalesce(F.lag("part").over(order), F.max("part").over(Window.partitionBy()))
