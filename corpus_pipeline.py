@@ -29,11 +29,12 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
     """One row of every near-duplicate group: that with the smallest doc_id, and any
     one of those that share it.  Null ids come last."""
     # The row numbers are stored, as they could differ if they were computed again.
-    rows = cut_lineage(docs.withColumn("row", F.monotonically_increasing_id()), spark, "numbered_documents")
-    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
-    found = simhash.near_duplicates(spark, rows.select(key.alias("doc_id"), "text"), shingle=4, max_distance=4)
+    # The documents lie in a column of their own, as theirs may have any name.
+    rows = cut_lineage(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")), spark, "numbered_documents")
+    key = F.struct(F.col("doc.doc_id").isNull().alias("unnamed"), "doc.doc_id", "row")
+    found = simhash.near_duplicates(spark, rows.select(key.alias("doc_id"), "doc.text"), shingle=4, max_distance=4)
     copies = found.where("doc_id.row <> component_id.row").select("doc_id.row")
-    return rows.join(copies, "row", "left_anti").select(docs.columns)
+    return rows.join(copies, "row", "left_anti").select("doc.*")
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
