@@ -45,6 +45,18 @@ def ingest_locale_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return X.locale_rows(read_table(spark, data_dir, "export_files"))
 
 
+def land_raw_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all exports as one table of text columns, whatever columns they bring,
+    and return it in long form: a row for every data line and column."""
+    table, columns = X.raw_table(_table_lines(spark, data_dir)[0])
+    path = new_output_dir(spark, "raw_exports")
+    table.write.parquet(path)
+    cells = [F.struct(F.lit(h).alias("header"), F.lit(n).alias("occurrence"), F.col(f"`{c}`").alias("value")) for c, (h, n) in columns.items()]
+    if not cells:
+        return spark.createDataFrame([], "path string, line_no int, header string, occurrence int, value string")
+    return spark.read.schema(table.schema).parquet(path).select("path", "line_no", F.explode(F.array(*cells)).alias("c")).select("path", "line_no", "c.*")
+
+
 def map_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which header position of each export feeds which ledger column."""
     files = read_table(spark, data_dir, "export_files")

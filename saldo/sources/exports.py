@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from saldo.functions.parsing import parse_amount, parse_date, strip_space
 from saldo.functions.text import build_description
+from saldo.operators.frames import drop_empty_columns
 from saldo.session import cut_lineage
 from saldo.sources.large_files import csv_records
 
@@ -203,6 +204,31 @@ def folder_lines(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame
     return lines, encodings
 
 
+def raw_table(lines: DataFrame) -> tuple[DataFrame, dict[str, tuple[str, int]]]:
+    """All data lines of :func:`file_lines` as one table of text columns: path,
+    line_no and a column for every header that any file brings and any line fills.
+
+    Headers are trimmed and compared exactly; a name that a file repeats gives
+    further columns.  Also returned is which (header, occurrence) a column holds.
+    Blank names are left out; empty fields are NULL.
+    """
+    names = F.transform("fields", strip_space)
+    numbered = F.transform(names, lambda n, i: F.struct(n.alias("header"), F.size(F.filter(F.slice(names, F.lit(1), i + 1), lambda o: o == n)).alias("occurrence")))
+    heads = lines.where("line_no = 1").select("path", numbered.alias("heads"))
+    # As many rows as there are different headers: they become the table's columns.
+    found = heads.select(F.explode("heads").alias("h")).select("h.*").where("header <> ''").distinct().orderBy("header", "occurrence").collect()
+    columns = {f"{i} {h.header}": (h.header, h.occurrence) for i, h in enumerate(found, 1)}  # some differ in case alone
+
+    def value(header: str, occurrence: int) -> Column:
+        place = F.array_position("heads", F.struct(F.lit(header).alias("header"), F.lit(occurrence).alias("occurrence")))
+        return F.nullif(F.get("fields", F.nullif(place, F.lit(0)).cast("int") - 1), F.lit(""))
+
+    table = lines.where("line_no > 1").join(heads, "path")
+    table = table.select("path", "line_no", *[value(*key).alias(name) for name, key in columns.items()])
+    filled = drop_empty_columns(table.drop("path", "line_no"), placeholder="").columns if columns else []
+    return table.select("path", "line_no", *[F.col(f"`{c}`") for c in filled]), {c: columns[c] for c in filled}
+
+
 def _is_standard(name: str, header: Column) -> Column:
     return strip_space(header).isin(*HEADER_ALIASES[name])
 

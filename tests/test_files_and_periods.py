@@ -72,6 +72,28 @@ def test_amounts_are_rounded_once(spark):
     assert {r.raw: r.v for r in got} == rows
 
 
+def test_raw_table_has_the_columns_that_files_bring(spark):
+    texts = {
+        "landing/nbk/acct_1/a.csv": " Data ;Waluta;Waluta;;Pusta\r\n1;PLN; ;x;\r\n2;;EUR;;\r\n",
+        "landing/rvb/acct_2/b.csv": 'data,Waluta\r\n"a,b",CHF,extra\r\n\r\nc\r\n',
+        "landing/nbk/acct_3/c.csv": "Only;Header\r\n",
+        "landing/nbk/acct_4/d.csv": "",
+    }
+    files = spark.createDataFrame([(p, bytearray(t.encode())) for p, t in texts.items()], "path string, content binary")
+    table, columns = X.raw_table(X.file_lines(files))
+    assert list(columns.values()) == [("Data", 1), ("Waluta", 1), ("Waluta", 2), ("data", 1)]
+    assert {tuple(r)[1:] for r in table.collect()} == {(2, "1", "PLN", " ", None), (3, "2", None, "EUR", None), (2, None, "CHF", None, "a,b"), (4, None, None, None, "c")}
+    none = X.raw_table(X.file_lines(files.where("path like '%d.csv'")))
+    assert none[0].collect() == [] and none[1] == {}
+
+
+def test_raw_exports_have_equally_many_rows_a_line(spark, sf0001):
+    got = exports.land_raw_exports(spark, sf0001)
+    per_line = got.groupBy("path", "line_no").count()
+    assert per_line.select("count").distinct().count() == 1
+    assert per_line.count() == exports.ingest_bank_exports(spark, sf0001).count()
+
+
 def test_only_whole_years_filter(spark):
     ledger = spark.sql("SELECT year, make_date(year, 3, 1) AS month FROM VALUES (2023), (2024), (null) AS t(year)")
     counts = {repr(y): R.filter_period(ledger, y).count() for y in (2024, "2024", 2024.0, 2024.7, "2024.7", "x", "", None, float("nan"))}
