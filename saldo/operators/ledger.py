@@ -23,7 +23,7 @@ from saldo.functions.parsing import (
     flow_type,
     strip_space,
 )
-from saldo.functions.text import build_description, with_merchant
+from saldo.functions.text import build_description, extract_merchant, with_merchant
 from saldo.operators.categories import apply_overrides, categorize, ledger_entries
 
 LINE_KEY = ("file_name", "line_no")
@@ -127,6 +127,20 @@ def build_ledger(
     return labelled.select(*cols) if whole_lines else distinct_lines(labelled.select(*cols))
 
 
+EXPORT_LEDGER_COLUMNS = ("path", "line_no", "account_id", *LEDGER_COLUMNS[3:])
+
+
+def ledger_of_exports(rows: DataFrame, rules: DataFrame, overrides: DataFrame) -> DataFrame:
+    """The categorised ledger of typed export rows, which carry their file's ``path``."""
+    typed = (
+        rows.withColumn("merchant", extract_merchant(F.col("description")))
+        .withColumn("type", flow_type(F.col("amount")))
+        .withColumn("year", F.year("date"))
+        .withColumn("month", month_start(F.col("date")))
+    )
+    return apply_overrides(categorize(typed, rules), overrides).select(*EXPORT_LEDGER_COLUMNS)
+
+
 def file_position(file_name: Column, line_no: Column) -> Column:
     """Position of a line in its export in account order.
 

@@ -8,8 +8,8 @@ one task, so the ordered computations are decomposed:
 * gaps between payments are computed on one row per (group, day): the first
   line of a day gets the distance to the previous payment day, later lines of
   the same day 0; only the per-day table is windowed;
-* positions in the ledger listing are per-day offsets (a window over days)
-  plus the row number within (account, day);
+* positions in the ledger listing are the row number within a sorted range of
+  lines plus the number of lines in the ranges before it;
 * statistics of a series of payments, those of its gaps included, come from a
   single aggregate that is partially computed before the shuffle.
 """
@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 
 from saldo.functions.text import normalize_description
 from saldo.operators.frames import ACCOUNT, as_list, exact_mean
-from saldo.operators.ledger import account_order, file_position
+from saldo.operators.ledger import account_order
 from saldo.operators.reports import expenses_only
+from saldo.session import cut_lineage
 
 # Defaults of recurring-payment detection: at least this many payments whose
 # mean gap lies within target +/- tolerance days (inclusive).
@@ -198,35 +199,34 @@ def ledger_listing(ledger: DataFrame, keys: Sequence[str] = ACCOUNT) -> DataFram
     """Ascending and descending date positions of every line within its group.
 
     asc_pos: by date, undated last, ties in account order.  desc_pos: by date
-    descending, undated still last, ties in reverse account order.  Built as
-    day offsets plus row numbers within (group, day) so that no window holds a
-    whole account.
+    descending, undated still last, ties in reverse account order.
+
+    The lines are dealt out in sorted ranges and numbered within their range; the
+    counts of the ranges before it give the rest.  So a large group, dated or not,
+    is spread over as many tasks as its size needs.  The ranges are stored first,
+    as their borders are drawn from a sample and could move if computed again.
     """
     k = as_list(keys)
-    dkey = F.coalesce(F.col("date"), F.lit("9999-12-31").cast("date"))
-    rows = ledger.select(*k, "file_name", "line_no", "date").withColumn("dkey", dkey)
-    day_counts = rows.groupBy(*k, "dkey").agg(
-        F.count(F.lit(1)).alias("cnt"), F.max(F.col("date").isNull()).alias("undated")
-    )
-    acc = Window.partitionBy(*k)
-    day_counts = day_counts.select(
-        *k, "dkey",
-        F.coalesce(
-            F.sum("cnt").over(acc.orderBy("dkey").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("offset"),
-        F.sum("cnt").over(acc).alias("n_total"),
-        F.sum(F.when(~F.col("undated"), F.col("cnt")).otherwise(0)).over(acc).alias("n_dated"),
-    )
-    within = F.row_number().over(
-        Window.partitionBy(*k, "dkey").orderBy("file_name", file_position(F.col("file_name"), F.col("line_no")))
+    ordered = ledger.select(*k, "file_name", "line_no", "date").withColumn("ord", account_order())
+    ranges = ordered.repartitionByRange(*k, "ord").withColumn("part", F.spark_partition_id())
+    rows = cut_lineage(ranges, ledger.sparkSession, "listing_ranges")
+    group = Window.partitionBy(*k)
+    before = group.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    counts = rows.groupBy(*k, "part").agg(F.count(F.lit(1)).alias("n"), F.count("date").alias("dated")).select(
+        *[F.col(c).alias(f"_{c}") for c in k],
+        F.col("part").alias("_part"),
+        F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"),
+        F.sum("n").over(group).alias("n_total"),
+        F.sum("dated").over(group).alias("n_dated"),
     )
-    pos = rows.withColumn("within", within).join(day_counts, [*k, "dkey"])
-    asc_pos = (F.col("offset") + F.col("within")).cast("bigint")
-    desc_pos = F.when(
-        F.col("date").isNotNull(), F.col("n_dated") - asc_pos + 1
-    ).otherwise(F.col("n_total") + F.col("n_dated") + 1 - asc_pos)
-    return pos.select(
-        "file_name", "line_no", *k, "date", asc_pos.alias("asc_pos"), desc_pos.cast("bigint").alias("desc_pos")
+    same = F.col("part") == F.col("_part")
+    for c in k:
+        same &= F.col(c).eqNullSafe(F.col(f"_{c}"))
+    within = F.row_number().over(Window.partitionBy(*k, "part").orderBy("ord"))
+    asc_pos = F.col("offset") + F.col("within")
+    last = F.when(F.col("date").isNotNull(), F.col("n_dated")).otherwise(F.col("n_total") + F.col("n_dated"))
+    return rows.withColumn("within", within).join(counts, same).select(
+        "file_name", "line_no", *k, "date", asc_pos.cast("bigint").alias("asc_pos"), (last + 1 - asc_pos).cast("bigint").alias("desc_pos")
     )
 
 

@@ -5,21 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saldo.functions.calendar import month_start
-from saldo.functions.parsing import flow_type
-from saldo.functions.text import extract_merchant
-from saldo.operators.categories import apply_overrides, categorize
+from saldo.operators.ledger import ledger_of_exports
 from saldo.plans.common import STANDARD_RULES
 from saldo.plans.maintenance import report_tables
 from saldo.session import cut_lineage, new_output_dir, read_table
 from saldo.sources import exports as X
 from saldo.sources.rules import overrides_table, read_overrides_file, read_rules_file, rules_for, rules_table
 
-EXPORT_LEDGER_COLUMNS = (
-    "path", "line_no", "account_id", "date", "posting_date", "description", "merchant",
-    "amount", "balance", "currency", "type", "year", "month", "category",
-)
-
 
 def _table_lines(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """Lines and encodings of the export table.  Files are decoded once: the lines
@@ -65,14 +57,7 @@ def map_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _store_ledger(spark: SparkSession, lines: DataFrame, encodings: DataFrame, rules: DataFrame, overrides: DataFrame) -> DataFrame:
     """Write the report of the files and their categorised ledger; return the ledger."""
-    rows = X.typed_rows(_reported(spark, lines, encodings))
-    typed = (
-        rows.withColumn("merchant", extract_merchant(F.col("description")))
-        .withColumn("type", flow_type(F.col("amount")))
-        .withColumn("year", F.year("date"))
-        .withColumn("month", month_start(F.col("date")))
-    )
-    ledger = apply_overrides(categorize(typed, rules), overrides).select(*EXPORT_LEDGER_COLUMNS)
+    ledger = ledger_of_exports(X.typed_rows(_reported(spark, lines, encodings)), rules, overrides)
     path = new_output_dir(spark, "export_ledger")
     ledger.write.parquet(path)
     return spark.read.schema(ledger.schema).parquet(path)

@@ -13,6 +13,7 @@ from saldo.operators import reports as R
 from saldo.operators.categories import UNCATEGORIZED
 from saldo.operators.categories import categorize as label_lines
 from saldo.operators.ledger import LEDGER_COLUMNS, LEDGER_SCHEMA, LINE_KEY, distinct_lines, typed_lines
+from saldo.operators.rule_usage import rule_usage as usage_of_rules
 from saldo.plans import common as C
 from saldo.plans.common import ledger_plan
 from saldo.session import new_output_dir, read_table
@@ -133,6 +134,12 @@ def rule_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def rule_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines that each keyword of every rule set matches, decides and is needed for."""
+    rules = RS.rules_table(read_table(spark, data_dir, "rule_documents"))
+    return usage_of_rules(typed_lines(read_table(spark, data_dir, "statement_lines")), rules)
+
+
 def dashboard_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-year dashboard per account: totals, line counts, uncategorised lines,
     largest expense and number of recurring series found in that year alone."""
@@ -204,6 +211,26 @@ SELECT h.rule_set, t.account_id, count(*) AS lines, count(*) FILTER (WHERE h.hit
        count(*) FILTER (WHERE h.hit) / count(*) AS share
 FROM hits h JOIN typed t USING (file_name, line_no) GROUP BY ALL"""
 
+RULE_USAGE_SQL = C.LEDGER_SQL + """,
+found AS (
+  SELECT t.file_name, t.line_no, r.*
+  FROM typed t JOIN rules r ON r.keyword <> '' AND contains(lower(t.description), lower(r.keyword))
+),
+tops AS (SELECT file_name, line_no, rule_set, max(priority) AS top FROM found GROUP BY ALL),
+decided AS (
+  SELECT file_name, line_no, rule_set, top, count(*) FILTER (WHERE priority = top) AS winners,
+         coalesce(max_by(category, priority) FILTER (WHERE priority < top), 'Uncategorized') AS fallback
+  FROM found JOIN tops USING (file_name, line_no, rule_set) GROUP BY ALL
+),
+used AS (
+  SELECT rule_set, priority, keyword_pos, count(*) AS matched, count(*) FILTER (WHERE priority = top) AS won,
+         count(*) FILTER (WHERE priority = top AND winners = 1 AND fallback <> category) AS needed
+  FROM found JOIN decided USING (file_name, line_no, rule_set) GROUP BY ALL
+)
+SELECT rule_set, priority, keyword_pos, category, keyword, coalesce(matched, 0) AS matched,
+       coalesce(won, 0) AS won, coalesce(needed, 0) AS needed
+FROM rules LEFT JOIN used USING (rule_set, priority, keyword_pos)"""
+
 DASHBOARD_SUMMARY_SQL = C.LEDGER_SQL + f""",
 y AS (SELECT * FROM ledger WHERE year = 2024),
 e AS (SELECT *, {C.sql_desc_norm('description')} AS desc_norm FROM y WHERE amount < 0),

@@ -19,6 +19,7 @@ CASES = [
     ("categorize", ledger_jobs.categorize, ledger_jobs.CATEGORIZE_SQL),
     ("apply_overrides", ledger_jobs.apply_overrides, ledger_jobs.APPLY_OVERRIDES_SQL),
     ("rule_coverage", ledger_jobs.rule_coverage, ledger_jobs.RULE_COVERAGE_SQL),
+    ("rule_usage", ledger_jobs.rule_usage, ledger_jobs.RULE_USAGE_SQL),
     ("totals", reports.totals, reports.TOTALS_SQL),
     ("monthly_income_expense", reports.monthly_income_expense, reports.MONTHLY_INCOME_EXPENSE_SQL),
     ("monthly_cashflow", reports.monthly_cashflow, reports.MONTHLY_CASHFLOW_SQL),
