@@ -104,8 +104,9 @@ def top_k(spark: SparkSession, vectors: DataFrame, queries: DataFrame, k: int, b
         if not blocks:
             continue
         packed = _packed(asked, "q", query_blocks, "queries").withColumn("b", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)).cast("array<long>")))
-        pairs = packed.join(_packed(own, "b", blocks, "vectors"), "b").select("queries", "vectors")
-        part = pairs.repartition(F.expr("uuid()")).mapInArrow(functools.partial(_search, k), "query_id long, vec_id long, score long")
+        pairs = packed.join(_packed(own, "b", blocks, "vectors"), "b").select("queries", "vectors", "q", "b")
+        # Dealt by their numbers: a task that runs again must find the same pairs.
+        part = pairs.repartition("q", "b").mapInArrow(functools.partial(_search, k), "query_id long, vec_id long, score long")
         found = part if found is None else found.unionByName(part)
     if found is None:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
