@@ -87,7 +87,7 @@ def rule_usage(lines: DataFrame, rules: DataFrame) -> DataFrame:
     table = spark.createDataFrame([(*r, i) for i, r in enumerate(listed)], f"{RULE_SCHEMA}, rule int")
     if any(r[4] for r in listed):
         used = lines.select(*LINE_KEY, _role_codes(listed)(F.lower("description")).alias("codes"))
-        codes = distinct_lines(used.where(F.size("codes") > 0)).select(F.explode("codes").alias("code"))
+        codes = distinct_lines(used).select(F.explode("codes").alias("code"))
     else:  # an automaton needs a keyword
         codes = spark.createDataFrame([], "code int")
     role = F.col("code") % 3
