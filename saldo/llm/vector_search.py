@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from saldo.session import cut_lineage
@@ -84,7 +84,12 @@ def _packed(rows: DataFrame, block: str, blocks: int, name: str) -> DataFrame:
     return keyed.groupBy(block).agg(F.collect_list(F.struct("vec_id", "v")).alias(name))
 
 
-def top_k(spark: SparkSession, vectors: DataFrame, queries: DataFrame, k: int, block: int = 8192, query_block: int = 1024) -> DataFrame:
+def _each(n: int) -> Column:
+    """One row for each of the block numbers under ``n``."""
+    return F.explode(F.sequence(F.lit(0), F.lit(n - 1)).cast("array<long>"))
+
+
+def top_k(spark: SparkSession, vectors: DataFrame, queries: DataFrame, k: int, block: int = 8192, query_block: int = 4096) -> DataFrame:
     """(query_id, rank, vec_id, score) of the ``k`` highest inner products of
     every row of ``queries`` with the rows of ``vectors`` (both vec_id, v with
     integer components), ties to the smaller vec_id.
@@ -103,10 +108,12 @@ def top_k(spark: SparkSession, vectors: DataFrame, queries: DataFrame, k: int, b
         blocks, query_blocks = -(-own.count() // block), -(-asked.count() // query_block)
         if not blocks:
             continue
-        packed = _packed(asked, "q", query_blocks, "queries").withColumn("b", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)).cast("array<long>")))
-        pairs = packed.join(_packed(own, "b", blocks, "vectors"), "b").select("queries", "vectors", "q", "b")
-        # Dealt by their numbers: a task that runs again must find the same pairs.
-        part = pairs.repartition("q", "b").mapInArrow(functools.partial(_search, k), "query_id long, vec_id long, score long")
+        asked_blocks = _packed(asked, "q", query_blocks, "queries").withColumn("b", _each(blocks))
+        own_blocks = _packed(own, "b", blocks, "vectors").withColumn("q", _each(query_blocks))
+        # The copies of the blocks go to the pair's task.  They are far larger than Spark
+        # takes them for, so without the hint it may gather them on the driver to broadcast them.
+        pairs = asked_blocks.join(own_blocks.hint("merge"), ["q", "b"]).select("queries", "vectors")
+        part = pairs.mapInArrow(functools.partial(_search, k), "query_id long, vec_id long, score long")
         found = part if found is None else found.unionByName(part)
     if found is None:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")

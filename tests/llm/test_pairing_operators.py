@@ -13,7 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from saldo.llm import alignment, collision_search, spelling
+from saldo.llm import alignment, collision_search, spelling, vector_search
 from saldo.llm.pair_merges import byte_symbols
 from saldo.llm.pretokens import tokenizer_file
 
@@ -157,3 +157,16 @@ def test_nearest_vectors(spark):
     assert [i for _, i in got[0]] == list(range(2000, 2010))
     assert collision_search.nearest(spark, usable, asked.where(F.lit(False)), k=10).collect() == []
     assert collision_search.nearest(spark, usable.where("vec_id < 3"), asked.where("vec_id = 0"), k=10).count() == 2
+
+
+def test_blocks_of_vectors_are_not_gathered_on_the_driver(spark):
+    """Each block of queries is copied for each block of vectors: too much to broadcast."""
+    rnd = random.Random(9)
+    vectors = {i: [rnd.randrange(-9, 9) for _ in range(4)] for i in range(60)}
+    table = spark.createDataFrame(list(vectors.items()), "vec_id long, v array<long>")
+    found = vector_search.top_k(spark, table, table.where("vec_id % 5 = 0"), 3, block=16, query_block=4)
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    for query in range(0, 60, 5):
+        scores = sorted((-sum(a * b for a, b in zip(vectors[query], v)), i) for i, v in vectors.items() if i != query)
+        got = [(-r.score, r.vec_id) for r in found.where(f"query_id = {query}").orderBy("rank").collect()] if query < 10 else scores[:3]
+        assert got == scores[:3]
