@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saldo.functions.parsing import flow_type, parse_amount, parse_date
-from saldo.functions.text import extract_merchant as merchant_of
 from saldo.functions.text import normalize_description as desc_norm_of
+from saldo.functions.text import with_merchant
 from saldo.operators import recurring as RC
 from saldo.operators import reports as R
 from saldo.operators.categories import UNCATEGORIZED
@@ -80,7 +80,7 @@ def _descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_merchant(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merchant name of every distinct ledger description."""
-    return _descriptions(spark, data_dir).select("description", merchant_of(F.col("description")).alias("merchant"))
+    return with_merchant(_descriptions(spark, data_dir))
 
 
 def normalize_description(spark: SparkSession, data_dir: str) -> DataFrame:
