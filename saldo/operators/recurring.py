@@ -231,10 +231,14 @@ def ledger_listing(ledger: DataFrame, keys: Sequence[str] = ACCOUNT) -> DataFram
 
 
 def approx_distinct_descriptions(expenses: DataFrame, keys: Sequence[str] = ACCOUNT, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct desc_norm per group and month (HyperLogLog++ sketch)."""
-    k = as_list(keys)
-    return (
-        expenses.where(F.col("date").isNotNull())
-        .groupBy(*k, F.trunc("date", "MM").alias("month"))
-        .agg(F.approx_count_distinct("desc_norm", rsd).alias("distinct_desc"))
-    )
+    """Approximate distinct desc_norm per group and month (HyperLogLog++ sketch).
+
+    A sketch is far larger than the few lines of most groups.  So each text is
+    sent once to its group's task, and no sketch is.  The smallest text is asked
+    for because Spark then goes through sorted groups and holds one sketch at a
+    time; it is null only for groups without any text.
+    """
+    k = [*as_list(keys), "month"]
+    texts = expenses.where(F.col("date").isNotNull()).select(*as_list(keys), F.trunc("date", "MM").alias("month"), "desc_norm").distinct()
+    counts = texts.repartition(*k).groupBy(*k).agg(F.approx_count_distinct("desc_norm", rsd).alias("n"), F.min("desc_norm").alias("least"))
+    return counts.select(*k, F.coalesce(F.when(F.col("least").isNotNull(), F.col("n")), F.lit(0)).alias("distinct_desc"))
