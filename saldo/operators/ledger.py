@@ -12,6 +12,8 @@ derives text keys and categorises inside whole-stage codegen.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -58,6 +60,16 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     return lines.dropDuplicates(list(LINE_KEY))
 
 
+def lines_of_period(lines: DataFrame, period: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The raw lines that ``period``, a filter on ``date``, ``year`` and ``month``, keeps.
+
+    Copies of a line have the same date.  So lines of other periods can go before
+    repeats are dropped and texts are parsed, and are not shuffled.
+    """
+    dated = lines.select(F.struct("*").alias("line"), date_from_stripped(strip_space(F.col("data_transakcji"))).alias("date"))
+    return period(dated.withColumns({"year": F.year("date"), "month": month_start(F.col("date"))})).select("line.*")
+
+
 def typed_lines(lines: DataFrame) -> DataFrame:
     """Parse raw statement lines into typed ledger columns (before categories).
 

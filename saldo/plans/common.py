@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saldo.operators.ledger import build_ledger
+from saldo.operators.ledger import build_ledger, lines_of_period
 from saldo.session import read_table
 from saldo.sources.rules import overrides_table, rules_for
 
@@ -25,17 +25,21 @@ def ledger_plan(
     keep_rule_category: bool = False,
     loads: Callable[[Column], Column] | None = None,
     whole_lines: bool = False,
+    period: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Lazy ledger over ``statement_lines``: rule set ``rule_set``, then overrides.
 
-    ``loads`` chooses lines by their load time.  ``whole_lines`` says that most
-    columns of most lines are wanted (see :func:`build_ledger`).
+    ``loads`` chooses lines by their load time, ``period`` by their ``date``,
+    ``year`` and ``month``.  ``whole_lines`` says that most columns of most lines
+    are wanted (see :func:`build_ledger`).
     """
     lines = read_table(spark, data_dir, "statement_lines")
     if loads:
         # Compared as the column's own type (wall-clock, no time zone), so that a
         # cut-off does not move with the session's time zone.
         lines = lines.where(loads(F.col("loaded_at")))
+    if period:
+        lines = lines_of_period(lines, period)
     rules = rules_for(read_table(spark, data_dir, "rule_documents"), rule_set)
     overrides = overrides_table(read_table(spark, data_dir, "manual_overrides"))
     return build_ledger(lines, rules, overrides, keep_rule_category=keep_rule_category, whole_lines=whole_lines)

@@ -102,9 +102,9 @@ def split_labelled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ledger lines of March 2024 (year and month filter together)."""
-    return R.filter_period(ledger_plan(spark, data_dir), DASHBOARD_YEAR, DASHBOARD_MONTH).select(
-        *LEDGER_COLUMNS
-    )
+    return ledger_plan(
+        spark, data_dir, period=lambda lines: R.filter_period(lines, DASHBOARD_YEAR, DASHBOARD_MONTH)
+    ).select(*LEDGER_COLUMNS)
 
 
 def calendar_columns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -125,3 +125,18 @@ def test_dashboard_totals_agree(spark, sf0001):
         assert got.get(("heatmap_weekday", a), 0) == pytest.approx(-got.get(("monthly_category_breakdown", a), 0))
     march = dashboard.dashboard_reports(spark, sf0001, year=None, month="2024-03")
     assert 0 < march.where("report = 'filter_period'").agg(F.sum("rows")).first()[0] < 2000
+
+
+def test_lines_of_other_periods_are_not_shuffled(spark, sf0001):
+    """The period is chosen on the raw lines, before repeats are dropped, and changes no row."""
+    from saldo.operators import reports as R
+    from saldo.plans import reports
+    from saldo.plans.common import ledger_plan
+    from saldo.session import read_table
+
+    got = reports.filter_period(spark, sf0001)
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Aggregate") < plan.index("Filter") and "Filter" not in plan[: plan.index("Aggregate")]
+    want = R.filter_period(ledger_plan(spark, sf0001), 2024, "2024-03").select(*got.columns)
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect())) != []
+    assert got.count() < read_table(spark, sf0001, "statement_lines").count()
