@@ -26,10 +26,12 @@ def write_ledger(ledger: DataFrame, path: str) -> None:
     """Store a ledger as Parquet partitioned by year, rows sorted by account and
     date within each task's files, so that year filters prune files and account
     or date predicates skip row groups.  No extra shuffle: every task writes its
-    own rows (a repartition by year would funnel each year through one task)."""
+    own rows (a repartition by year would funnel each year through one task).
+    Every merge writes the whole ledger, mostly text, so it is packed tightly."""
     (
         ledger.sortWithinPartitions("year", "account_id", "date")
         .write.mode("error")
+        .option("compression", "zstd")
         .partitionBy("year")
         .parquet(path)
     )

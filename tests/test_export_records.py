@@ -57,6 +57,12 @@ def test_empty_ledger_is_stored_and_read(spark):
     assert read_ledger(spark, path).count() == 0
 
 
+def test_stored_ledger_is_packed_tightly(spark):
+    path = new_output_dir(spark, "packed_ledger_test")
+    write_ledger(spark.createDataFrame([(7, "made_up.csv", 1, "Sklep")], "account_id long, file_name string, line_no int, description string").withColumns({"date": F.lit("2024-03-01").cast("date"), "year": F.lit(2024)}), path)
+    assert all(".zstd." in f for f in spark.read.parquet(path).inputFiles())
+
+
 def test_ledger_csv_keeps_empty_text(spark):
     ledger = spark.createDataFrame([(1, "f", 2, "", None), (1, "f", 3, 'a "b"', "x")], "account_id long, file_name string, line_no int, description string, merchant string")
     missing = [f for f in spark.createDataFrame([], LEDGER_SCHEMA).schema if f.name not in ledger.columns]
