@@ -10,6 +10,7 @@ returned DataFrame is the resulting table.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,7 +45,8 @@ def _run_ledger(spark: SparkSession, data_dir: str, job: str, start: Callable[[D
     LS.use_rocksdb_state(spark)
     out, rules = new_output_dir(spark, job), _rules(spark, data_dir)
     lines = read_table(spark, data_dir, "statement_lines")
-    _run_by_load(lines, "loaded_at", out, lambda s: start(LS.ledger_stream(s, *rules), f"{out}/table", f"{out}/checkpoint"))
+    ledger = cache(lambda s: LS.ledger_stream(s, *rules))  # every restart runs the same plan, so rules are collected once
+    _run_by_load(lines, "loaded_at", out, lambda s: start(ledger(s), f"{out}/table", f"{out}/checkpoint"))
     return f"{out}/table"
 
 

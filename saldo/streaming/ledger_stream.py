@@ -29,9 +29,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from saldo.operators.categories import apply_overrides, categorize
 from saldo.operators.frames import cond_sum
-from saldo.operators.ledger import LEDGER_COLUMNS, LINE_KEY, account_order, typed_lines
+from saldo.operators.ledger import account_order, build_ledger
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -56,9 +55,9 @@ def statement_stream(
 
 
 def ledger_stream(lines: DataFrame, rules: DataFrame, overrides: DataFrame) -> DataFrame:
-    """Distinct, typed and categorised ledger rows from a stream of statement lines."""
-    distinct = lines.dropDuplicates(list(LINE_KEY))
-    return apply_overrides(categorize(typed_lines(distinct), rules), overrides).select(*LEDGER_COLUMNS)
+    """Distinct, typed and categorised ledger rows from a stream of statement lines,
+    built as in batch jobs."""
+    return build_ledger(lines, rules, overrides, whole_lines=True)
 
 
 def _start(df_writer, trigger_once: bool) -> StreamingQuery:

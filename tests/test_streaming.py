@@ -7,9 +7,11 @@ import datetime as dt
 import tempfile
 
 from builders import LINE_SCHEMA, lines, overrides, rule_docs
+from saldo.operators import ledger as L
 from saldo.operators.ledger import build_ledger
 from saldo.operators.reports import monthly_cashflow
 from saldo.operators.series import daily_balance
+from saldo.plans import streams
 from saldo.sources.rules import overrides_table, rules_for
 from saldo.streaming import ledger_stream as LS
 
@@ -57,3 +59,19 @@ def test_stream_restart_late_and_repeated(spark):
     assert sorted(map(tuple, m.collect())) == sorted(map(tuple, monthly_cashflow(batch).select(*m.columns).collect()))
     b = LS.latest_versions(spark, f"{out}/balance", ["account_id", "date"])
     assert sorted(map(tuple, b.collect())) == sorted(map(tuple, daily_balance(batch).select(*b.columns).collect()))
+
+
+def test_descriptions_are_lower_cased_once_for_all_keywords(spark):
+    rules = rules_for(rule_docs(spark, {"standard": '{"Fun": ["kino", "teatr"], "Food": ["bar"]}'}), "standard")
+    ov = overrides_table(overrides(spark, [(1, "zzz", "Z"), (2, None, "Y"), (3, "Opera", "Music")]))
+    rows = [{"line_no": n, "counterparty": c} for n, c in ((2, "KINO"), (2, "KINO"), (3, None), (4, "opera bar"), (5, ""))]
+    ledger = LS.ledger_stream(lines(spark, rows), rules, ov)
+    assert ledger._jdf.queryExecution().optimizedPlan().toString().count("lower(") == 1
+    assert sorted((r.line_no, r.category) for r in ledger.collect()) == [(2, "Fun"), (3, "Uncategorized"), (4, "Music"), (5, "Uncategorized")]
+
+
+def test_rules_are_collected_once_for_all_loads(spark, sf0001, monkeypatch):
+    collected, collect = [], L.ledger_entries
+    monkeypatch.setattr(L, "ledger_entries", lambda *tables: collected.append(1) or collect(*tables))
+    assert streams.stream_ledger_ingest(spark, sf0001).count() > 0
+    assert len(collected) == 1
