@@ -137,6 +137,8 @@ def ledger_merge_new_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     base_path = new_output_dir(spark, "ledger_base")
     write_ledger(ledger_plan(spark, data_dir, loads=lambda loaded: loaded < MERGE_CUTOFF, whole_lines=True), base_path)
     incoming = ledger_plan(spark, data_dir, loads=lambda loaded: loaded >= MERGE_CUTOFF, whole_lines=True)
+    # A merge reads the new lines twice, for their keys and for their rows.
+    incoming = cut_lineage(incoming, spark, "ledger_incoming", "zstd")
     current = read_ledger(spark, base_path)
     for step in ("merge", "merge_again"):
         path = new_output_dir(spark, f"ledger_{step}")

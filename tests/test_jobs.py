@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from saldo.operators.ledger import LEDGER_COLUMNS
+from saldo.operators.maintenance import merge_ledger
 from saldo.plans import ledger_jobs, maintenance, recurring, reports, series, streams
 
 
@@ -21,6 +22,27 @@ def test_merge_equals_full_build(spark, sf0001):
     assert rows(merged, LEDGER_COLUMNS) == rows(full, LEDGER_COLUMNS)
 
 
+def test_new_loads_are_worked_out_once_for_all_merges(spark, sf0001, monkeypatch):
+    plans, write = [], maintenance.write_ledger
+
+    def noted(ledger, path):
+        plans.append(ledger._jdf.queryExecution().optimizedPlan().toString())
+        write(ledger, path)
+
+    monkeypatch.setattr(maintenance, "write_ledger", noted)
+    maintenance.ledger_merge_new_loads(spark, sf0001)
+    assert ["data_transakcji" in plan for plan in plans] == [True, False, False]
+
+
+def test_merge_replaces_rows_of_a_key_and_keeps_rows_without_one(spark):
+    table = "file_name string, line_no int, amount int"
+    old = spark.createDataFrame([("a", 2, 1), ("a", 3, 1), ("a", 3, 1), (None, 2, 1), ("b", None, 1)], table)
+    new = spark.createDataFrame([("a", 2, 5), ("a", 2, 5), (None, 2, 5), ("c", 2, None)], table)
+    merged = [("a", 2, 5), ("a", 2, 5), ("a", 3, 1), ("a", 3, 1), (None, 2, 1), (None, 2, 5), ("b", None, 1), ("c", 2, None)]
+    assert rows(merge_ledger(old, new)) == sorted(merged, key=lambda r: tuple(str(x) for x in r))
+    assert rows(merge_ledger(old, new.limit(0))) == rows(old)
+
+
 def test_written_reports_equal_queries(spark, sf0001):
     got = {r.report: r.rows for r in maintenance.write_reports(spark, sf0001).collect()}
     assert got == {
