Raw exports: find filled columns without moving the lines

Symptom: land_raw_exports shuffled 0.16 MB for 1,735 data lines but 65 MB for about a hundred times as many, and spent much of its CPU time on a few thousand header lines.
Evidence: Header names were trimmed again for every pair of names in a file, in 14 of 34 task seconds. All lines were joined with their headers twice, first only to see which columns hold a value.
Fix: Names are trimmed once a file, and each file notes once where the table's columns lie in it. Which columns are filled is found on the different ways in which a file's lines are filled, so that lines are joined with their headers only for the table itself.
Effect: at 1 GB of input CPU 597 -> 364 s, shuffle 0.66 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 0.99 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 105 -> 73 MB; at 6 GB of input CPU 2213 -> 1306 s, shuffle 3.95 -> 2.62 GB, spill 0.00 -> 0.00 GB, read 5.87 -> 5.87 GB, longest task 64 -> 62 s, peak JVM execution memory of a task 252 -> 252 MB; with hot keys, at 1 GB of input CPU 548 -> 419 s, shuffle 0.66 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 0.99 GB, longest task 16 -> 20 s, peak JVM execution memory of a task 105 -> 38 MB.

@@ -212,21 +212,29 @@ def raw_table(lines: DataFrame) -> tuple[DataFrame, dict[str, tuple[str, int]]]:
     further columns.  Also returned is which (header, occurrence) a column holds.
     Blank names are left out; empty fields are NULL.
     """
-    names = F.transform("fields", strip_space)
-    numbered = F.transform(names, lambda n, i: F.struct(n.alias("header"), F.size(F.filter(F.slice(names, F.lit(1), i + 1), lambda o: o == n)).alias("occurrence")))
-    heads = lines.where("line_no = 1").select("path", numbered.alias("heads"))
+    heads = lines.where("line_no = 1").select("path", F.transform("fields", strip_space).alias("names"))
+    so_far = F.slice("names", F.lit(1), F.col("pos") + 1)
+    occurrence = F.size(F.filter(so_far, lambda n: n == F.col("header"))).alias("occurrence")
+    named = heads.select("names", F.posexplode("names").alias("pos", "header")).where("header <> ''")
     # As many rows as there are different headers: they become the table's columns.
-    found = heads.select(F.explode("heads").alias("h")).select("h.*").where("header <> ''").distinct().orderBy("header", "occurrence").collect()
+    found = named.select("header", occurrence).distinct().orderBy("header", "occurrence").collect()
     columns = {f"{i} {h.header}": (h.header, h.occurrence) for i, h in enumerate(found, 1)}  # some differ in case alone
 
-    def value(header: str, occurrence: int) -> Column:
-        place = F.array_position("heads", F.struct(F.lit(header).alias("header"), F.lit(occurrence).alias("occurrence")))
-        return F.nullif(F.get("fields", F.nullif(place, F.lit(0)).cast("int") - 1), F.lit(""))
+    def place(header: str, occurrence: int) -> Column:
+        return F.get(F.array_compact(F.transform("names", lambda n, i: F.when(n == header, i))), F.lit(occurrence - 1))
 
-    table = lines.where("line_no > 1").join(heads, "path")
-    table = table.select("path", "line_no", *[value(*key).alias(name) for name, key in columns.items()])
-    filled = drop_empty_columns(table.drop("path", "line_no"), placeholder="").columns if columns else []
-    return table.select("path", "line_no", *[F.col(f"`{c}`") for c in filled]), {c: columns[c] for c in filled}
+    places = heads.select("path", F.array(*[place(*key) for key in columns.values()]).alias("places"))
+
+    def spread(rows: DataFrame, empty: str | bool) -> DataFrame:
+        """``fields`` of each row under the table's columns, where its file's header puts them."""
+        cells = [F.nullif(F.get("fields", F.get("places", F.lit(i))), F.lit(empty)).alias(c) for i, c in enumerate(columns)]
+        return rows.join(places, "path").select(*[c for c in rows.columns if c != "fields"], *cells)
+
+    data = lines.where("line_no > 1").select("path", "line_no", "fields")
+    # Which columns are filled shows in the few ways in which a file's lines are.
+    ways = data.select("path", F.transform("fields", lambda f: f != "").alias("fields")).distinct()
+    filled = drop_empty_columns(spread(ways, False).drop("path"), placeholder="").columns if columns else []
+    return spread(data, "").select("path", "line_no", *[F.col(f"`{c}`") for c in filled]), {c: columns[c] for c in filled}
 
 
 def _is_standard(name: str, header: Column) -> Column:

@@ -87,6 +87,32 @@ def test_raw_table_has_the_columns_that_files_bring(spark):
     assert none[0].collect() == [] and none[1] == {}
 
 
+def test_raw_table_finds_filled_columns_on_few_rows(spark, monkeypatch):
+    judged, judge = [], X.drop_empty_columns
+    monkeypatch.setattr(X, "drop_empty_columns", lambda df, **how: judged.append(df.count()) or judge(df, **how))
+    text = "Data;Pusta;Data;Waluta\n" + "1;;2;PLN\n" * 40 + "1;;;\n" * 40
+    files = spark.createDataFrame([("landing/nbk/acct_1/a.csv", bytearray(text.encode()))], "path string, content binary")
+    table, columns = X.raw_table(X.file_lines(files))
+    assert judged == [2]
+    assert list(columns.values()) == [("Data", 1), ("Data", 2), ("Waluta", 1)]
+    assert table.count() == 80 and table.where("`2 Data` = '2'").count() == 40
+    assert table._jdf.queryExecution().optimizedPlan().toString().count("(?U)") == 1  # names are trimmed once a file
+
+
+def test_raw_table_of_odd_files(spark):
+    """Made-up files: one path twice with different headers, no path, a blank header line, blank names only."""
+    one, other = "landing/nbk/acct_1/a.csv", "landing/nbk/acct_2/b.csv"
+    texts = [(one, "A;B\n1;2\n"), (one, "B\n3\n"), (None, "A\n1\n"), ("x", "\n1;2\n"), (other, ";;\n1;2;3\n")]
+    files = spark.createDataFrame([(p, bytearray(t.encode())) for p, t in texts], "path string, content binary")
+    table, columns = X.raw_table(X.file_lines(files))
+    assert columns == {"1 A": ("A", 1), "2 B": ("B", 1)}
+    assert sorted(map(str, (tuple(r) for r in table.collect()))) == sorted(map(str, [
+        (one, 2, "1", "2"), (one, 2, None, "1"), (one, 2, "3", None), (one, 2, None, "3"), (other, 2, None, None),
+    ]))
+    blank, none = X.raw_table(X.file_lines(files.where(F.col("path") == other)))
+    assert none == {} and [tuple(r) for r in blank.collect()] == [(other, 2)]
+
+
 def test_raw_exports_have_equally_many_rows_a_line(spark, sf0001):
     got = exports.land_raw_exports(spark, sf0001)
     per_line = got.groupBy("path", "line_no").count()
